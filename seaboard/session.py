@@ -45,3 +45,26 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+class arrow_batch_rows:
+    """Cap the rows per Arrow batch while a block runs (large page texts per batch)."""
+
+    def __init__(self, spark: SparkSession, rows: int):
+        self.spark, self.rows, self.old = spark, rows, None
+
+    def __enter__(self):
+        self.old = self.spark.conf.get(ARROW_BATCH_CONF, None)
+        current = int(self.old) if self.old and int(self.old) > 0 else self.rows
+        self.spark.conf.set(ARROW_BATCH_CONF, str(min(current, self.rows)))
+        return self
+
+    def __exit__(self, *exc):
+        if self.old is None:
+            self.spark.conf.unset(ARROW_BATCH_CONF)
+        else:
+            self.spark.conf.set(ARROW_BATCH_CONF, self.old)
+        return False
