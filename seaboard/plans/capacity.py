@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaboard.functions.geo import utc_day
 from seaboard.functions.measures import CARGO_GRADES, dwt_to_barrels, tonnes_to_barrels
 from seaboard.operators.aggregates import with_stats
+from seaboard.operators.selection import oil_lng_segments
 from seaboard.plans.details import CLEANED_DETAILS_CTE, cleaned_details
+from seaboard.plans.positions import decode_positions, match_zones, position_lines_table, tracking_boxes
+from seaboard.plans.vessel_info import parse_vessel_info, recency, with_identity
 from seaboard.sources.tables import read_table
 
 
@@ -100,3 +104,26 @@ BARRELS_BY_CARGO_GRADE_SQL = f"""WITH {CLEANED_DETAILS_CTE}
 SELECT imo, g.grade, g.factor, deadweight * 0.8 AS cargo_tonnes, deadweight * 0.8 / g.factor AS barrels
 FROM cleaned, (VALUES ('gasoline', 0.11::DOUBLE), ('fuel_oil', 0.16::DOUBLE)) g(grade, factor)
 WHERE deadweight IS NOT NULL"""
+
+
+def zone_cargo_capacity(spark: SparkSession, root: str, density: float = 0.85,
+                        cargo_fraction: float = 1.0) -> DataFrame:
+    """Tanker cargo capacity present in each tracking zone per UTC day.
+
+    A vessel seen in a zone on a day counts once.  Its type and IMO come from
+    its latest linked vessel-info message; its deadweight from the cleaned
+    detail table.  Each side is one row per vessel before the joins, so the
+    per-day presence rows are the only large input.
+    """
+    vessels = (with_identity(parse_vessel_info(spark, root)).groupBy(F.col("link_mmsi").alias("mmsi"))
+               .agg(F.max_by(F.struct(F.col("link_imo").alias("imo"), "ship_type"), recency()).alias("v"))
+               .select("mmsi", "v.imo", "v.ship_type")
+               .filter(F.size(oil_lng_segments()) > 0))
+    deadweight = _cleaned(spark, root).select("imo", "deadweight")
+    presence = (match_zones(decode_positions(position_lines_table(spark, root)), tracking_boxes(spark, root))
+                .select("zone_id", "zone", "mmsi", utc_day(F.col("reported_at")).alias("day")).distinct())
+    tankers = vessels.join(deadweight, "imo", "left")
+    barrels = dwt_to_barrels(F.col("deadweight"), density, cargo_fraction)
+    return (presence.join(tankers, "mmsi").groupBy("zone_id", "zone", "day")
+            .agg(F.count(F.lit(1)).alias("tankers"), F.count("deadweight").alias("tankers_with_deadweight"),
+                 F.sum("deadweight").alias("deadweight_tonnes"), F.sum(barrels).alias("barrels")))

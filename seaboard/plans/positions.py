@@ -35,37 +35,37 @@ def match_zones(positions: DataFrame, boxes: DataFrame) -> DataFrame:
     return positions_in_zones(present, boxes).select(*SNAPSHOT_COLUMNS).dropDuplicates(["line_id", "zone_id"])
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def position_lines_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "position_lines")
 
 
-def _boxes(spark: SparkSession, root: str) -> DataFrame:
+def tracking_boxes(spark: SparkSession, root: str) -> DataFrame:
     return zone_boxes(read_table(spark, root, "port_zones"))
 
 
 def parse_position_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed positions, one per distinct line_id whose line parses."""
-    return decode_positions(_lines(spark, root)).dropDuplicates(["line_id"]).select(*POSITION_COLUMNS)
+    return decode_positions(position_lines_table(spark, root)).dropDuplicates(["line_id"]).select(*POSITION_COLUMNS)
 
 
 def position_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Lines that cannot be decoded, kept byte for byte with their field count."""
-    return rejected_lines(_lines(spark, root)).dropDuplicates(["line_id"])
+    return rejected_lines(position_lines_table(spark, root)).dropDuplicates(["line_id"])
 
 
 def tracking_zone_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Each zone's corners normalised to min/max longitude and latitude."""
-    return _boxes(spark, root)
+    return tracking_boxes(spark, root)
 
 
 def zone_map_urls(spark: SparkSession, root: str, zoom: int = 9) -> DataFrame:
     """One bounding-box map request URL per zone."""
-    return _map_urls(_boxes(spark, root), zoom=zoom)
+    return _map_urls(tracking_boxes(spark, root), zoom=zoom)
 
 
 def zone_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded position matched to the zones whose box contains it."""
-    return match_zones(decode_positions(_lines(spark, root)), _boxes(spark, root))
+    return match_zones(decode_positions(position_lines_table(spark, root)), tracking_boxes(spark, root))
 
 
 def _per_zone_vessel(snapshot: DataFrame, *keys: str) -> DataFrame:
@@ -77,8 +77,8 @@ def _per_zone_vessel(snapshot: DataFrame, *keys: str) -> DataFrame:
 
 def zone_vessel_counts(spark: SparkSession, root: str) -> DataFrame:
     """Reports and distinct vessels per zone over the whole period (all zones)."""
-    boxes = _boxes(spark, root)
-    snap = match_zones(decode_positions(_lines(spark, root)), boxes)
+    boxes = tracking_boxes(spark, root)
+    snap = match_zones(decode_positions(position_lines_table(spark, root)), boxes)
     per_zone = (_per_zone_vessel(snap, "zone_id").groupBy("zone_id")
                 .agg(F.sum("_n").alias("reports"), F.count(F.lit(1)).alias("vessels"),
                      F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen")))
@@ -97,8 +97,8 @@ def zone_daily_presence(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_zone_vessel_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Exact reports and a sketch estimate of distinct vessels per zone (all zones)."""
-    boxes = _boxes(spark, root)
-    snap = match_zones(decode_positions(_lines(spark, root)), boxes)
+    boxes = tracking_boxes(spark, root)
+    snap = match_zones(decode_positions(position_lines_table(spark, root)), boxes)
     per_zone = snap.groupBy("zone_id").agg(F.count(F.lit(1)).alias("reports"),
                                            F.approx_count_distinct("mmsi", rsd).alias("est"))
     return (boxes.select("zone_id", "zone").join(per_zone, "zone_id", "left")
@@ -116,13 +116,13 @@ def latest_valid_positions(positions: DataFrame) -> DataFrame:
 
 def latest_positions(spark: SparkSession, root: str) -> DataFrame:
     """Each vessel's most recent valid decoded position."""
-    return latest_valid_positions(decode_positions(_lines(spark, root)))
+    return latest_valid_positions(decode_positions(position_lines_table(spark, root)))
 
 
 def latest_zone_presence(spark: SparkSession, root: str) -> DataFrame:
     """Vessels whose latest known position lies inside each zone."""
     latest = latest_positions(spark, root)
-    return (positions_in_zones(latest, _boxes(spark, root))
+    return (positions_in_zones(latest, tracking_boxes(spark, root))
             .select("zone_id", "zone", "mmsi", "reported_at", "lat", "lon", "name"))
 
 

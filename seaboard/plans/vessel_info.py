@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seaboard.functions.payloads import decode_vessel_info, epoch_text_to_timestamp, is_json_object, report_time
 from seaboard.functions.text import PLACEHOLDERS, is_digits, strip_text
 from seaboard.operators.selection import oil_lng_segments
-from seaboard.plans.positions import DECODED_POSITIONS_CTE, _boxes, _lines, decode_positions, match_zones
+from seaboard.plans.positions import DECODED_POSITIONS_CTE, tracking_boxes, position_lines_table, decode_positions, match_zones
 from seaboard.sources.tables import read_table
 
 VESSEL_INFO_COLUMNS = [
@@ -50,7 +50,7 @@ def vessel_info_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rejected_messages(_messages(spark, root)).dropDuplicates(["msg_id"])
 
 
-def _recency():
+def recency():
     """Ordering of messages: later reported_at first, missing times last, then larger msg_id."""
     return F.struct(F.col("reported_at").isNotNull(), F.col("reported_at"), F.col("msg_id"))
 
@@ -60,7 +60,7 @@ def latest_info_per_imo(info: DataFrame) -> DataFrame:
     cols = ["msg_id", "reported_at", "name", "ship_type", "destination", "eta_text", "speed_kn",
             "course_deg", "draught_m", "gt_tons"]
     return (info.filter(F.col("imo").isNotNull() & ~F.col("imo").isin("", "0"))
-            .groupBy("imo").agg(F.max_by(F.struct(*cols), _recency()).alias("_l"))
+            .groupBy("imo").agg(F.max_by(F.struct(*cols), recency()).alias("_l"))
             .select("imo", "_l.*"))
 
 
@@ -90,7 +90,7 @@ def mmsi_imo_links(spark: SparkSession, root: str) -> DataFrame:
 def vessel_types_by_mmsi(info: DataFrame) -> DataFrame:
     """Ship type of the most recent linked message per MMSI."""
     return (with_identity(info).groupBy(F.col("link_mmsi").alias("mmsi"))
-            .agg(F.max_by(F.col("ship_type"), _recency()).alias("ship_type")))
+            .agg(F.max_by(F.col("ship_type"), recency()).alias("ship_type")))
 
 
 def tankers_in_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +102,7 @@ def tankers_in_zones(spark: SparkSession, root: str) -> DataFrame:
     """
     types = (vessel_types_by_mmsi(parse_vessel_info(spark, root))
              .select("mmsi", F.explode(oil_lng_segments()).alias("segment")))
-    snap = match_zones(decode_positions(_lines(spark, root)), _boxes(spark, root))
+    snap = match_zones(decode_positions(position_lines_table(spark, root)), tracking_boxes(spark, root))
     per_vessel = snap.groupBy("zone_id", "zone", "mmsi").agg(F.count(F.lit(1)).alias("_n"))
     return (per_vessel.join(types, "mmsi").groupBy("zone_id", "zone", "segment")
             .agg(F.count(F.lit(1)).alias("vessels"), F.sum("_n").cast("bigint").alias("reports")))

@@ -51,6 +51,12 @@ def last_batch(spark: SparkSession, path: str) -> int | None:
     return v[-1][1] if v else None
 
 
+def latest_version_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest visible version, or None for an empty table."""
+    v = _versions(spark, path)
+    return v[-1][2] if v else None
+
+
 def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest visible version of a keyed table (empty if none yet)."""
     v = _versions(spark, path)
