@@ -24,10 +24,13 @@ def decode_position_line(line: Column) -> Column:
     """A struct of the decoded fields, or null when the line does not parse.
 
     The line must hold exactly eight tab-separated fields, with fields 1-4
-    and 6 integers (optional leading '-').
+    and 6 integers (optional leading '-').  For a whole table prefer
+    ``decode_position_columns``, which splits each line only once.
     """
-    f = position_fields(line)
+    return _decoded_struct(position_fields(line))
 
+
+def _decoded_struct(f: Column) -> Column:
     def field(i: int) -> Column:
         return F.try_element_at(f, F.lit(i))
 
@@ -47,6 +50,50 @@ def decode_position_line(line: Column) -> Column:
     ))
 
 
+def _gate(df, keep: list[str], cond: Column, fields: list[Column]):
+    """Rows where ``cond`` holds, with ``fields`` expanded.
+
+    An ``explode`` of a one-element array stands in for a filter: a filter on
+    a computed column would be pushed below the projections with the parsing
+    expressions copied into its condition, evaluating them again.
+    """
+    gated = df.select(*keep, F.explode(F.when(cond, F.array(F.struct(*fields)))).alias("_g"))
+    return gated.select(*keep, "_g.*")
+
+
+def _position_stages(lines, keep: list[str]):
+    staged = lines.select(*keep, "line", position_fields(F.col("line")).alias("_f"))
+    fields = staged.select(*keep, "line", F.size("_f").alias("_n"),
+                           *[F.try_element_at(F.col("_f"), F.lit(i)).alias(f"_f{i}") for i in range(1, 9)])
+    ints = (1, 2, 3, 4, 6)
+    typed = fields.select(*keep, "line", "_n", "_f5", "_f7", "_f8",
+                          *[F.col(f"_f{i}").rlike(_INT).alias(f"_d{i}") for i in ints],
+                          *[F.col(f"_f{i}").try_cast("bigint").alias(f"_i{i}") for i in ints])
+    ok = F.col("_n") == POSITION_FIELDS
+    for i in ints:
+        ok = ok & F.col(f"_d{i}") & F.col(f"_i{i}").isNotNull()
+    return typed, F.coalesce(ok, F.lit(False))
+
+
+def decode_position_columns(lines, keep: list[str]):
+    """Decoded positions of the lines that parse, with the ``keep`` columns.
+
+    The split runs once per line; every field is then read from the split.
+    """
+    typed, ok = _position_stages(lines, keep)
+    return _gate(typed, keep, ok, [
+        (F.col("_i1") / F.lit(COORD_SCALE)).alias("lat"), (F.col("_i2") / F.lit(COORD_SCALE)).alias("lon"),
+        (F.col("_i3") / F.lit(MOTION_SCALE)).alias("course"), (F.col("_i4") / F.lit(MOTION_SCALE)).alias("speed"),
+        F.col("_f5").alias("heading_raw"), F.col("_i6").alias("mmsi"), F.col("_f7").alias("name"),
+        F.col("_f8").alias("status_raw")])
+
+
+def reject_position_columns(lines, keep: list[str]):
+    """Lines that do not parse, kept unchanged, with their field count."""
+    typed, ok = _position_stages(lines, keep)
+    return _gate(typed, keep, ~ok, [F.col("line"), F.col("_n").cast("bigint").alias("fields")])
+
+
 def position_field_count(line: Column) -> Column:
     return F.size(position_fields(line)).cast("bigint")
 
@@ -76,30 +123,48 @@ def _json_schema() -> str:
     return ", ".join(fields)
 
 
-def is_json_object(payload: Column) -> Column:
-    """True when the payload is exactly one JSON object."""
-    v = F.try_parse_json(payload)
+def _is_object(v: Column, payload: Column) -> Column:
     trimmed = F.regexp_replace(payload, r"(?U)^\s+|\s+$", "")
     return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
                       & trimmed.endswith("}"), F.lit(False))
 
 
-def decode_vessel_info(payload: Column) -> Column:
-    """A struct of typed vessel-info fields (assumes ``is_json_object``).
+def is_json_object(payload: Column) -> Column:
+    """True when the payload is exactly one JSON object."""
+    return _is_object(F.try_parse_json(payload), payload)
+
 
-    Text keys keep a JSON number's literal text; a JSON null, a missing key
-    or a value of another JSON type gives null.
+def _message_stages(messages, keep: list[str]):
+    parsed = messages.select(*keep, "payload", F.try_parse_json("payload").alias("_v"))
+    checked = parsed.select(*keep, "payload", "_v", _is_object(F.col("_v"), F.col("payload")).alias("_ok"))
+    return checked
+
+
+def decode_vessel_info_columns(messages, keep: list[str]):
+    """Typed fields of the messages whose payload is one JSON object, with the ``keep`` columns.
+
+    Each payload is parsed once into a variant (validity and JSON types) and
+    once into a typed struct; every field is read from those.  Text keys keep
+    a JSON number's literal text; a JSON null, a missing key or a value of
+    another JSON type gives null.
     """
-    j = F.from_json(payload, _json_schema())
-    v = F.try_parse_json(payload)
+    checked = _message_stages(messages, keep)
+    kinds = _gate(checked, keep, F.col("_ok"), [
+        F.from_json("payload", _json_schema()).alias("_j"),
+        *[F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$['{k}']", "variant")).alias(f"_t{i}")
+          for i, k in enumerate(VESSEL_INFO_TEXT_KEYS)]])
     cols = []
-    for key, out in VESSEL_INFO_TEXT_KEYS.items():
-        kind = F.schema_of_variant(F.try_variant_get(v, f"$['{key}']", "variant"))
-        textual = kind.rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
-        cols.append(F.when(textual, j[key]).alias(out))
+    for i, (key, out) in enumerate(VESSEL_INFO_TEXT_KEYS.items()):
+        textual = F.col(f"_t{i}").rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+        cols.append(F.when(textual, F.col("_j")[key]).alias(out))
     for key, (_, out) in VESSEL_INFO_TYPED_KEYS.items():
-        cols.append(j[key].alias(out))
-    return F.struct(*cols)
+        cols.append(F.col("_j")[key].alias(out))
+    return kinds.select(*keep, *cols)
+
+
+def reject_vessel_info_columns(messages, keep: list[str]):
+    """Messages whose payload is not one JSON object, payload unchanged."""
+    return _gate(_message_stages(messages, keep), keep, ~F.col("_ok"), [F.col("payload")])
 
 
 def epoch_text_to_timestamp(t: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaboard.functions.text import strip_text
@@ -63,9 +63,11 @@ def cut_series(extracted: DataFrame, page_start: int = 1, page_max: int | None =
     if page_start <= 0:
         raise ValueError(f"page_start must be positive, got {page_start}")
     pages = pagination_of(chosen_fetches(extracted), page_max).filter(F.col("page") >= page_start)
-    series = Window.partitionBy("crawl_id", "type_code")
-    last = F.min(F.when(F.col("completed"), F.col("page"))).over(series)
-    kept = pages.withColumn("_last", last).filter(F.col("_last").isNull() | (F.col("page") <= F.col("_last")))
+    # The series' first completed page is a partial aggregate (one row per series), joined back.
+    last = (pages.groupBy("crawl_id", "type_code")
+            .agg(F.min(F.when(F.col("completed"), F.col("page"))).alias("_last")))
+    kept = (pages.join(last, ["crawl_id", "type_code"])
+            .filter(F.col("_last").isNull() | (F.col("page") <= F.col("_last"))))
     return extracted.join(kept.select("page_id"), "page_id", "left_semi")
 
 
@@ -114,16 +116,24 @@ def listing_refetch_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_listing_crawl(spark: SparkSession, root: str, site: str = SITE) -> DataFrame:
     """Next page to fetch for every unfinished series, reusing all usable stored pages."""
-    extracted = extracted_listing_pages(spark, root)
+    return resume_points(extracted_listing_pages(spark, root), site)
+
+
+def resume_points(extracted: DataFrame, site: str = SITE) -> DataFrame:
+    """Per unfinished series (crawl_id, type_code): the first page without a usable fetch.
+
+    A series is finished when some completed page has usable fetches for
+    every page from 1 up to it.
+    """
     series = extracted.filter(F.col("type_code").isNotNull()).select("crawl_id", "type_code").distinct()
     usable = (pagination_of(chosen_fetches(extracted)).filter(F.col("page") >= 1)
               .select("crawl_id", "type_code", "page", "completed"))
-    ranked = usable.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("crawl_id", "type_code").orderBy("page")))
-    gaps = (ranked.groupBy("crawl_id", "type_code")
-            .agg(F.min(F.when(F.col("page") != F.col("_rn"), F.col("_rn"))).alias("_gap"),
-                 F.count(F.lit(1)).alias("_n")))
-    nxt = gaps.select("crawl_id", "type_code", F.coalesce("_gap", F.col("_n") + 1).alias("next_page"))
+    # The first page without a usable fetch is page 1 or the page after a usable one,
+    # whichever is smallest among those not usable themselves: an anti-join and a minimum.
+    candidates = (usable.select("crawl_id", "type_code", (F.col("page") + 1).alias("page"))
+                  .unionByName(series.select("crawl_id", "type_code", F.lit(1).cast("bigint").alias("page"))))
+    nxt = (candidates.join(usable, ["crawl_id", "type_code", "page"], "left_anti")
+           .groupBy("crawl_id", "type_code").agg(F.min("page").alias("next_page")))
     done = (usable.join(nxt, ["crawl_id", "type_code"])
             .filter(F.col("completed") & (F.col("page") < F.col("next_page")))
             .select("crawl_id", "type_code").distinct())

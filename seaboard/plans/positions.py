@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaboard.functions.geo import utc_day
-from seaboard.functions.payloads import decode_position_line, is_missing_position, position_field_count
+from seaboard.functions.payloads import decode_position_columns, is_missing_position, reject_position_columns
 from seaboard.operators.zones import positions_in_zones, zone_boxes, zone_map_urls as _map_urls
 from seaboard.sources.tables import read_table
 
@@ -15,18 +15,17 @@ POSITION_COLUMNS = ["line_id", "source", "reported_at", "received_at", "lat", "l
 SNAPSHOT_COLUMNS = ["zone_id", "zone", "line_id", "mmsi", "name", "reported_at", "lat", "lon", "course", "speed"]
 
 
+_KEEP = ["line_id", "source", "reported_at", "received_at"]
+
+
 def decode_positions(lines: DataFrame) -> DataFrame:
     """Decoded positions of the lines that parse (copies not yet removed)."""
-    return (lines.select("line_id", "source", "reported_at", "received_at",
-                         decode_position_line(F.col("line")).alias("_p"))
-            .filter(F.col("_p").isNotNull())
-            .select("line_id", "source", "reported_at", "received_at", "_p.*"))
+    return decode_position_columns(lines, _KEEP).select(*POSITION_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not decode, with their field count (copies not yet removed)."""
-    return (lines.filter(decode_position_line(F.col("line")).isNull())
-            .select("line_id", "received_at", "line", position_field_count(F.col("line")).alias("fields")))
+    return reject_position_columns(lines, ["line_id", "received_at"])
 
 
 def match_zones(positions: DataFrame, boxes: DataFrame) -> DataFrame:

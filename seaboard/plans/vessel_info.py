@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaboard.functions.payloads import decode_vessel_info, epoch_text_to_timestamp, is_json_object, report_time
+from seaboard.functions.payloads import (
+    decode_vessel_info_columns, epoch_text_to_timestamp, reject_vessel_info_columns, report_time,
+)
 from seaboard.functions.text import PLACEHOLDERS, is_digits, strip_text
 from seaboard.operators.selection import oil_lng_segments
 from seaboard.plans.positions import DECODED_POSITIONS_CTE, tracking_boxes, position_lines_table, decode_positions, match_zones
@@ -20,9 +22,7 @@ VESSEL_INFO_COLUMNS = [
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed vessel-info rows of the payloads that are one JSON object (copies kept)."""
-    return (messages.filter(is_json_object(F.col("payload")))
-            .select("msg_id", "received_at", decode_vessel_info(F.col("payload")).alias("_v"))
-            .select("msg_id", "received_at", "_v.*")
+    return (decode_vessel_info_columns(messages, ["msg_id", "received_at"])
             .withColumns({
                 "reported_at": epoch_text_to_timestamp(F.col("t")),
                 "report_time": report_time(F.col("timestamp")),
@@ -33,7 +33,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Payloads that are not exactly one JSON object, unchanged (copies kept)."""
-    return messages.filter(~is_json_object(F.col("payload"))).select("msg_id", "received_at", "payload")
+    return reject_vessel_info_columns(messages, ["msg_id", "received_at"])
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:

@@ -151,3 +151,22 @@ def test_detail_attributes_and_enrichment(spark):
     assert (rows[1].dw, rows[1].nt, rows[1].current_draught_m, rows[1].draught_m) == ("299999", "", "12.2", None)
     assert rows[1].attrs["Flag"] == "NATION_2" and "Size" not in rows[1].attrs
     assert rows[2].attrs == {} and rows[2].last_report_ts is None
+
+
+def test_resume_points_name_the_first_gap(spark):
+    from seaboard.plans.listings import resume_points
+
+    t = datetime(2026, 1, 1)
+    ok5, ok3 = listing_html(ROWS[:1], total="5"), listing_html(ROWS[:1], total="3")
+    pages = []
+    # crawl 1: pages 1, 2, 4 of 5 usable -> page 3 is next
+    pages += [(10 + p, f"https://s/vessels?type=1&page={p}", 1, t, ok5) for p in (1, 2, 4)]
+    # crawl 2: pages 1-3 of 3 usable -> finished
+    pages += [(20 + p, f"https://s/vessels?type=2&page={p}", 2, t, ok3) for p in (1, 2, 3)]
+    # crawl 3: only page 3 (completed) usable, after a gap -> page 1 is next
+    pages += [(33, "https://s/vessels?type=3&page=3", 3, t, ok3)]
+    # crawl 4: only a failed fetch -> page 1 is next
+    pages += [(41, "https://s/vessels?type=4&page=1", 4, t, "<p>error</p>")]
+    got = {(r.crawl_id, r.next_page, r.url) for r in resume_points(extract_listing_pages(pages_df(spark, pages)), "https://s").collect()}
+    assert got == {(1, 3, "https://s/vessels?type=1&page=3"), (3, 1, "https://s/vessels?type=3&page=1"),
+                   (4, 1, "https://s/vessels?type=4&page=1")}
