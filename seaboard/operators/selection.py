@@ -76,3 +76,41 @@ def split_lng(df: DataFrame, type_col: str = "ship_type") -> DataFrame:
 def has_detail_page(path_col: str = "ship_details_url_path"):
     """Condition: the details path starts with '/vessels'."""
     return F.coalesce(F.col(path_col).startswith("/vessels"), F.lit(False))
+
+
+# Field names of each input shape mapped to the canonical vocabulary.
+CANONICAL_NAMES = {
+    "listing": {
+        "imo": "imo", "name": "name", "type": "ship_type", "country": "flag", "year-built": "built",
+        "gross-tons": "gross_tons", "dead-weight-tons": "deadweight_tons", "length_meters": "length_m",
+        "width_meters": "width_m",
+    },
+    "registry": {
+        "IMO": "imo", "Ship type": "ship_type", "Flag": "flag", "Built": "built", "GT": "gross_tons",
+        "DW": "deadweight_tons", "NT": "net_tons", "ship_details_url_path": "details_path",
+        "Length": "length_m", "Width": "width_m", "Draught": "draught_m", "Current draught": "current_draught_m",
+        "ship_country_owner": "owner_country",
+    },
+    "details": {
+        "IMO": "imo", "ship_country_owner": "owner_country", "Flag": "flag", "Built": "built",
+        "Gross Tonnage": "gross_tons", "Deadweight": "deadweight_tons", "Net Tonnage": "net_tons",
+        "Draught": "draught_m", "Current draught": "current_draught_m", "Course": "course_deg",
+        "Speed": "speed_kn", "Length": "length_m", "Width": "width_m",
+    },
+}
+# Raw fields consumed by parsing; they do not survive the canonical form.
+CONSUMED_FIELDS = ["Size", "GT", "Course/Speed", "Crude (bbl)"]
+
+
+def to_canonical(df: DataFrame, shape: str) -> DataFrame:
+    """One select: known fields renamed to the canonical vocabulary, consumed raw fields dropped.
+
+    Done in a single projection because Spark resolves names case-insensitively
+    by default, so ``IMO`` and ``imo`` would collide in step-by-step renames.
+    Columns of other names pass through unchanged.
+    """
+    names = CANONICAL_NAMES[shape]
+    # In the registry shape GT is already the parsed gross tonnage, not a raw field.
+    consumed = [c for c in CONSUMED_FIELDS if not (shape == "registry" and c == "GT")]
+    cols = [F.col(f"`{c}`").alias(names.get(c, c)) for c in df.columns if c not in consumed]
+    return df.select(*cols)
