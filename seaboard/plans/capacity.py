@@ -12,11 +12,12 @@ from seaboard.operators.selection import oil_lng_segments
 from seaboard.plans.details import CLEANED_DETAILS_CTE, cleaned_details
 from seaboard.plans.positions import decode_positions, match_zones, position_lines_table, tracking_boxes
 from seaboard.plans.vessel_info import parse_vessel_info, recency, with_identity
+from seaboard.session import run_dir
 from seaboard.sources.tables import read_table
 
 
 def _cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return cleaned_details(read_table(spark, root, "detail_rows"))
+    return cleaned_details(read_table(spark, root, "detail_rows"), work=run_dir(spark, "cleaned_details"))
 
 
 def fit_line(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from seaboard.operators.details_state import (
     STATE_SCHEMA, detail_state, merge_states, state_view,
 )
 from seaboard.schemas import DETAIL_TEXT_COLUMNS
-from seaboard.session import run_dir
+from seaboard.session import materialize, run_dir
 from seaboard.sources.snapshots import read_keyed, upsert_keyed, write_snapshot
 from seaboard.sources.tables import read_table
 
@@ -32,29 +34,41 @@ def latest_per_imo(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(rows, "imo", "seq", DETAIL_TEXT_COLUMNS, last_order_alias="last_seq")
 
 
-def cleaned_details(detail_rows: DataFrame, spread: str = "width") -> DataFrame:
-    """Per-IMO numeric detail records left after the width and length cuts."""
-    records = cleaning.detail_records(detail_rows)
+def cleaned_details(detail_rows: DataFrame, spread: str = "width", work: str | None = None) -> DataFrame:
+    """Per-IMO numeric detail records left after the width and length cuts.
+
+    With ``work``, the per-IMO records (one row per vessel) are saved there
+    first, so the statistics and both cuts read that table instead of
+    folding the snapshot rows again.
+    """
+    records = saved_records(detail_rows, work)
     kept = cleaning.drop_width_outliers(records)
     return cleaning.drop_length_outliers(kept, spread=spread)
 
 
+def saved_records(detail_rows: DataFrame, work: str | None = None) -> DataFrame:
+    """The per-IMO numeric records, saved below ``work`` when given."""
+    records = cleaning.detail_records(detail_rows)
+    return materialize(records, os.path.join(work, "records")) if work else records
+
+
 def clean_details(spark: SparkSession, root: str, out: str | None = None,
                   spread: str = "width") -> DataFrame:
     """Cleaned per-IMO records, saved as a snapshot ordered by imo and read back."""
     out = out or run_dir(spark, "clean_details")
-    return write_snapshot(cleaned_details(_rows(spark, root), spread).orderBy("imo"), out)
+    cleaned = cleaned_details(_rows(spark, root), spread, work=os.path.join(out, "work"))
+    return write_snapshot(cleaned.orderBy("imo"), os.path.join(out, "cleaned"))
 
 
 def width_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Per-IMO records removed by the width cut, with threshold and reason."""
-    return cleaning.width_outliers(cleaning.detail_records(_rows(spark, root)))
+    return cleaning.width_outliers(saved_records(_rows(spark, root), run_dir(spark, "width_outliers")))
 
 
 def length_outliers(spark: SparkSession, root: str, spread: str = "width") -> DataFrame:
     """Per-IMO records removed by the length cut that follows the width cut."""
-    kept = cleaning.drop_width_outliers(cleaning.detail_records(_rows(spark, root)))
-    return cleaning.length_outliers(kept, spread=spread)
+    records = saved_records(_rows(spark, root), run_dir(spark, "length_outliers"))
+    return cleaning.length_outliers(cleaning.drop_width_outliers(records), spread=spread)
 
 
 def flag_owner_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +82,7 @@ def flag_owner_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_by_flag(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned fleet per flag: vessels, total gross tonnage, total deadweight."""
-    return (cleaned_details(_rows(spark, root)).groupBy("flag")
+    return (cleaned_details(_rows(spark, root), work=run_dir(spark, "fleet_by_flag")).groupBy("flag")
             .agg(F.count("imo").alias("vessels"), F.sum("gross_tonnage").alias("gt_total"),
                  F.sum("deadweight").alias("dwt_total")))
 

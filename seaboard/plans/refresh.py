@@ -84,7 +84,7 @@ def full_registry_refresh(spark: SparkSession, root: str, out: str | None = None
                         to_number("e.draught_m").alias("draught_m"),
                         to_number("e.current_draught_m").alias("current_draught_m"),
                         F.col("e.last_report_ts").alias("last_report_ts")))
-    cleaned = cleaned_details(read_table(spark, root, "detail_rows")).select(
+    cleaned = cleaned_details(read_table(spark, root, "detail_rows"), work=os.path.join(out, "details")).select(
         "imo", "flag", "built", "gross_tonnage", "deadweight", "net_tonnage", "length", "width", "draught",
         "current_draught", "last_report_ts")
     table = refresh_table(_prefixed(listing, "l_"), _prefixed(registry, "r_"), _prefixed(enriched, "e_"),
