@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from seaboard.operators.details_state import STATE_SCHEMA, detail_state, merge_states, state_view
 from seaboard.operators.extract import extract_listing_pages
 from seaboard.plans.listings import LISTING_COLUMNS, refetch_queue, registry_rows_of
-from seaboard.plans.positions import SNAPSHOT_COLUMNS, decode_positions, match_zones
+from seaboard.plans.positions import DECODED_POSITIONS_CTE, SNAPSHOT_COLUMNS, decode_positions, match_zones
 from seaboard.plans.vessel_info import VESSEL_INFO_COLUMNS, decode_messages, rejected_messages
 from seaboard.operators.zones import zone_boxes
 from seaboard.session import arrow_batch_rows, run_dir
@@ -214,3 +214,15 @@ def listing_pages_stream(spark: SparkSession, root: str, out: str | None = None,
     if latest is None:
         return registry_rows_of(extract_listing_pages(read_table(spark, root, "listing_pages").limit(0)))
     return spark.read.parquet(latest).select(*LISTING_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the final state of the position streams.
+ZONE_FIRST_ARRIVALS_STREAM_SQL = f"""WITH {DECODED_POSITIONS_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY zone_id, mmsi ORDER BY reported_at, line_id) AS rn
+           FROM snapshot)
+SELECT zone_id, zone, mmsi, reported_at AS first_reported_at, line_id AS first_line_id FROM ranked WHERE rn = 1"""
+
+ZONE_HOURLY_COUNTS_STREAM_SQL = f"""WITH {DECODED_POSITIONS_CTE}
+SELECT zone_id, zone, date_trunc('hour', reported_at) AS window_start, CAST(count(*) AS BIGINT) AS reports,
+       CAST(count(DISTINCT mmsi) AS BIGINT) AS vessels
+FROM snapshot GROUP BY ALL"""

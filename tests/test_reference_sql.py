@@ -11,9 +11,10 @@ import os
 import pytest
 
 from seaboard.plans import capacity, details, positions, registry, vessel_info
+from seaboard.streaming import jobs
 from tests.oracle import assert_same
 
-MODULES = [registry, details, capacity, positions, vessel_info]
+MODULES = [registry, details, capacity, positions, vessel_info, jobs]
 CASES = sorted(
     (mod.__name__.rsplit(".", 1)[-1], name[:-4].lower())
     for mod in MODULES for name in dir(mod)
@@ -30,5 +31,5 @@ def test_job_matches_reference_sql(spark, data_root, folder, module, job):
 
 
 def test_every_module_has_cases():
-    assert {m for m, _ in CASES} == {"registry", "details", "capacity", "positions", "vessel_info"}
+    assert {m for m, _ in CASES} == {"registry", "details", "capacity", "positions", "vessel_info", "jobs"}
     assert len(CASES) >= 35
