@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seaboard.functions.geo import utc_day
 from seaboard.functions.payloads import decode_position_columns, is_missing_position, reject_position_columns
+from seaboard.operators.visits import zone_visits
 from seaboard.operators.zones import positions_in_zones, zone_boxes, zone_map_urls as _map_urls
 from seaboard.sources.tables import read_table
 
@@ -192,3 +193,21 @@ SELECT zone_id, zone, 'https://map.example/map/get_data_json/sw_x:' || regexp_re
   || '/ne_x:' || regexp_replace(CAST(max_lon AS VARCHAR), '\\.0$', '')
   || '/ne_y:' || regexp_replace(CAST(max_lat AS VARCHAR), '\\.0$', '') || '/zoom:9/station:0' AS url
 FROM boxes"""
+
+
+def port_calls(spark: SparkSession, root: str, gap_hours: float = 6.0) -> DataFrame:
+    """Visits of each vessel to each tracking zone: arrival, departure, reports and dwell hours."""
+    return zone_visits(zone_snapshot(spark, root), gap_hours)
+
+PORT_CALLS_SQL = f"""WITH {DECODED_POSITIONS_CTE},
+gaps AS (
+  SELECT *, lag(reported_at) OVER (PARTITION BY zone_id, mmsi ORDER BY reported_at, line_id) AS prev FROM snapshot),
+flagged AS (
+  SELECT *, CASE WHEN prev IS NULL OR reported_at - prev > INTERVAL 6 HOUR THEN 1 ELSE 0 END AS start FROM gaps),
+numbered AS (
+  SELECT *, sum(start) OVER (PARTITION BY zone_id, mmsi ORDER BY reported_at, line_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM flagged)
+SELECT zone_id, zone, mmsi, CAST(visit AS BIGINT) AS visit, min(reported_at) AS arrived_at,
+       max(reported_at) AS departed_at, CAST(count(*) AS BIGINT) AS reports,
+       (epoch_us(max(reported_at)) - epoch_us(min(reported_at))) / 3600000000.0 AS dwell_hours
+FROM numbered GROUP BY zone_id, zone, mmsi, visit"""
