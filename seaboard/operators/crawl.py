@@ -18,9 +18,10 @@ def listing_urls(types: DataFrame, site: str, page_start: int = 1, page_max: int
     """One URL per type code and page from ``page_start`` to its last known page."""
     if page_start <= 0:
         raise ValueError(f"page_start must be positive, got {page_start}")
-    last = F.coalesce(F.col(last_col), F.lit(page_start)) if last_col else F.lit(page_start)
-    top = F.greatest(F.lit(page_start), last if page_max is None else F.least(last, F.lit(page_max)))
-    return (types.select(F.col("type_code"), F.explode(F.sequence(F.lit(page_start), top)).alias("page"))
+    start = F.lit(page_start).cast("bigint")
+    last = F.coalesce(F.col(last_col).cast("bigint"), start) if last_col else start
+    top = F.greatest(start, last if page_max is None else F.least(last, F.lit(page_max).cast("bigint")))
+    return (types.select(F.col("type_code"), F.explode(F.sequence(start, top)).alias("page"))
             .withColumn("url", listing_url(F.col("type_code"), F.col("page"), site)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaboard.functions.text import strip_text
-from seaboard.operators.crawl import listing_url
+from seaboard.operators.crawl import listing_url, listing_urls as plan_listing_urls
 from seaboard.operators.extract import (
     extract_index_pages, extract_listing_pages, listing_rows_of, pagination_of, vessel_types_of,
 )
@@ -162,11 +162,7 @@ def listing_urls(spark: SparkSession, root: str, page_start: int = 1, page_max:
     codes = vessel_types_of(extracted_index_pages(spark, root)).select(F.col("code").alias("type_code"))
     known = (pagination_of(extracted_listing_pages(spark, root)).filter(F.col("type_code").isNotNull())
              .groupBy("type_code").agg(F.max_by("stated_last", F.struct("fetched_at", "page_id")).alias("last")))
-    last = F.coalesce(F.col("last"), F.lit(page_start))
-    top = F.greatest(F.lit(page_start), last if page_max is None else F.least(last, F.lit(page_max)))
-    return (codes.join(known, "type_code", "left")
-            .select("type_code", F.explode(F.sequence(F.lit(page_start).cast("bigint"), top.cast("bigint"))).alias("page"))
-            .withColumn("url", listing_url(F.col("type_code"), F.col("page"), site)))
+    return plan_listing_urls(codes.join(known, "type_code", "left"), site, page_start, page_max, last_col="last")
 
 
 def registry_listing_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -170,3 +170,17 @@ def test_resume_points_name_the_first_gap(spark):
     got = {(r.crawl_id, r.next_page, r.url) for r in resume_points(extract_listing_pages(pages_df(spark, pages)), "https://s").collect()}
     assert got == {(1, 3, "https://s/vessels?type=1&page=3"), (3, 1, "https://s/vessels?type=3&page=1"),
                    (4, 1, "https://s/vessels?type=4&page=1")}
+
+
+def test_listing_url_plan(spark):
+    from seaboard.operators.crawl import listing_urls
+
+    types = spark.createDataFrame([(4, 3), (6, None), (7, 0)], "type_code bigint, last bigint")
+    got = sorted((r.type_code, r.page) for r in listing_urls(types, "https://s", last_col="last").collect())
+    assert got == [(4, 1), (4, 2), (4, 3), (6, 1), (7, 1)]
+    capped = sorted((r.type_code, r.page) for r in listing_urls(types, "https://s", 2, 2, last_col="last").collect())
+    assert capped == [(4, 2), (6, 2), (7, 2)]
+    (url,) = {r.url for r in listing_urls(types, "https://s", last_col="last").filter("type_code = 6").collect()}
+    assert url == "https://s/vessels?type=6&page=1"
+    with pytest.raises(ValueError):
+        listing_urls(types, "https://s", page_start=0)
