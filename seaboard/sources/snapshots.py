@@ -32,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+def _versions(spark: SparkSession, path: str, complete_only: bool = True) -> list[tuple[int, int, str]]:
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -40,7 +40,7 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         m = _VERSION.match(name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append((int(m.group(1)), int(m.group(2)), status.getPath().toString()))
     return sorted(found)
 
@@ -68,7 +68,8 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def commit_keyed(df: DataFrame, path: str, batch_id: int = -1) -> DataFrame:
     """Write ``df`` as the next version of the keyed table at ``path``."""
     spark = df.sparkSession
-    v = _versions(spark, path)
+    # Number past every version folder, including one left half-written by a failed commit.
+    v = _versions(spark, path, complete_only=False)
     version = v[-1][0] + 1 if v else 1
     target = f"{path.rstrip('/')}/v{version:010d}-b{batch_id}"
     df.write.mode("errorifexists").parquet(target)

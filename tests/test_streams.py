@@ -84,3 +84,14 @@ def test_replayed_detail_batch_changes_nothing(spark, sf, tmp_path):
     first = details.merge_detail_batch(spark, sf, cutoff=None, table=table)
     again = details.merge_detail_batch(spark, sf, cutoff=None, table=table)
     assert rows(first, None) == rows(again, None) == rows(details.latest_per_imo(spark, sf), None)
+
+
+def test_keyed_commit_skips_a_half_written_version(spark, tmp_path):
+    from seaboard.sources.snapshots import commit_keyed, read_keyed
+
+    table = str(tmp_path / "keyed")
+    df = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    commit_keyed(df, table, batch_id=0)
+    os.makedirs(os.path.join(table, "v0000000002-b1"))  # left without _SUCCESS, as by a failed commit
+    commit_keyed(spark.createDataFrame([(2, "b")], "k bigint, v string"), table, batch_id=1)
+    assert [tuple(r) for r in read_keyed(spark, table, df.schema).collect()] == [(2, "b")]
