@@ -13,6 +13,8 @@ from seaboard.operators.aggregates import latest_per_key
 from seaboard.operators.details_state import (
     STATE_SCHEMA, detail_state, merge_states, state_view,
 )
+from seaboard.operators.selection import oil_lng_segments, type_registry
+from seaboard.plans.registry import TYPED_REGISTRY_CTE
 from seaboard.schemas import DETAIL_TEXT_COLUMNS
 from seaboard.session import materialize, run_dir
 from seaboard.sources.snapshots import read_keyed, upsert_keyed, write_snapshot
@@ -182,3 +184,37 @@ FROM detail_rows WHERE (imo IS NULL OR imo <> '') AND ship_country_owner IS DIST
 FLEET_BY_FLAG_SQL = f"""WITH {CLEANED_DETAILS_CTE}
 SELECT flag, CAST(count(imo) AS BIGINT) AS vessels, sum(gross_tonnage) AS gt_total, sum(deadweight) AS dwt_total
 FROM cleaned GROUP BY flag"""
+
+
+def fleet_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned vessels per build decade and segment, with their total gross tonnage and deadweight.
+
+    The segment comes from the registry's ship type of the same IMO (latest
+    registry row per stripped IMO): 'oil', 'lng' (a vessel may be both) or
+    'other' for any other or unknown type.  Build years that are not four
+    digits give a null decade.
+    """
+    types = (type_registry(read_table(spark, root, "registry_rows")).withColumn("imo", strip_text("imo"))
+             .groupBy("imo").agg(F.max_by("ship_type", "seq").alias("ship_type")))
+    cleaned = cleaned_details(_rows(spark, root), work=run_dir(spark, "fleet_age_profile"))
+    segments = F.when(F.size(oil_lng_segments()) > 0, oil_lng_segments()).otherwise(F.array(F.lit("other")))
+    built = F.col("built")
+    decade = F.when(built.rlike(r"^[0-9]{4}$"), (F.floor(built.cast("int") / 10) * 10).cast("bigint"))
+    return (cleaned.join(types, "imo", "left")
+            .select("imo", "gross_tonnage", "deadweight", decade.alias("decade"), F.explode(segments).alias("segment"))
+            .groupBy("segment", "decade")
+            .agg(F.count(F.lit(1)).alias("vessels"), F.sum("gross_tonnage").alias("gt_total"),
+                 F.sum("deadweight").alias("dwt_total")))
+
+
+FLEET_AGE_PROFILE_SQL = f"""WITH {TYPED_REGISTRY_CTE}, {CLEANED_DETAILS_CTE},
+types AS (SELECT regexp_replace(imo, '^{WS}+|{WS}+$', '', 'g') AS key, arg_max(ship_type, seq) AS ship_type
+          FROM typed GROUP BY 1),
+joined AS (SELECT c.*, t.ship_type FROM cleaned c LEFT JOIN types t ON t.key = c.imo),
+seg AS (SELECT *, 'oil' AS segment FROM joined WHERE contains(ship_type, 'Oil')
+        UNION ALL SELECT *, 'lng' FROM joined WHERE contains(ship_type, 'LNG')
+        UNION ALL SELECT *, 'other' FROM joined
+          WHERE NOT coalesce(contains(ship_type, 'Oil') OR contains(ship_type, 'LNG'), false))
+SELECT segment, CASE WHEN regexp_full_match(built, '[0-9]{{4}}') THEN CAST(floor(CAST(built AS INT) / 10) * 10 AS BIGINT) END AS decade,
+       CAST(count(*) AS BIGINT) AS vessels, sum(gross_tonnage) AS gt_total, sum(deadweight) AS dwt_total
+FROM seg GROUP BY ALL"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from seaboard.operators.selection import large_vessels, segment_oil_lng, type_registry
 from seaboard.plans import positions, registry
