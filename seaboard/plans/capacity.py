@@ -10,8 +10,10 @@ from seaboard.functions.measures import CARGO_GRADES, dwt_to_barrels, tonnes_to_
 from seaboard.operators.aggregates import with_stats
 from seaboard.operators.selection import oil_lng_segments
 from seaboard.plans.details import CLEANED_DETAILS_CTE, cleaned_details
-from seaboard.plans.positions import decode_positions, match_zones, position_lines_table, tracking_boxes
-from seaboard.plans.vessel_info import parse_vessel_info, recency, with_identity
+from seaboard.plans.positions import (
+    DECODED_POSITIONS_CTE, decode_positions, match_zones, position_lines_table, tracking_boxes,
+)
+from seaboard.plans.vessel_info import PARSED_VESSEL_INFO_CTE, parse_vessel_info, recency, with_identity
 from seaboard.session import run_dir
 from seaboard.sources.tables import read_table
 
@@ -128,3 +130,17 @@ def zone_cargo_capacity(spark: SparkSession, root: str, density: float = 0.85,
     return (presence.join(tankers, "mmsi").groupBy("zone_id", "zone", "day")
             .agg(F.count(F.lit(1)).alias("tankers"), F.count("deadweight").alias("tankers_with_deadweight"),
                  F.sum("deadweight").alias("deadweight_tonnes"), F.sum(barrels).alias("barrels")))
+
+ZONE_CARGO_CAPACITY_SQL = f"""WITH {DECODED_POSITIONS_CTE}, {PARSED_VESSEL_INFO_CTE}, {CLEANED_DETAILS_CTE},
+vessels AS (
+  SELECT mmsi, imo FROM (
+    SELECT link_mmsi AS mmsi, link_imo AS imo, ship_type,
+           row_number() OVER (PARTITION BY link_mmsi ORDER BY reported_at DESC NULLS LAST, msg_id DESC) AS rn
+    FROM linked)
+  WHERE rn = 1 AND (contains(ship_type, 'Oil') OR contains(ship_type, 'LNG'))),
+presence AS (SELECT DISTINCT zone_id, zone, mmsi, CAST(reported_at AT TIME ZONE 'UTC' AS DATE) AS day FROM snapshot)
+SELECT p.zone_id, p.zone, p.day, CAST(count(*) AS BIGINT) AS tankers,
+       CAST(count(c.deadweight) AS BIGINT) AS tankers_with_deadweight, sum(c.deadweight) AS deadweight_tonnes,
+       sum(c.deadweight * 1.0 / 0.85 * 6.28981) AS barrels
+FROM presence p JOIN vessels v ON v.mmsi = p.mmsi LEFT JOIN cleaned c ON c.imo = v.imo
+GROUP BY p.zone_id, p.zone, p.day"""
