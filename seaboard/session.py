@@ -3,13 +3,15 @@
 Jobs that save tables (snapshots, CSV exports, stream checkpoints) write
 below the shared folder named by ``spark.checkpoint.dir``.  The setting is
 read from the session; on a cluster it must name storage every executor
-can reach.  Each call takes a fresh run folder, so runs never overwrite or
+can reach, and a job fails when it is missing.  Only a local-mode session
+without the setting gets a private temporary folder.  Each call takes a fresh run folder, so runs never overwrite or
 remove each other's files.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no other executors to share with.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="seaboard-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder shared by all executors"
