@@ -184,3 +184,14 @@ def test_listing_url_plan(spark):
     assert url == "https://s/vessels?type=6&page=1"
     with pytest.raises(ValueError):
         listing_urls(types, "https://s", page_start=0)
+
+
+def test_head_keeps_exactly_n_rows(spark, sf, tmp_path):
+    from seaboard.plans import detail_pages
+
+    oil = detail_pages.oil_candidates(spark, sf)
+    first = sorted(r.seq for r in oil.collect())[:3]
+    enriched = detail_pages.enrich_registry(spark, sf, head=3, out=str(tmp_path / "e"))
+    assert sorted(r.seq for r in enriched.collect()) == first
+    urls = detail_pages.detail_urls(spark, sf, head=3).collect()
+    assert {r.seq for r in urls} <= set(first)

@@ -95,3 +95,15 @@ def test_keyed_commit_skips_a_half_written_version(spark, tmp_path):
     os.makedirs(os.path.join(table, "v0000000002-b1"))  # left without _SUCCESS, as by a failed commit
     commit_keyed(spark.createDataFrame([(2, "b")], "k bigint, v string"), table, batch_id=1)
     assert [tuple(r) for r in read_keyed(spark, table, df.schema).collect()] == [(2, "b")]
+
+
+def test_listing_pages_stream_in_reverse_arrival_order(spark, sf, tmp_path):
+    src, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    table = pq.read_table(os.path.join(sf, "listing_pages.parquet"))
+    table = table.take(pc.sort_indices(table, [("fetched_at", "descending")]))
+    os.makedirs(src)
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(src, f"listing_pages-{i:02d}.parquet"))
+    got = jobs.listing_pages_stream(spark, sf, out=out, source=src, files_per_trigger=1)
+    assert rows(got, None) == rows(listings.build_registry(spark, sf, out=str(tmp_path / "batch")), None)
