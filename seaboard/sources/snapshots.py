@@ -89,3 +89,44 @@ def upsert_keyed(batch: DataFrame, path: str, schema: StructType, combine, batch
     if batch_id >= 0 and done is not None and batch_id <= done:
         return current
     return commit_keyed(combine(current, batch), path, batch_id)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The live rows of a partitioned keyed table (empty if none yet)."""
+    live = f"{path.rstrip('/')}/live"
+    if not _exists(spark, live):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(live).select(*schema.names)
+
+
+def upsert_partitions(batch: DataFrame, path: str, schema: StructType, combine, part_col: str,
+                      batch_id: int) -> DataFrame:
+    """Rewrite only the partitions a micro-batch touches.
+
+    ``combine(current, batch)`` gets the live rows of the touched partitions
+    and returns their new rows.  The result is first staged under the batch
+    id, then swapped in with Spark's dynamic partition overwrite, then the
+    batch is marked done.  A replay of a marked batch changes nothing; a
+    replay after a failed swap repeats the swap from the staged rows, so the
+    batch is never applied twice.
+    """
+    spark = batch.sparkSession
+    base = path.rstrip("/")
+    live, staged, done = f"{base}/live", f"{base}/_staged/b{batch_id}", f"{base}/_done/b{batch_id}"
+    if not _exists(spark, done):
+        if not _exists(spark, f"{staged}/_SUCCESS"):
+            touched = batch.select(part_col).distinct()
+            current = read_partitioned(spark, base, schema).join(touched, part_col, "left_semi")
+            (combine(current, batch).select(*schema.names)
+             .write.mode("overwrite").partitionBy(part_col).parquet(staged))
+        (spark.read.schema(schema).parquet(staged).select(*schema.names)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part_col).parquet(live))
+        fs, p, _ = _fs(spark, done)
+        fs.mkdirs(p)
+    return read_partitioned(spark, base, schema)

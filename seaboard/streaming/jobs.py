@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from seaboard.operators.details_state import STATE_SCHEMA, detail_state, merge_states, state_view
 from seaboard.operators.extract import extract_listing_pages
@@ -15,7 +15,8 @@ from seaboard.plans.positions import DECODED_POSITIONS_CTE, SNAPSHOT_COLUMNS, de
 from seaboard.plans.vessel_info import VESSEL_INFO_COLUMNS, decode_messages, rejected_messages
 from seaboard.operators.zones import zone_boxes
 from seaboard.session import arrow_batch_rows, run_dir
-from seaboard.sources.snapshots import latest_version_path, read_keyed, upsert_keyed
+from seaboard.functions.geo import utc_day
+from seaboard.sources.snapshots import read_keyed, read_partitioned, upsert_keyed, upsert_partitions
 from seaboard.sources.tables import read_table
 from seaboard.streaming.sources import run_to_end, table_stream
 
@@ -96,14 +97,14 @@ def zone_first_arrivals_stream(spark: SparkSession, root: str, out: str | None =
 
 HOURLY_SCHEMA = StructType([StructField("zone_id", LongType()), StructField("zone", StringType()),
                             StructField("window_start", TimestampType()), StructField("mmsi", LongType()),
-                            StructField("reports", LongType())])
+                            StructField("reports", LongType()), StructField("day", DateType())])
 COUNTS_SCHEMA = StructType([StructField("zone_id", LongType()), StructField("zone", StringType()),
                             StructField("window_start", TimestampType()), StructField("reports", LongType()),
-                            StructField("vessels", LongType())])
+                            StructField("vessels", LongType()), StructField("day", DateType())])
 
 
 def _hourly_counts(per_vessel: DataFrame) -> DataFrame:
-    return (per_vessel.groupBy("zone_id", "zone", "window_start")
+    return (per_vessel.groupBy("zone_id", "zone", "window_start", "day")
             .agg(F.sum("reports").cast("bigint").alias("reports"), F.count(F.lit(1)).alias("vessels")))
 
 
@@ -112,13 +113,14 @@ def zone_hourly_counts_stream(spark: SparkSession, root: str, out: str | None =
     """Per-zone counts of reports and distinct vessels per UTC hour of report time.
 
     Each micro-batch adds its per (zone, hour, vessel) report counts to a
-    keyed table (committed once per batch id), then rewrites the result rows
-    of only the windows it touched.  No row is dropped for lateness.
+    table partitioned by UTC day, then recomputes the result rows of only the
+    windows it touched; both tables rewrite just the days the batch touches.
+    No row is dropped for lateness.
     """
     out = out or run_dir(spark, "zone_hourly_counts")
     boxes = zone_boxes(read_table(spark, root, "port_zones"))
     per_vessel_table, counts_table = os.path.join(out, "per_vessel"), os.path.join(out, "counts")
-    keys = ["zone_id", "zone", "window_start", "mmsi"]
+    keys = ["zone_id", "zone", "window_start", "mmsi", "day"]
 
     def add(cur: DataFrame, new: DataFrame) -> DataFrame:
         return cur.unionByName(new).groupBy(*keys).agg(F.sum("reports").cast("bigint").alias("reports"))
@@ -126,18 +128,19 @@ def zone_hourly_counts_stream(spark: SparkSession, root: str, out: str | None =
     def merge(batch: DataFrame, batch_id: int) -> None:
         hourly = (match_zones(decode_positions(batch), boxes)
                   .withColumn("window_start", F.window("reported_at", "1 hour").start)
+                  .withColumn("day", utc_day(F.col("window_start")))
                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("reports"))).persist()
-        per_vessel = upsert_keyed(hourly, per_vessel_table, HOURLY_SCHEMA, add, batch_id)
-        touched = hourly.select("zone_id", "window_start").distinct()
-        fresh = _hourly_counts(per_vessel.join(touched, ["zone_id", "window_start"], "left_semi"))
-        upsert_keyed(fresh, counts_table, COUNTS_SCHEMA,
-                     lambda cur, new: cur.join(touched, ["zone_id", "window_start"], "left_anti").unionByName(new),
-                     batch_id)
+        touched = hourly.select("zone_id", "window_start", "day").distinct()
+        per_vessel = upsert_partitions(hourly, per_vessel_table, HOURLY_SCHEMA, add, "day", batch_id)
+        fresh = _hourly_counts(per_vessel.join(touched, ["zone_id", "window_start", "day"], "left_semi"))
+        upsert_partitions(fresh, counts_table, COUNTS_SCHEMA,
+                          lambda cur, new: cur.join(touched, ["zone_id", "window_start", "day"], "left_anti")
+                          .unionByName(new), "day", batch_id)
         hourly.unpersist()
 
     lines = deduplicated_lines(table_stream(spark, source or root, "position_lines", files_per_trigger))
     run_to_end(lines.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
-    return read_keyed(spark, counts_table, COUNTS_SCHEMA)
+    return read_partitioned(spark, counts_table, COUNTS_SCHEMA).drop("day")
 
 
 # --- vessel info ---------------------------------------------------------------------------
@@ -183,37 +186,36 @@ def listing_pages_stream(spark: SparkSession, root: str, out: str | None = None,
                          source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The listing registry, rebuilt incrementally as listing-page fetches arrive.
 
-    Each micro-batch extracts its pages, adds them to the saved table of
-    extracted fetches (keyed by page_id), recomputes the registry rows of
-    just the series it touched and swaps them into the registry table.
-    Unusable fetches of the batch go to the refetch table.
+    Each micro-batch extracts its pages and adds them to the saved table of
+    extracted fetches; it then recomputes the registry rows of just the
+    series it touched and swaps them in.  Both tables are partitioned by
+    crawl, so a batch rewrites only the crawls it touches.  Unusable fetches
+    of the batch go to the refetch table.
     """
     out = out or run_dir(spark, "listing_pages_stream")
     fetches_table, registry_table = os.path.join(out, "fetches"), os.path.join(out, "registry")
     refetch = os.path.join(out, "refetch")
-    holder: dict[str, StructType] = {}
+    empty = extract_listing_pages(read_table(spark, root, "listing_pages").limit(0))
+    fetch_schema, rows_schema = empty.schema, registry_rows_of(empty).schema
+    series = ["crawl_id", "type_code"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with arrow_batch_rows(spark, 256):
             extracted = extract_listing_pages(batch).dropDuplicates(["page_id"]).persist()
-            holder.setdefault("fetch", extracted.schema)
-            fetches = upsert_keyed(extracted, fetches_table, holder["fetch"],
-                                   lambda cur, new: cur.unionByName(new).dropDuplicates(["page_id"]), batch_id)
-        touched = extracted.select("crawl_id", "type_code").distinct()
-        rows = registry_rows_of(fetches.join(touched, ["crawl_id", "type_code"], "left_semi"))
-        holder.setdefault("rows", rows.schema)
-        upsert_keyed(rows, registry_table, holder["rows"],
-                     lambda cur, new: cur.join(touched, ["crawl_id", "type_code"], "left_anti").unionByName(new),
-                     batch_id)
+            fetches = upsert_partitions(extracted, fetches_table, fetch_schema,
+                                        lambda cur, new: cur.unionByName(new).dropDuplicates(["page_id"]),
+                                        "crawl_id", batch_id)
+        touched = extracted.select(*series).distinct()
+        rows = registry_rows_of(fetches.join(touched, series, "left_semi"))
+        upsert_partitions(rows, registry_table, rows_schema,
+                          lambda cur, new: cur.join(touched, series, "left_anti").unionByName(new),
+                          "crawl_id", batch_id)
         _write_batch(refetch_queue(extracted), refetch, batch_id)
         extracted.unpersist()
 
     pages = table_stream(spark, source or root, "listing_pages", files_per_trigger)
     run_to_end(pages.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
-    latest = latest_version_path(spark, registry_table)
-    if latest is None:
-        return registry_rows_of(extract_listing_pages(read_table(spark, root, "listing_pages").limit(0)))
-    return spark.read.parquet(latest).select(*LISTING_COLUMNS)
+    return read_partitioned(spark, registry_table, rows_schema).select(*LISTING_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the final state of the position streams.

@@ -107,3 +107,23 @@ def test_listing_pages_stream_in_reverse_arrival_order(spark, sf, tmp_path):
         pq.write_table(table.slice(i * step, step), os.path.join(src, f"listing_pages-{i:02d}.parquet"))
     got = jobs.listing_pages_stream(spark, sf, out=out, source=src, files_per_trigger=1)
     assert rows(got, None) == rows(listings.build_registry(spark, sf, out=str(tmp_path / "batch")), None)
+
+
+def test_partition_upsert_rewrites_touched_partitions_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from seaboard.sources.snapshots import read_partitioned, upsert_partitions
+
+    schema = "k bigint, n bigint, day int"
+    table = str(tmp_path / "parts")
+
+    def add(cur, new):
+        return cur.unionByName(new).groupBy("k", "day").agg(F.sum("n").alias("n"))
+
+    first = spark.createDataFrame([(1, 1, 1), (2, 5, 2)], schema)
+    upsert_partitions(first, table, first.schema, add, "day", 0)
+    second = spark.createDataFrame([(1, 1, 1)], schema)
+    upsert_partitions(second, table, first.schema, add, "day", 1)
+    upsert_partitions(second, table, first.schema, add, "day", 1)  # a replay of batch 1
+    got = sorted(tuple(r) for r in read_partitioned(spark, table, first.schema).collect())
+    assert got == [(1, 2, 1), (2, 5, 2)]
