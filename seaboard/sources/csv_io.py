@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seaboard.operators.ordering import with_seq
+
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -44,25 +46,47 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str],
-                  multiline: bool = True) -> DataFrame:
+                  multiline: bool = True, number_rows: bool = False) -> DataFrame:
     """Read header CSV files by name, every column as text, null read as ''.
 
-    ``columns`` are the header's names; the header is checked against them.
+    ``columns`` are the names to return; they are looked up in the files'
+    header, which may list them in any order.
     ``multiline`` allows quoted line breaks, at the cost of reading each file
-    in one task.
+    in one task.  ``number_rows`` adds ``seq``, the row's position in the
+    files, for exports that carry none.
     """
-    schema = StructType([StructField(c, StringType()) for c in sorted(columns)])
+    header = header_of(spark, path)
+    missing = [c for c in columns if c not in header]
+    if missing:
+        raise ValueError(f"CSV export at {path} lacks column(s) {missing}; header is {header}")
+    schema = StructType([StructField(c, StringType()) for c in header])
     df = (spark.read.schema(schema)
           .options(header="true", escape='"', quote='"', encoding="UTF-8",
                    multiLine=str(multiline).lower(), enforceSchema="false",
                    ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                    mode="FAILFAST")
           .csv(path))
+    if number_rows:
+        df = with_seq(df)
     return df.fillna("", subset=list(columns))
 
 
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a header CSV export, in file order (reads one line)."""
+    first = spark.read.options(header="false", escape='"', quote='"', encoding="UTF-8").csv(path).first()
+    if first is None:
+        raise ValueError(f"no CSV rows at {path}")
+    return [c if c is not None else "" for c in first]
+
+
 def read_registry(spark: SparkSession, path: str, columns: Sequence[str] = REGISTRY_COLUMNS) -> DataFrame:
-    """A registry CSV export as all-text rows, ``seq`` restored as a number."""
+    """A registry CSV export as all-text rows in file order.
+
+    A ``seq`` column in the export is restored as a number; without one,
+    ``seq`` is the row's position in the files (a sortable struct).
+    """
+    if "seq" not in columns:
+        return read_text_csv(spark, path, columns, number_rows=True).select("seq", *columns)
     df = read_text_csv(spark, path, columns)
     return df.select(*[F.col(c).try_cast("bigint").alias(c) if c == "seq" else F.col(c) for c in columns])
 

@@ -48,3 +48,15 @@ def test_build_registry_writes_one_folder_per_type_code(spark, sf, tmp_path):
         header = fh.readline().strip().split(",")
     assert header == sorted(header)
     assert os.path.isdir(os.path.join(out, "refetch_queue"))
+
+
+def test_export_without_seq_is_numbered_in_file_order(spark, tmp_path):
+    from seaboard.sources.csv_io import read_registry
+
+    path = tmp_path / "raw"
+    path.mkdir()
+    (path / "ship-db.csv").write_text("IMO,GT,Size\n9000001,85000 t,274 x 48 m\n,N/A,\n9000003, 1 t ,x\n",
+                                      encoding="utf-8")
+    rows = read_registry(spark, str(path), ["IMO", "GT", "Size"]).orderBy("seq").collect()
+    assert [r.IMO for r in rows] == ["9000001", "", "9000003"]
+    assert [r.GT for r in rows] == ["85000 t", "N/A", " 1 t "]
