@@ -14,7 +14,7 @@ from seaboard.operators.details_state import (
     STATE_SCHEMA, detail_state, merge_states, state_view,
 )
 from seaboard.operators.selection import oil_lng_segments, type_registry
-from seaboard.plans.registry import TYPED_REGISTRY_CTE
+from seaboard.plans.registry import TYPED_REGISTRY_CTE, WS
 from seaboard.schemas import DETAIL_TEXT_COLUMNS
 from seaboard.session import materialize, run_dir
 from seaboard.sources.snapshots import read_keyed, upsert_keyed, write_snapshot
@@ -108,8 +108,7 @@ def merge_detail_batch(spark: SparkSession, root: str, cutoff: int | None = None
     return state_view(read_keyed(spark, table, STATE_SCHEMA))
 
 
-# Reference SQL (DuckDB) for the detail jobs.  WS is one Unicode white-space character.
-WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# Reference SQL (DuckDB) for the detail jobs; WS (from the registry SQL) is one Unicode white-space character.
 _NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 

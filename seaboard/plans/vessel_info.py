@@ -10,7 +10,10 @@ from seaboard.functions.payloads import (
 )
 from seaboard.functions.text import PLACEHOLDERS, is_digits, strip_text
 from seaboard.operators.selection import oil_lng_segments
-from seaboard.plans.positions import DECODED_POSITIONS_CTE, tracking_boxes, position_lines_table, decode_positions, match_zones
+from seaboard.plans.positions import (
+    DECODED_POSITIONS_CTE, decode_positions, match_zones, position_lines_table, tracking_boxes,
+)
+from seaboard.plans.registry import WS
 from seaboard.sources.tables import read_table
 
 VESSEL_INFO_COLUMNS = [
@@ -178,7 +181,7 @@ SELECT link_mmsi AS mmsi, link_imo AS imo, CAST(count(DISTINCT msg_id) AS BIGINT
 FROM linked GROUP BY ALL"""
 
 DESTINATIONS_BY_PORT_SQL = f"""WITH {PARSED_VESSEL_INFO_CTE},
-d AS (SELECT *, regexp_replace(destination, '^[\\s\\x{{85}}\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{3000}}]+$', '', 'g') AS dest FROM latest)
+d AS (SELECT *, regexp_replace(destination, '^{WS}+|{WS}+$', '', 'g') AS dest FROM latest)
 SELECT dest AS destination, CAST(count(imo) AS BIGINT) AS vessels,
        CAST(count(*) FILTER (WHERE contains(ship_type, 'Oil') OR contains(ship_type, 'LNG')) AS BIGINT) AS tankers
 FROM d WHERE dest IS NOT NULL AND dest <> '' AND upper(dest) NOT IN ('N/A', 'PREMIUM USERS ONLY')
