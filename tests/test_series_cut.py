@@ -39,3 +39,38 @@ def test_series_cut_matches_sequential_rule(spark, data_root, tmp_path, folder):
         expected[(by_id[pid].crawl_id, by_id[pid].page)] += rows_per_page[pid]
     got = Counter((r.crawl_id, r.page) for r in listings.build_registry(spark, root, out=str(tmp_path / "b")).collect())
     assert got == +expected
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_resume_and_refetch_match_sequential_rule(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    status = listings.listing_page_status(spark, root).collect()
+    pagination = {r.page_id: r for r in listings.listing_pagination(spark, root).collect()}
+    chosen = {}
+    for r in status:
+        if r.status == "ok" and r.type_code is not None and r.page is not None:
+            key = (r.crawl_id, r.url)
+            if key not in chosen or (r.fetched_at, r.page_id) > (chosen[key].fetched_at, chosen[key].page_id):
+                chosen[key] = r
+    usable: dict[tuple, dict] = {}
+    for r in chosen.values():
+        usable.setdefault((r.crawl_id, r.type_code), {})[r.page] = pagination[r.page_id].completed
+    expected = {}
+    for crawl, code in {(r.crawl_id, r.type_code) for r in status if r.type_code is not None}:
+        pages = usable.get((crawl, code), {})
+        nxt = 1
+        while nxt in pages:
+            nxt += 1
+        if not any(done and p < nxt for p, done in pages.items()):
+            expected[crawl] = (code, nxt)
+    got = {r.crawl_id: (r.type_code, r.next_page) for r in listings.resume_listing_crawl(spark, root).collect()}
+    assert got == expected
+
+    groups: dict[tuple, list] = {}
+    for r in status:
+        groups.setdefault((r.crawl_id, r.url), []).append(r)
+    expected_queue = {k: (len(v), max(v, key=lambda r: (r.fetched_at, r.page_id)).status)
+                      for k, v in groups.items() if all(r.status != "ok" for r in v)}
+    got_queue = {(r.crawl_id, r.url): (r.bad_fetches, r.last_status)
+                 for r in listings.listing_refetch_queue(spark, root).collect()}
+    assert got_queue == expected_queue
