@@ -74,3 +74,35 @@ def test_resume_and_refetch_match_sequential_rule(spark, data_root, folder):
     got_queue = {(r.crawl_id, r.url): (r.bad_fetches, r.last_status)
                  for r in listings.listing_refetch_queue(spark, root).collect()}
     assert got_queue == expected_queue
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_registry_listing_reconcile_matches_sequential_rule(spark, data_root, folder):
+    from seaboard.plans import registry
+
+    root = os.path.join(data_root, folder)
+    reg = {}
+    for r in registry.registry_typed(spark, root).collect():
+        key = r.imo.strip()
+        if key not in reg or r.seq > reg[key].seq:
+            reg[key] = r
+    fetched = {r.page_id: r.fetched_at for r in listings.listing_page_status(spark, root).collect()}
+    lst = {}
+    for r in listings.listing_rows(spark, root).collect():
+        if r.imo == "":
+            continue
+        rank = (fetched[r.page_id], r.page_id, r.row_pos)
+        if r.imo not in lst or rank > lst[r.imo][0]:
+            lst[r.imo] = (rank, r)
+
+    def differs(a, b):
+        return a is not None and b is not None and a != b
+
+    expected = {}
+    for imo in set(reg) & set(lst):
+        g, l_ = reg[imo], lst[imo][1]
+        expected[imo] = (g.gt, l_.gross_tons, g.length, l_.length_m, g.width, l_.width_m,
+                         differs(g.gt, l_.gross_tons),
+                         differs(g.length, l_.length_m) or differs(g.width, l_.width_m))
+    got = {r.imo: tuple(r)[1:] for r in listings.registry_listing_reconcile(spark, root).collect()}
+    assert got == expected
