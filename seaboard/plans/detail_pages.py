@@ -11,10 +11,9 @@ from seaboard.functions.text import strip_unit, unit_value
 from seaboard.operators.crawl import detail_urls as _detail_urls
 from seaboard.operators.extract import extract_detail_pages, fold_attributes, report_time_of
 from seaboard.operators.selection import has_detail_page
-from seaboard.plans.registry import select_candidates
+from seaboard.plans.registry import save_candidate_parts, select_candidates
 from seaboard.session import arrow_batch_rows, materialize, run_dir
 from seaboard.sources.csv_io import write_details
-from seaboard.sources.snapshots import write_snapshot
 from seaboard.sources.tables import read_table
 
 PAGES_PER_BATCH = 256
@@ -107,13 +106,13 @@ def enrich_registry(spark: SparkSession, root: str, head: int | None = None, out
                     site: str = SITE) -> DataFrame:
     """Non-LNG enrichment candidates with their detail-page attributes.
 
-    Writes, below ``out``: both candidate parts (Parquet, by segment), the
-    enriched table (Parquet) and its CSV export.  Returns the enriched rows.
+    Writes, below ``out``: the oil and the lng candidates (two Parquet
+    tables), the enriched table (Parquet) and its CSV export.  Returns the
+    enriched rows.
     """
     out = out or run_dir(spark, "enrich_registry")
-    candidates = write_snapshot(select_candidates(read_table(spark, root, "registry_rows")),
-                                os.path.join(out, "candidates"), by="segment")
-    oil = candidates.filter(F.col("segment") == "oil")
+    oil, _ = save_candidate_parts(select_candidates(read_table(spark, root, "registry_rows")),
+                                  os.path.join(out, "candidates"))
     if head is not None:
         oil = oil.orderBy("seq").limit(head)
     records = records_of(extracted_detail_pages(spark, root, os.path.join(out, "extracted")))

@@ -66,15 +66,21 @@ def select_candidates(registry: DataFrame) -> DataFrame:
     return split_lng(enrichment_candidates(type_registry(registry)))
 
 
+def save_candidate_parts(candidates: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Save the 'oil' and the 'lng' candidates as two tables (``<out>/oil``, ``<out>/lng``)."""
+    oil = write_snapshot(candidates.filter(F.col("segment") == "oil"), f"{out}/oil")
+    lng = write_snapshot(candidates.filter(F.col("segment") == "lng"), f"{out}/lng")
+    return oil, lng
+
+
 def enrichment_selection(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Enrichment candidates split into an LNG part and an everything-else 'oil' part.
 
-    Both parts are saved as one snapshot partitioned by segment; the result
-    is read back from it.
+    The two parts are saved as two tables; the result is both, read back.
     """
     out = out or run_dir(spark, "enrichment_selection")
-    candidates = select_candidates(read_table(spark, root, "registry_rows"))
-    return write_snapshot(candidates, out, by="segment")
+    oil, lng = save_candidate_parts(select_candidates(read_table(spark, root, "registry_rows")), out)
+    return oil.unionByName(lng)
 
 
 def registry_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
