@@ -13,7 +13,7 @@ from seaboard.plans.details import CLEANED_DETAILS_CTE, cleaned_details
 from seaboard.plans.positions import (
     DECODED_POSITIONS_CTE, decode_positions, match_zones, position_lines_table, tracking_boxes,
 )
-from seaboard.plans.vessel_info import PARSED_VESSEL_INFO_CTE, parse_vessel_info, recency, with_identity
+from seaboard.plans.vessel_info import PARSED_VESSEL_INFO_CTE, parsed_messages, recency, with_identity
 from seaboard.session import run_dir
 from seaboard.sources.tables import read_table
 
@@ -118,7 +118,7 @@ def zone_cargo_capacity(spark: SparkSession, root: str, density: float = 0.85,
     detail table.  Each side is one row per vessel before the joins, so the
     per-day presence rows are the only large input.
     """
-    vessels = (with_identity(parse_vessel_info(spark, root)).groupBy(F.col("link_mmsi").alias("mmsi"))
+    vessels = (with_identity(parsed_messages(spark, root)).groupBy(F.col("link_mmsi").alias("mmsi"))
                .agg(F.max_by(F.struct(F.col("link_imo").alias("imo"), "ship_type"), recency()).alias("v"))
                .select("mmsi", "v.imo", "v.ship_type")
                .filter(F.size(oil_lng_segments()) > 0))

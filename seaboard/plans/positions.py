@@ -9,6 +9,7 @@ from seaboard.functions.geo import utc_day
 from seaboard.functions.payloads import decode_position_columns, is_missing_position, reject_position_columns
 from seaboard.operators.visits import zone_visits
 from seaboard.operators.zones import positions_in_zones, zone_boxes, zone_map_urls as _map_urls
+from seaboard.session import run_dir
 from seaboard.sources.tables import read_table
 
 POSITION_COLUMNS = ["line_id", "source", "reported_at", "received_at", "lat", "lon", "course", "speed",
@@ -43,9 +44,15 @@ def tracking_boxes(spark: SparkSession, root: str) -> DataFrame:
     return zone_boxes(read_table(spark, root, "port_zones"))
 
 
-def parse_position_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed positions, one per distinct line_id whose line parses."""
-    return decode_positions(position_lines_table(spark, root)).dropDuplicates(["line_id"]).select(*POSITION_COLUMNS)
+def parse_position_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Typed positions, one per distinct line_id whose line parses.
+
+    Lines that do not parse are saved to the ``quarantine`` folder (a new run
+    folder by default) for inspection and repair.
+    """
+    lines = position_lines_table(spark, root)
+    rejected_lines(lines).dropDuplicates(["line_id"]).write.parquet(quarantine or run_dir(spark, "position_rejects"))
+    return decode_positions(lines).dropDuplicates(["line_id"]).select(*POSITION_COLUMNS)
 
 
 def position_line_rejects(spark: SparkSession, root: str) -> DataFrame:

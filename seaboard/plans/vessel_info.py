@@ -14,6 +14,7 @@ from seaboard.plans.positions import (
     DECODED_POSITIONS_CTE, decode_positions, match_zones, position_lines_table, tracking_boxes,
 )
 from seaboard.plans.registry import WS
+from seaboard.session import run_dir
 from seaboard.sources.tables import read_table
 
 VESSEL_INFO_COLUMNS = [
@@ -39,18 +40,29 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return reject_vessel_info_columns(messages, ["msg_id", "received_at"])
 
 
-def _messages(spark: SparkSession, root: str) -> DataFrame:
+def messages_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "vessel_info")
 
 
-def parse_vessel_info(spark: SparkSession, root: str) -> DataFrame:
+def parsed_messages(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per distinct msg_id whose payload is a JSON object."""
-    return decode_messages(_messages(spark, root)).dropDuplicates(["msg_id"])
+    return decode_messages(messages_table(spark, root)).dropDuplicates(["msg_id"])
+
+
+def parse_vessel_info(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """One typed row per distinct msg_id whose payload is a JSON object.
+
+    Payloads that are not one JSON object are saved to the ``quarantine``
+    folder (a new run folder by default).
+    """
+    (rejected_messages(messages_table(spark, root)).dropDuplicates(["msg_id"])
+     .write.parquet(quarantine or run_dir(spark, "vessel_info_rejects")))
+    return parsed_messages(spark, root)
 
 
 def vessel_info_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose payload is not one JSON object, such as truncated ones."""
-    return rejected_messages(_messages(spark, root)).dropDuplicates(["msg_id"])
+    return rejected_messages(messages_table(spark, root)).dropDuplicates(["msg_id"])
 
 
 def recency():
@@ -69,7 +81,7 @@ def latest_info_per_imo(info: DataFrame) -> DataFrame:
 
 def latest_vessel_info(spark: SparkSession, root: str) -> DataFrame:
     """Most recent vessel-info message per IMO number."""
-    return latest_info_per_imo(parse_vessel_info(spark, root))
+    return latest_info_per_imo(parsed_messages(spark, root))
 
 
 def with_identity(info: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def with_identity(info: DataFrame) -> DataFrame:
 
 def mmsi_imo_links(spark: SparkSession, root: str) -> DataFrame:
     """MMSI to IMO links read from the identity field of vessel-info messages."""
-    return (with_identity(parse_vessel_info(spark, root))
+    return (with_identity(parsed_messages(spark, root))
             .groupBy(F.col("link_mmsi").alias("mmsi"), F.col("link_imo").alias("imo"))
             .agg(F.count(F.lit(1)).alias("messages"), F.min("reported_at").alias("first_seen"),
                  F.max("reported_at").alias("last_seen")))
@@ -103,7 +115,7 @@ def tankers_in_zones(spark: SparkSession, root: str) -> DataFrame:
     zone snapshot by a shuffle on mmsi after the snapshot is pre-aggregated
     per (zone, mmsi), so the hot shuttle vessel is a single row per zone.
     """
-    types = (vessel_types_by_mmsi(parse_vessel_info(spark, root))
+    types = (vessel_types_by_mmsi(parsed_messages(spark, root))
              .select("mmsi", F.explode(oil_lng_segments()).alias("segment")))
     snap = match_zones(decode_positions(position_lines_table(spark, root)), tracking_boxes(spark, root))
     per_vessel = snap.groupBy("zone_id", "zone", "mmsi").agg(F.count(F.lit(1)).alias("_n"))

@@ -55,3 +55,12 @@ def test_position_line(spark):
     rejects = {r.line_id: r.fields for r in rejected_lines(df).collect()}
     assert rejects == {2: 9, 3: 8, 4: 1}
     assert decode_positions(df).select(F.col("lat") > 0).first()[0]
+
+
+def test_parse_jobs_quarantine_what_does_not_parse(spark, sf, tmp_path):
+    from seaboard.plans import positions, vessel_info
+
+    vessel_info.parse_vessel_info(spark, sf, quarantine=str(tmp_path / "vi")).count()
+    positions.parse_position_lines(spark, sf, quarantine=str(tmp_path / "pl")).count()
+    assert spark.read.parquet(str(tmp_path / "vi")).count() == vessel_info.vessel_info_rejects(spark, sf).count()
+    assert spark.read.parquet(str(tmp_path / "pl")).count() == positions.position_line_rejects(spark, sf).count()
