@@ -83,3 +83,42 @@ def test_with_seq_follows_file_order(spark, sf):
     stored = spark.read.parquet(f"{sf}/registry_rows.parquet").withColumnRenamed("seq", "stored_seq")
     order = [r.stored_seq for r in with_seq(stored).orderBy("seq").select("stored_seq").collect()]
     assert order == sorted(order)
+
+
+cell_text = st.one_of(st.sampled_from(["-", "", "1.5", "-5", " 2015 "]),
+                      st.integers(0, 999999).map(lambda n: f"{n:,}"))
+name_text = st.text(alphabet=st.characters(codec="utf-8", exclude_categories=["Cc", "Cs", "Zl", "Zp"]),
+                    min_size=0, max_size=12)
+
+
+def _digits(text):
+    t = text.strip().replace(",", "")
+    return int(t) if t and t.isascii() and t.isdigit() else None
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(name_text, cell_text, cell_text, st.one_of(cell_text, st.just("274 / -"))),
+                     min_size=1, max_size=6))
+def test_listing_extraction_round_trip(spark, rows):
+    import html as html_lib
+    from datetime import datetime
+
+    from seaboard.operators.extract import extract_listing_pages, listing_rows_of
+
+    trs = "".join(
+        f'<tr><td class="v2"><a href="/vessels/details/{i}"><div class="flag-icon" title="{html_lib.escape(n)}"></div>'
+        f'<div class="slna">{html_lib.escape(n)}</div><div class="slty">T</div></a></td>'
+        f'<td class="v3">{html_lib.escape(a)}</td><td class="v4">{html_lib.escape(b)}</td><td class="v5">x</td>'
+        f'<td class="v6">{html_lib.escape(c)}</td></tr>' for i, (n, a, b, c) in enumerate(rows))
+    page = (f'<table class="results"><tbody>{trs}</tbody></table>'
+            '<div class="pagination-controls"><span>page 1 / 1</span></div>')
+    df = spark.createDataFrame([(1, "https://s/vessels?type=6&page=1", 1, datetime(2026, 1, 1), page)],
+                               "page_id bigint, url string, crawl_id bigint, fetched_at timestamp, html string")
+    got = sorted(listing_rows_of(extract_listing_pages(df)).collect(), key=lambda r: r.row_pos)
+    assert len(got) == len(rows)
+    for r, (n, a, b, c) in zip(got, rows):
+        assert r.imo == str(r.row_pos - 1)
+        assert r.name == n.strip() and r.country == n.strip()
+        assert (r.year_built, r.gross_tons) == (_digits(a), _digits(b))
+        sides = c.split("/") if c.count("/") == 1 else None
+        assert (r.length_m, r.width_m) == ((_digits(sides[0]), _digits(sides[1])) if sides else (None, None))
