@@ -185,3 +185,29 @@ def registry_listing_reconcile(spark: SparkSession, root: str) -> DataFrame:
                     "registry_width", "listing_width", differs("registry_gt", "listing_gt").alias("gt_differs"),
                     (differs("registry_length", "listing_length") | differs("registry_width", "listing_width"))
                     .alias("size_differs")))
+
+
+def flag_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Vessels whose flag differs between their latest listing row, registry row and detail snapshot.
+
+    Each source is reduced to one flag per IMO first: the listing row of the
+    latest-fetched page (ties: larger page_id, then row_pos), the registry row
+    with the greatest seq (IMO stripped of white space), and the latest
+    non-null detail flag by seq.  Flags are compared stripped of white space;
+    a vessel is listed when at least two sources give different flags.
+    """
+    listing = (listing_rows_of(extracted_listing_pages(spark, root)).filter(F.col("imo") != "")
+               .groupBy("imo").agg(F.max_by("country", F.struct("fetched_at", "page_id", "row_pos"))
+                                   .alias("listing_flag")))
+    reg = (type_registry(read_table(spark, root, "registry_rows")).withColumn("imo", strip_text("imo"))
+           .groupBy("imo").agg(F.max_by("flag", "seq").alias("registry_flag")))
+    detail = (read_table(spark, root, "detail_rows").filter(F.col("imo").isNotNull())
+              .withColumn("imo", strip_text("imo")).filter(F.col("imo") != "")
+              .groupBy("imo").agg(F.max_by("flag", F.when(F.col("flag").isNotNull(), F.col("seq")))
+                                  .alias("detail_flag")))
+    flags = F.array_distinct(F.array_compact(F.array(*[strip_text(c) for c in
+                                                       ("listing_flag", "registry_flag", "detail_flag")])))
+    return (listing.join(reg, "imo", "full").join(detail, "imo", "full")
+            .withColumn("flags", F.size(flags).cast("bigint"))
+            .filter(F.col("flags") >= 2)
+            .select("imo", "listing_flag", "registry_flag", "detail_flag", "flags"))

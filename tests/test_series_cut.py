@@ -106,3 +106,32 @@ def test_registry_listing_reconcile_matches_sequential_rule(spark, data_root, fo
                          differs(g.length, l_.length_m) or differs(g.width, l_.width_m))
     got = {r.imo: tuple(r)[1:] for r in listings.registry_listing_reconcile(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_flag_changes_match_sequential_rule(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    fetched = {r.page_id: r.fetched_at for r in listings.listing_page_status(spark, root).collect()}
+    lst = {}
+    for r in listings.listing_rows(spark, root).collect():
+        rank = (fetched[r.page_id], r.page_id, r.row_pos)
+        if r.imo != "" and (r.imo not in lst or rank > lst[r.imo][0]):
+            lst[r.imo] = (rank, r.country)
+    reg = {}
+    for r in spark.read.parquet(os.path.join(root, "registry_rows.parquet")).collect():
+        key = r.imo.strip()
+        if key and (key not in reg or r.seq > reg[key][0]):
+            reg[key] = (r.seq, r.flag)
+    det = {}
+    for r in spark.read.parquet(os.path.join(root, "detail_rows.parquet")).collect():
+        key = (r.imo or "").strip()
+        if key and r.flag is not None and (key not in det or r.seq > det[key][0]):
+            det[key] = (r.seq, r.flag)
+    expected = {}
+    for imo in set(lst) | set(reg) | set(det):
+        vals = [lst.get(imo, (None, None))[1], reg.get(imo, (None, None))[1], det.get(imo, (None, None))[1]]
+        distinct = {v.strip() for v in vals if v is not None}
+        if len(distinct) >= 2:
+            expected[imo] = (*vals, len(distinct))
+    got = {r.imo: tuple(r)[1:] for r in listings.flag_changes(spark, root).collect()}
+    assert got == expected
