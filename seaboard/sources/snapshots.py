@@ -122,7 +122,8 @@ def upsert_partitions(batch: DataFrame, path: str, schema: StructType, combine,
         if not _exists(spark, f"{staged}/_SUCCESS"):
             touched = batch.select(part_col).distinct()
             current = read_partitioned(spark, base, schema).join(touched, part_col, "left_semi")
-            (combine(current, batch).select(*schema.names)
+            # One writer per touched partition keeps each partition to one file per batch.
+            (combine(current, batch).select(*schema.names).repartition(part_col)
              .write.mode("overwrite").partitionBy(part_col).parquet(staged))
         (spark.read.schema(schema).parquet(staged).select(*schema.names)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

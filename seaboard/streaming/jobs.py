@@ -97,14 +97,14 @@ def zone_first_arrivals_stream(spark: SparkSession, root: str, out: str | None =
 
 HOURLY_SCHEMA = StructType([StructField("zone_id", LongType()), StructField("zone", StringType()),
                             StructField("window_start", TimestampType()), StructField("mmsi", LongType()),
-                            StructField("reports", LongType()), StructField("day", DateType())])
+                            StructField("reports", LongType()), StructField("month", DateType())])
 COUNTS_SCHEMA = StructType([StructField("zone_id", LongType()), StructField("zone", StringType()),
                             StructField("window_start", TimestampType()), StructField("reports", LongType()),
-                            StructField("vessels", LongType()), StructField("day", DateType())])
+                            StructField("vessels", LongType()), StructField("month", DateType())])
 
 
 def _hourly_counts(per_vessel: DataFrame) -> DataFrame:
-    return (per_vessel.groupBy("zone_id", "zone", "window_start", "day")
+    return (per_vessel.groupBy("zone_id", "zone", "window_start", "month")
             .agg(F.sum("reports").cast("bigint").alias("reports"), F.count(F.lit(1)).alias("vessels")))
 
 
@@ -113,14 +113,15 @@ def zone_hourly_counts_stream(spark: SparkSession, root: str, out: str | None =
     """Per-zone counts of reports and distinct vessels per UTC hour of report time.
 
     Each micro-batch adds its per (zone, hour, vessel) report counts to a
-    table partitioned by UTC day, then recomputes the result rows of only the
-    windows it touched; both tables rewrite just the days the batch touches.
+    table partitioned by UTC month, then recomputes the result rows of only
+    the windows it touched; both tables rewrite just the months the batch
+    touches (usually the current one, plus any that late rows reach).
     No row is dropped for lateness.
     """
     out = out or run_dir(spark, "zone_hourly_counts")
     boxes = zone_boxes(read_table(spark, root, "port_zones"))
     per_vessel_table, counts_table = os.path.join(out, "per_vessel"), os.path.join(out, "counts")
-    keys = ["zone_id", "zone", "window_start", "mmsi", "day"]
+    keys = ["zone_id", "zone", "window_start", "mmsi", "month"]
 
     def add(cur: DataFrame, new: DataFrame) -> DataFrame:
         return cur.unionByName(new).groupBy(*keys).agg(F.sum("reports").cast("bigint").alias("reports"))
@@ -128,19 +129,19 @@ def zone_hourly_counts_stream(spark: SparkSession, root: str, out: str | None =
     def merge(batch: DataFrame, batch_id: int) -> None:
         hourly = (match_zones(decode_positions(batch), boxes)
                   .withColumn("window_start", F.window("reported_at", "1 hour").start)
-                  .withColumn("day", utc_day(F.col("window_start")))
+                  .withColumn("month", F.trunc(utc_day(F.col("window_start")), "month"))
                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("reports"))).persist()
-        touched = hourly.select("zone_id", "window_start", "day").distinct()
-        per_vessel = upsert_partitions(hourly, per_vessel_table, HOURLY_SCHEMA, add, "day", batch_id)
-        fresh = _hourly_counts(per_vessel.join(touched, ["zone_id", "window_start", "day"], "left_semi"))
+        touched = hourly.select("zone_id", "window_start", "month").distinct()
+        per_vessel = upsert_partitions(hourly, per_vessel_table, HOURLY_SCHEMA, add, "month", batch_id)
+        fresh = _hourly_counts(per_vessel.join(touched, ["zone_id", "window_start", "month"], "left_semi"))
         upsert_partitions(fresh, counts_table, COUNTS_SCHEMA,
-                          lambda cur, new: cur.join(touched, ["zone_id", "window_start", "day"], "left_anti")
-                          .unionByName(new), "day", batch_id)
+                          lambda cur, new: cur.join(touched, ["zone_id", "window_start", "month"], "left_anti")
+                          .unionByName(new), "month", batch_id)
         hourly.unpersist()
 
     lines = deduplicated_lines(table_stream(spark, source or root, "position_lines", files_per_trigger))
     run_to_end(lines.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
-    return read_partitioned(spark, counts_table, COUNTS_SCHEMA).drop("day")
+    return read_partitioned(spark, counts_table, COUNTS_SCHEMA).drop("month")
 
 
 # --- vessel info ---------------------------------------------------------------------------
