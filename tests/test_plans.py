@@ -39,3 +39,14 @@ def test_grid_join_matches_broadcast_join(spark, sf):
 def test_registry_scan_reads_only_needed_columns(spark, sf):
     text = registry.large_vessel_gt_share(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<imo:string,gt:string,size:string>" in text
+
+
+def test_each_line_and_payload_is_parsed_once(spark, sf):
+    from seaboard.plans.vessel_info import decode_messages
+    from seaboard.sources.tables import read_table
+
+    lines = plan(positions.decode_positions(read_table(spark, sf, "position_lines")))
+    assert lines.count("split(") == 1
+    messages = plan(decode_messages(read_table(spark, sf, "vessel_info")))
+    assert messages.count("from_json(") == 1
+    assert messages.count("parseJson") == 1
