@@ -25,9 +25,9 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "detail_rows")
 
 
-def details_row_cleaning(spark: SparkSession, root: str) -> DataFrame:
+def details_row_cleaning(spark: SparkSession, root: str, decimal_course: bool = False) -> DataFrame:
     """Detail rows with an IMO and a flag equal to the owner, units cut off."""
-    return cleaning.clean_detail_rows(_rows(spark, root))
+    return cleaning.clean_detail_rows(_rows(spark, root), decimal_course)
 
 
 def latest_per_imo(spark: SparkSession, root: str) -> DataFrame:
@@ -36,29 +36,32 @@ def latest_per_imo(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(rows, "imo", "seq", DETAIL_TEXT_COLUMNS, last_order_alias="last_seq")
 
 
-def cleaned_details(detail_rows: DataFrame, spread: str = "width", work: str | None = None) -> DataFrame:
+def cleaned_details(detail_rows: DataFrame, spread: str = "width", work: str | None = None,
+                    decimal_course: bool = False) -> DataFrame:
     """Per-IMO numeric detail records left after the width and length cuts.
 
     With ``work``, the per-IMO records (one row per vessel) are saved there
     first, so the statistics and both cuts read that table instead of
-    folding the snapshot rows again.
+    folding the snapshot rows again.  ``decimal_course`` reads a course such
+    as '132.2° / 12.7 kn' as (132.2, 12.7) instead of the default (132, 2).
     """
-    records = saved_records(detail_rows, work)
+    records = saved_records(detail_rows, work, decimal_course)
     kept = cleaning.drop_width_outliers(records)
     return cleaning.drop_length_outliers(kept, spread=spread)
 
 
-def saved_records(detail_rows: DataFrame, work: str | None = None) -> DataFrame:
+def saved_records(detail_rows: DataFrame, work: str | None = None, decimal_course: bool = False) -> DataFrame:
     """The per-IMO numeric records, saved below ``work`` when given."""
-    records = cleaning.detail_records(detail_rows)
+    records = cleaning.detail_records(detail_rows, decimal_course)
     return materialize(records, os.path.join(work, "records")) if work else records
 
 
 def clean_details(spark: SparkSession, root: str, out: str | None = None,
-                  spread: str = "width") -> DataFrame:
+                  spread: str = "width", decimal_course: bool = False) -> DataFrame:
     """Cleaned per-IMO records, saved as a snapshot ordered by imo and read back."""
     out = out or run_dir(spark, "clean_details")
-    cleaned = cleaned_details(_rows(spark, root), spread, work=os.path.join(out, "work"))
+    cleaned = cleaned_details(_rows(spark, root), spread, work=os.path.join(out, "work"),
+                              decimal_course=decimal_course)
     return write_snapshot(cleaned.orderBy("imo"), os.path.join(out, "cleaned"))
 
 

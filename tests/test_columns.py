@@ -126,3 +126,14 @@ def test_barrel_conversions(spark):
     assert row.z is None
     assert row.fo == pytest.approx(100000.0)
     assert row.gas == pytest.approx(145454.5, abs=0.1)
+
+
+def test_decimal_course_option_reaches_the_job(spark, sf):
+    from seaboard.plans import details
+
+    default = {r.seq: r for r in details.details_row_cleaning(spark, sf).collect()}
+    fixed = {r.seq: r for r in details.details_row_cleaning(spark, sf, decimal_course=True).collect()}
+    assert default.keys() == fixed.keys()
+    for seq, r in fixed.items():
+        if r.course is not None and "." in r.course:
+            assert default[seq].course == r.course.split(".")[0]
