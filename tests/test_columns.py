@@ -137,3 +137,14 @@ def test_decimal_course_option_reaches_the_job(spark, sf):
     for seq, r in fixed.items():
         if r.course is not None and "." in r.course:
             assert default[seq].course == r.course.split(".")[0]
+
+
+def test_known_zones_and_map_urls(spark):
+    from seaboard.operators.zones import tracking_zones, zone_boxes, zone_map_urls
+
+    with pytest.raises(KeyError):
+        tracking_zones(spark, ["Atlantis"])
+    (row,) = zone_map_urls(zone_boxes(tracking_zones(spark, ["Test"]))).collect()
+    assert row.url == "https://map.example/map/get_data_json/sw_x:-94/sw_y:18/ne_x:-89/ne_y:23/zoom:9/station:0"
+    houston = zone_boxes(tracking_zones(spark, ["Houston"])).first()
+    assert (houston.min_lon, houston.min_lat, houston.max_lon, houston.max_lat) == (-95.45, 28.70, -93.60, 29.83)
