@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seaboard.functions import html as H
@@ -124,7 +124,7 @@ def listing_rows_of(extracted: DataFrame) -> DataFrame:
                     length.alias("length_m"), width.alias("width_m")))
 
 
-def stated_last_page(pagination_text) -> F.Column:
+def stated_last_page(pagination_text) -> Column:
     """The part after the only '/' of the pagination text, commas removed, as a number."""
     t = pagination_text
     one_slash = (F.length(t) - F.length(F.replace(t, F.lit("/"), F.lit("")))) == 1
@@ -255,7 +255,7 @@ def extract_detail_pages(pages: DataFrame) -> DataFrame:
                       F.col("has_time").alias("has_report_time"), cleaned.alias("attrs"))
 
 
-def fold_attributes(attrs) -> F.Column:
+def fold_attributes(attrs) -> Column:
     """Map of each ais/master label to the value of its last occurrence (ais rows before master).
 
     Works on the page's own array, so folding needs no shuffle.
@@ -266,6 +266,6 @@ def fold_attributes(attrs) -> F.Column:
     return F.map_from_entries(F.transform(last, lambda a: F.struct(a["label"], a["value"])))
 
 
-def report_time_of(attrs) -> F.Column:
+def report_time_of(attrs) -> Column:
     return F.try_element_at(F.transform(F.filter(attrs, lambda a: a["section"] == "time"),
                                         lambda a: a["value"]), F.lit(1))
