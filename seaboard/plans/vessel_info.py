@@ -11,7 +11,7 @@ from seaboard.functions.payloads import (
 from seaboard.functions.text import PLACEHOLDERS, is_digits, strip_text
 from seaboard.operators.selection import oil_lng_segments
 from seaboard.plans.positions import (
-    DECODED_POSITIONS_CTE, decode_positions, match_zones, position_lines_table, tracking_boxes,
+    DECODED_POSITIONS_CTE, decode_positions, match_zones, port_calls, position_lines_table, tracking_boxes,
 )
 from seaboard.plans.registry import WS
 from seaboard.session import run_dir
@@ -208,3 +208,23 @@ seg AS (SELECT mmsi, 'oil' AS segment FROM typed WHERE contains(ship_type, 'Oil'
         UNION ALL SELECT mmsi, 'lng' FROM typed WHERE contains(ship_type, 'LNG'))
 SELECT s.zone_id, s.zone, g.segment, CAST(count(DISTINCT s.mmsi) AS BIGINT) AS vessels, CAST(count(*) AS BIGINT) AS reports
 FROM snapshot s JOIN seg g ON g.mmsi = s.mmsi GROUP BY ALL"""
+
+
+def zone_dwell_by_segment(spark: SparkSession, root: str, gap_hours: float = 6.0) -> DataFrame:
+    """Dwell time of oil and LNG carriers' port calls per tracking zone and segment.
+
+    Visits come from ``port_calls``; vessels are typed by their latest linked
+    vessel-info message.  Dwell hours are continuous, so the quartiles come
+    from a quantile sketch (rank error about 0.01%) rather than an exact
+    per-value count; visits, vessels, mean and max are exact.
+    """
+    types = (vessel_types_by_mmsi(parsed_messages(spark, root))
+             .select("mmsi", F.explode(oil_lng_segments()).alias("segment")))
+    calls = port_calls(spark, root, gap_hours).join(types, "mmsi")
+    q = F.percentile_approx("dwell_hours", [0.25, 0.5, 0.75], 10000)
+    return (calls.groupBy("zone_id", "zone", "segment")
+            .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("mmsi").alias("vessels"),
+                 F.avg("dwell_hours").alias("mean_hours"), q.alias("_q"), F.max("dwell_hours").alias("max_hours"))
+            .select("zone_id", "zone", "segment", "visits", "vessels", "mean_hours",
+                    F.col("_q")[0].alias("p25_hours"), F.col("_q")[1].alias("p50_hours"),
+                    F.col("_q")[2].alias("p75_hours"), "max_hours"))

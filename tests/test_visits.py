@@ -41,3 +41,27 @@ def test_port_calls_cover_every_snapshot_row(spark, sf):
     total = calls.groupBy().sum("reports").first()[0]
     assert total == positions.zone_snapshot(spark, sf).count()
     assert calls.filter("dwell_hours < 0").count() == 0
+
+
+def test_zone_dwell_by_segment_matches_port_calls(spark, sf01):
+    from seaboard.plans import vessel_info
+
+    calls = positions.port_calls(spark, sf01).collect()
+    types = {r.mmsi: r.ship_type for r in vessel_info.vessel_types_by_mmsi(vessel_info.parsed_messages(spark, sf01)).collect()}
+    groups: dict = {}
+    for c in calls:
+        t = types.get(c.mmsi) or ""
+        for seg, word in (("oil", "Oil"), ("lng", "LNG")):
+            if word in t:
+                groups.setdefault((c.zone_id, seg), []).append(c)
+    got = {(r.zone_id, r.segment): r for r in vessel_info.zone_dwell_by_segment(spark, sf01).collect()}
+    assert set(got) == set(groups)
+    for key, visits in groups.items():
+        r = got[key]
+        hours = sorted(v.dwell_hours for v in visits)
+        assert r.visits == len(visits) and r.vessels == len({v.mmsi for v in visits})
+        assert abs(r.mean_hours - sum(hours) / len(hours)) < 1e-9 and r.max_hours == hours[-1]
+        for q, got_q in ((0.25, r.p25_hours), (0.5, r.p50_hours), (0.75, r.p75_hours)):
+            assert got_q in hours
+            assert sum(h < got_q for h in hours) / len(hours) <= q + 0.01
+            assert sum(h <= got_q for h in hours) / len(hours) >= q - 0.01
