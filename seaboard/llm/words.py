@@ -106,14 +106,18 @@ class Words:
 
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of every ``n`` consecutive words (one fewer than words for each step past the first)."""
+    """Rabin-Karp hashes of every ``n`` consecutive words, in order of their first word."""
     if len(hashes) < n:
         return np.empty(0, np.uint64)
-    out = hashes[: len(hashes) - n + 1].copy()
-    for k in range(1, n):
-        out *= _U(0x9E3779B97F4A7C15)
-        out += hashes[k : len(hashes) - n + 1 + k]
-    return mix(out)
+    out, done, part, size, factor = None, 0, hashes, 1, 0x9E3779B97F4A7C15
+    while True:  # part: hashes of runs of 1, 2, 4, ... words; those in the binary form of n are joined
+        if n & size:
+            out = part if out is None else out[: len(out) - size] * _U(factor) + part[done : done + len(out) - size]
+            done += size
+        if done == n:
+            return mix(out)
+        part = part[:-size] * _U(factor) + part[size:]
+        size, factor = 2 * size, factor * factor % (1 << 64)
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
