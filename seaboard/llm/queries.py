@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaboard.llm import contamination, mixture, near_duplicates, repeated_passages
+from seaboard.llm import contamination, language, mixture, near_duplicates, quality, repeated_passages
+from seaboard.llm.sampling import fold
 from seaboard.session import materialize, run_dir
 
 
@@ -41,3 +42,17 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     found = contamination.contaminated(contamination.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document, learnt outside a held-out quarter."""
+    docs, held_out = _table(spark, root, "documents"), fold("doc_id", 4) == 2
+    scorer = quality.train(docs.where(~held_out), _table(spark, root, "labels").where(~held_out))
+    return quality.rate(docs, scorer).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learnt outside a held-out quarter."""
+    docs, held_out = _table(spark, root, "documents"), fold("doc_id", 4) == 2
+    found = language.identify(docs.select("doc_id", "text"), language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
