@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaboard.llm import contamination, language, mixture, near_duplicates, quality, repeated_passages
+from seaboard.llm import contamination, language, mixture, near_duplicates, personal_data, quality, repeated_passages
 from seaboard.llm.sampling import fold
 from seaboard.session import materialize, run_dir
 
@@ -56,3 +56,12 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = _table(spark, root, "documents"), fold("doc_id", 4) == 2
     found = language.identify(docs.select("doc_id", "text"), language.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data in each document: counts and a digest of those by pattern, and a list of all."""
+    docs = _table(spark, root, "documents")
+    found = personal_data.find(docs, personal_data.train(docs)).withColumn("fixed", F.expr("filter(spans, s -> not s.learnt)"))
+    listed = "concat_ws(',', transform({}, s -> concat(s.kind, ':', s.start, ':', s.end)))"
+    counts = [F.expr(f"size(filter(fixed, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.expr(listed.format("fixed")), 256).alias("base_sha256"), F.expr(listed.format("spans")).alias("spans"))
