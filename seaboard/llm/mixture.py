@@ -30,7 +30,7 @@ ROUNDS = 100
 CROWD = 20_000
 """Documents that are rounded together, on average."""
 
-_COPIES = pa.schema([("doc_id", pa.int64()), ("copies", pa.int64())])
+_COPIES = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("size", pa.int64()), ("copies", pa.int64())])
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -101,14 +101,14 @@ def _round(table: pa.Table) -> pa.Table:
             if missing >= size[i] / 2:
                 copies[i] += 1
                 missing -= size[i]
-    return pa.table([table.column("doc_id").cast(pa.int64()), pa.array(copies)], schema=_COPIES)
+    return table.select(_COPIES.names[:3]).append_column("copies", pa.array(copies)).cast(_COPIES)
 
 
 def copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """How often the mix takes each document of ``sizes`` (``doc_id, source, size``).
 
-    ``targets`` comes from ``source_targets``.  Returns ``doc_id`` and
-    ``copies`` (0 to ``MOST``), one row for each row of ``sizes``.  A source's
+    ``targets`` comes from ``source_targets``.  Returns the rows
+    of ``sizes`` with ``copies`` (0 to ``MOST``).  A source's
     documents are rounded in groups dealt by a hash of ``doc_id``, more of
     them for a larger source; results are the same in every run.
     """
@@ -117,4 +117,5 @@ def copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     plan = plan.join(rates, F.col("from").eqNullSafe(F.col("source"))).drop("source")
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("from")))
             .withColumn("crowd", F.pmod(F.xxhash64("doc_id"), F.col("crowds")))
-            .select("from", "crowd", "doc_id", "size", "rate").groupBy("from", "crowd").applyInArrow(_round, "doc_id long, copies long"))
+            .select("crowd", "doc_id", "source", "size", "rate").groupBy("source", "crowd")
+            .applyInArrow(_round, "doc_id long, source string, size long, copies long"))

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from seaboard.llm.components import components
 from seaboard.llm.words import Words, buffers, mix, runs, slices
@@ -159,3 +160,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (signed.drop("bands").join(classes, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, that with the smallest ``doc_id``.
+
+    Of rows that share a ``doc_id``, one stays; rows without one all stay.
+    """
+    found = near_duplicates(docs)
+    out = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return out
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    return out.withColumn("_turn", turn).where("_turn = 1 or doc_id is null").drop("_turn")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaboard.llm import contamination, language, mixture, near_duplicates, personal_data, quality, repeated_passages
+from seaboard.llm import contamination, fingerprints, hidden_markov, language, licences, mixture, near_duplicates, personal_data, quality, repeated_passages
 from seaboard.llm.sampling import fold
 from seaboard.session import materialize, run_dir
 
@@ -21,9 +21,8 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     sizes = materialize(docs.select("doc_id", "source", mixture.word_count().alias("size")), run_dir(spark, "mixture"))
     targets = mixture.source_targets(sizes)
-    taken = mixture.copies(sizes, targets)
-    return (sizes.join(taken, "doc_id").join(targets.withColumnRenamed("source", "from"), F.col("source").eqNullSafe(F.col("from")))
-            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"))
+    taken = mixture.copies(sizes, targets).join(targets.withColumnRenamed("source", "from"), F.col("source").eqNullSafe(F.col("from")))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +64,19 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     listed = "concat_ws(',', transform({}, s -> concat(s.kind, ':', s.start, ':', s.end)))"
     counts = [F.expr(f"size(filter(fixed, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(F.expr(listed.format("fixed")), 256).alias("base_sha256"), F.expr(listed.format("spans")).alias("spans"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each document under a language model learnt outside a held-out fifth."""
+    return hidden_markov.score(_table(spark, root, "documents"), fold("doc_id", 5) != 1)
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document, of an edited copy, and how alike they are."""
+    return fingerprints.edited_fingerprints(_table(spark, root, "documents"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in each document."""
+    found = licences.scan(_table(spark, root, "documents"))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_distinct("notices.license").alias("licenses"), "notices")
