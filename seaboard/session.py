@@ -24,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
         # A single-machine session has no other executors to share with.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="seaboard-"))
         path = spark.sparkContext.getCheckpointDir()
@@ -32,8 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder shared by all executors"
         )
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path
 
 
