@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from seaboard.llm.words import Words, buffers, mix, slices
+from seaboard.llm.words import SLICE, Words, buffers, mix, slices
 from seaboard.session import materialize, run_dir
 
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.05
@@ -150,6 +150,20 @@ def _compared(ids: list, texts: list[str], terms: np.ndarray) -> pa.RecordBatch:
         ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, as they all cross the network once."""
+    for batch in slices(batches):
+        texts = [x.encode() for x in batch.column("text").to_pylist()]
+        packed = [pa.compress(x, codec="zstd", asbytes=True) if x else b"" for x in texts]
+        yield pa.record_batch([batch.column("doc_id"), batch.column("turn"), pa.array([len(x) for x in texts], pa.int64()), pa.array(packed, pa.binary())],
+                              ["doc_id", "turn", "size", "packed"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[str]:
+    rows = zip(batch.column("size").to_pylist(), batch.column("packed").to_pylist(), strict=True)
+    return [pa.decompress(x, decompressed_size=n, codec="zstd", asbytes=True).decode() if n else "" for n, x in rows]
+
+
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of all texts and of an edited copy of each, to see how they bear edits.
 
@@ -161,8 +175,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """
     terms = lexicon(docs)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    by = [F.desc_nulls_last("doc_id"), F.xxhash64("text")]
-    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    by = [F.desc_nulls_last("doc_id"), "turn"]
+    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("turn"), F.coalesce("text", F.lit("")).alias("text"))
+    dealt = dealt.mapInArrow(_packed, "doc_id long, turn long, size long, packed binary")
     dealt = dealt.repartitionByRange(1 + size // PART_BYTES, *by).sortWithinPartitions(*by)
     names = [x.split()[0] for x in f"{_OUT}, {_EDGES}".split(", ")]
 
@@ -173,8 +188,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, ids, texts = None, [], []
-        for batch in slices(batches):
-            ids, texts = ids[-1:] + batch.column("doc_id").to_pylist(), texts[-1:] + batch.column("text").to_pylist()
+        for batch in slices(batches, "packed", SLICE // 2):
+            ids, texts = ids[-1:] + batch.column("doc_id").to_pylist(), texts[-1:] + _unpacked(batch)
             first = first or (ids[0], texts[0])
             yield rows(_compared(ids, texts, terms))
         if first:
