@@ -2,10 +2,11 @@
 
 A document is its set of distinct five-word shingles.  Under each random
 permutation of the shingle hashes both the smallest and the largest value
-are kept, so 40 permutations give 80 signature values.  Four values form a
+are kept, so 128 permutations give 256 signature values.  Six values form a
 band; documents that agree in a band are candidates.  Two documents at the
-similarity bound miss each other in all 20 bands with a probability below
-one in a million.  Candidates are confirmed on their full shingle sets.
+similarity bound miss each other in all 32 bands with a probability below
+one in a million.  One bit of every value makes a sketch that rules out most
+candidates below the bound; the others are confirmed on their full sets.
 
 Documents with equal sets are collapsed first.  Within a bucket, each member
 is compared with the bucket's first member only; members that are still in
@@ -29,17 +30,26 @@ from seaboard.llm.words import Words, buffers, mix, runs, slices
 from seaboard.session import materialize, run_dir
 
 SHINGLE = 5
-BANDS = 20
+PERMUTATIONS = 128
+BANDS, IN_BAND = 32, 6
 SIMILARITY = 85
 """Least similarity of linked documents, in percent."""
 
+SKETCH = 2 * PERMUTATIONS // 64
+APART = 42
+"""Most sketch bits in which linked documents differ.
+
+At the least similarity 19 of the 256 bits differ on average; more than 42 do
+in less than one pair in a million.
+"""
+
 _U = np.uint64
 _rng = np.random.default_rng(2)
-_FLIP = _rng.integers(0, 1 << 63, 2 * BANDS, dtype=np.uint64)
-_SPREAD = _rng.integers(0, 1 << 63, 2 * BANDS, dtype=np.uint64) * _U(2) + _U(1)
+_FLIP = _rng.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
+_SPREAD = _rng.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * _U(2) + _U(1)
 
 _SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-                         ("bands", pa.list_(pa.int64()))])
+                         ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 _SETS = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -67,26 +77,37 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    n, width = rows.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(rows.view(np.int64).ravel()))
+
+
+def _alike(x: str, y: str) -> str:
+    """SQL condition that two sketches can belong to linked documents."""
+    return " + ".join(f"bit_count({x}[{k}] ^ {y}[{k}])" for k in range(SKETCH)) + f" <= {APART}"
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = _sets(batch.column("text"))
         n = np.array([len(s) for s in sets], np.int64)
         some = n > 0
-        bands = np.zeros((len(sets), BANDS), np.uint64)
+        bands, sketch = np.zeros((len(sets), BANDS), np.uint64), np.zeros((len(sets), SKETCH), np.uint64)
         sums = np.zeros((2, len(sets)), np.uint64)
         if some.any():
             values = np.concatenate(sets)
             first = (np.cumsum(n) - n)[some]
             sums[0, some] = np.add.reduceat(values, first)
             sums[1, some] = np.add.reduceat(mix(values), first)
-            for k in range(2 * BANDS):
-                dealt = (values ^ _FLIP[k]) * _SPREAD[k]
-                for extreme in (np.minimum, np.maximum):
-                    bands[some, k // 2] = mix(bands[some, k // 2] + extreme.reduceat(dealt, first) + _U(k))
-        flat = pa.array(bands.view(np.int64).ravel())
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), flat)
+            for k in range(2 * PERMUTATIONS):
+                if k % 2 == 0:
+                    dealt = (values ^ _FLIP[k // 2]) * _SPREAD[k // 2]
+                value = (np.maximum if k % 2 else np.minimum).reduceat(dealt, first)
+                sketch[some, k // 64] |= (value >> _U(20) & _U(1)) << _U(k % 64)
+                if k < BANDS * IN_BAND:
+                    bands[some, k // IN_BAND] = mix(bands[some, k // IN_BAND] + value + _U(k))
         yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(sums[0].view(np.int64)),
-                               pa.array(sums[1].view(np.int64)), lists], schema=_SIGNATURES)
+                               pa.array(sums[1].view(np.int64)), _lists(bands), _lists(sketch)], schema=_SIGNATURES)
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +151,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return materialize(df, run_dir(spark, "near-duplicates"))
 
     texts = docs.select("doc_id", "text")
-    signed = save(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
+    signed = save(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"))
     same = ["n_shingles", "set_a", "set_b"]
     unique = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-              .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")))
+              .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")))
+    sketches = unique.select("id", "sketch")
     member = unique.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = member.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1").drop("n")
     member = save(member.join(buckets, "bucket"))
@@ -148,16 +170,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = (labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                             F.min(F.when(F.col("id") == F.col("center"), F.col("root"))).alias("main"))
              .where("low <> high").select("bucket", "main"))
-    rest = save(labelled.join(mixed, "bucket").select("bucket", "id", "n_shingles", "root", "main", "center"))
+    rest = save(labelled.join(mixed, "bucket").join(sketches, "id").select("bucket", "id", "n_shingles", "root", "main", "center", "sketch"))
     x, y = rest.where("root <> main").alias("x"), rest.where("id <> center").alias("y")
     pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
                     & (100 * F.col("x.n_shingles") >= SIMILARITY * F.col("y.n_shingles"))
-                    & (100 * F.col("y.n_shingles") >= SIMILARITY * F.col("x.n_shingles")))
+                    & (100 * F.col("y.n_shingles") >= SIMILARITY * F.col("x.n_shingles")) & F.expr(_alike("x.sketch", "y.sketch")))
              .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_links(pairs, sets)))
 
     classes = unique.select(*same, "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
-    return (signed.drop("bands").join(classes, same, "left")
+    return (signed.drop("bands", "sketch").join(classes, same, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
