@@ -2,9 +2,9 @@
 
 The package turns stored ship-listing and ship-detail pages, registry and
 detail exports, AIS position lines and vessel-info messages into typed,
-cleaned tables and profiles.  Every operator is lazy: it takes DataFrames
-(or columns) and returns DataFrames (or columns); nothing is collected to
-the driver.
+cleaned tables and profiles.  Operators take DataFrames (or columns) and
+return DataFrames (or columns).  Jobs that read pages or save tables run when
+they are called.
 
 Layout:
 

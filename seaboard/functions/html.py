@@ -101,16 +101,3 @@ def tag_with_id(tag: str | None, ident: str) -> Callable[[Element], bool]:
 
 def tag_with_attr(tag: str, attr: str, value: str) -> Callable[[Element], bool]:
     return lambda el: el.tag == tag and el.attrs.get(attr) == value
-
-
-def div_or_span_mentioning(word: str) -> Callable[[Element], bool]:
-    """A div or span with any attribute containing ``word``: a whole token of
-    ``class``, a substring of any other attribute."""
-    def pred(el: Element) -> bool:
-        if el.tag not in ("div", "span"):
-            return False
-        for name, value in el.attrs.items():
-            if word in (value.split() if name == "class" else value):
-                return True
-        return False
-    return pred

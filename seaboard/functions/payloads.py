@@ -12,7 +12,7 @@ POSITION_FIELDS = 8
 # Latitude and longitude values that mark a missing position.
 MISSING_LAT, MISSING_LON = 91.0, 181.0
 
-_INT = r"^-?[0-9]+$"
+_INT = r"^-?[0-9]+\z"
 
 
 def position_fields(line: Column) -> Column:
@@ -20,36 +20,6 @@ def position_fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r"[\r\n]+$", ""), "\t", -1)
 
 
-def decode_position_line(line: Column) -> Column:
-    """A struct of the decoded fields, or null when the line does not parse.
-
-    The line must hold exactly eight tab-separated fields, with fields 1-4
-    and 6 integers (optional leading '-').  For a whole table prefer
-    ``decode_position_columns``, which splits each line only once.
-    """
-    return _decoded_struct(position_fields(line))
-
-
-def _decoded_struct(f: Column) -> Column:
-    def field(i: int) -> Column:
-        return F.try_element_at(f, F.lit(i))
-
-    ints = {i: field(i).try_cast("bigint") for i in (1, 2, 3, 4, 6)}
-    ok = F.size(f) == POSITION_FIELDS
-    for i in ints:
-        ok = ok & field(i).rlike(_INT) & ints[i].isNotNull()
-    return F.when(ok, F.struct(
-        (ints[1] / F.lit(COORD_SCALE)).alias("lat"),
-        (ints[2] / F.lit(COORD_SCALE)).alias("lon"),
-        (ints[3] / F.lit(MOTION_SCALE)).alias("course"),
-        (ints[4] / F.lit(MOTION_SCALE)).alias("speed"),
-        field(5).alias("heading_raw"),
-        ints[6].alias("mmsi"),
-        field(7).alias("name"),
-        field(8).alias("status_raw"),
-    ))
-
-
 def _gate(df, keep: list[str], cond: Column, fields: list[Column]):
     """Rows where ``cond`` holds, with ``fields`` expanded.
 
@@ -94,10 +64,6 @@ def reject_position_columns(lines, keep: list[str]):
     return _gate(typed, keep, ~ok, [F.col("line"), F.col("_n").cast("bigint").alias("fields")])
 
 
-def position_field_count(line: Column) -> Column:
-    return F.size(position_fields(line)).cast("bigint")
-
-
 def is_missing_position(lat: Column, lon: Column) -> Column:
     return (lat == MISSING_LAT) | (lon == MISSING_LON)
 
@@ -113,6 +79,9 @@ VESSEL_INFO_TYPED_KEYS = {
     "draught": ("double", "draught_m"), "sar": ("boolean", "sar"), "ff": ("boolean", "ff"),
     "vo": ("bigint", "vo"),
 }
+_NUMBER = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+LAST_SECOND = 253402300799
+"""The end of the year 9999, beyond which a time is taken as damaged."""
 # Report-time text layout, e.g. 'Sep 10, 2016 08:31 UTC'.
 REPORT_TIME_FORMAT = "MMM d, yyyy HH:mm z"
 
@@ -124,14 +93,13 @@ def _json_schema() -> str:
 
 
 def _is_object(v: Column, payload: Column) -> Column:
-    trimmed = F.regexp_replace(payload, r"(?U)^\s+|\s+$", "")
-    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-                      & trimmed.endswith("}"), F.lit(False))
-
+    """True when the payload is one JSON object with nothing after it.
 
-def is_json_object(payload: Column) -> Column:
-    """True when the payload is exactly one JSON object."""
-    return _is_object(F.try_parse_json(payload), payload)
+    Parsers stop behind the first value, so the payload is also read as the
+    first of two array elements: anything after it breaks or lengthens the array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
+    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False))
 
 
 def _message_stages(messages, keep: list[str]):
@@ -152,13 +120,14 @@ def decode_vessel_info_columns(messages, keep: list[str]):
     kinds = _gate(checked, keep, F.col("_ok"), [
         F.from_json("payload", _json_schema()).alias("_j"),
         *[F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$['{k}']", "variant")).alias(f"_t{i}")
-          for i, k in enumerate(VESSEL_INFO_TEXT_KEYS)]])
+          for i, k in enumerate([*VESSEL_INFO_TEXT_KEYS, *VESSEL_INFO_TYPED_KEYS])]])
     cols = []
     for i, (key, out) in enumerate(VESSEL_INFO_TEXT_KEYS.items()):
-        textual = F.col(f"_t{i}").rlike(r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+        textual = F.col(f"_t{i}").rlike(f"^STRING|{_NUMBER}")
         cols.append(F.when(textual, F.col("_j")[key]).alias(out))
-    for key, (_, out) in VESSEL_INFO_TYPED_KEYS.items():
-        cols.append(F.col("_j")[key].alias(out))
+    for i, (key, (kind, out)) in enumerate(VESSEL_INFO_TYPED_KEYS.items(), start=len(VESSEL_INFO_TEXT_KEYS)):
+        fits = F.col(f"_t{i}").rlike("^BOOLEAN" if kind == "boolean" else _NUMBER)
+        cols.append(F.when(fits, F.col("_j")[key]).alias(out))
     return kinds.select(*keep, *cols)
 
 
@@ -168,7 +137,9 @@ def reject_vessel_info_columns(messages, keep: list[str]):
 
 
 def epoch_text_to_timestamp(t: Column) -> Column:
-    return F.when(t.rlike(r"^[0-9]+$"), F.timestamp_seconds(t.try_cast("bigint")))
+    """Digits as seconds since 1970; null for other text and for times beyond the year 9999."""
+    seconds = t.try_cast("bigint")
+    return F.timestamp_seconds(F.when(t.rlike(r"^[0-9]+\z") & (seconds <= LAST_SECOND), seconds))
 
 
 def report_time(text: Column) -> Column:

@@ -50,7 +50,7 @@ def strip_unit(c, unit: str) -> Column:
 def parse_gt(c) -> Column:
     """Stripped ``'85000 t'`` -> 85000; null unless digits are followed by ``' t'``."""
     s = strip_text(c)
-    return F.when(s.rlike(r"^[0-9]+ t$"), F.regexp_extract(s, r"^([0-9]+) t$", 1).try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+ t\z"), F.regexp_extract(s, r"^([0-9]+) t$", 1).try_cast("bigint"))
 
 
 def _size_part(s: Column, group: int) -> Column:
@@ -90,7 +90,7 @@ def parse_course_speed(c, decimal_course: bool = False) -> tuple[Column, Column]
 def parse_grouped_int(c) -> Column:
     """Stripped, commas removed, ASCII digits only: ``'156,914'`` -> 156914."""
     s = F.replace(strip_text(c), F.lit(","), F.lit(""))
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
 def parse_dimensions(c) -> tuple[Column, Column]:
@@ -129,4 +129,4 @@ def to_number(c) -> Column:
 
 
 def is_digits(c) -> Column:
-    return _c(c).rlike(r"^[0-9]+$")
+    return _c(c).rlike(r"^[0-9]+\z")

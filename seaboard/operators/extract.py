@@ -97,7 +97,7 @@ def _listing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _query_number(url, key: str):
     v = F.regexp_extract(url, rf"[?&]{key}=([^&#]*)", 1)
-    return F.when(v.rlike(r"^[0-9]+$"), v.try_cast("bigint"))
+    return F.when(v.rlike(r"^[0-9]+\z"), v.try_cast("bigint"))
 
 
 def extract_listing_pages(pages: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def vessel_types_of(extracted: DataFrame) -> DataFrame:
     latest = (extracted.filter("has_menu")
               .agg(F.max_by(F.col("options"), F.struct("fetched_at", "page_id")).alias("options")))
     opts = latest.select(F.explode("options").alias("o")).select("o.*")
-    return (opts.filter(F.col("value").rlike(r"^[0-9]+$"))
+    return (opts.filter(F.col("value").rlike(r"^[0-9]+\z"))
             .withColumn("code", F.col("value").try_cast("bigint")).filter(F.col("code").isNotNull())
             .groupBy("code").agg(F.max_by("text", "pos").alias("name")))
 
@@ -194,6 +194,24 @@ def _param_rows(section: H.Element) -> list[H.Element]:
     return section.find_all(lambda el: el.tag == "div" and " ".join(el.classes()) == "row param")
 
 
+def _master_pair(row: H.Element) -> dict[str, H.Element]:
+    """The elements that hold a master-data row's ``name`` and ``value``, from one walk over the row.
+
+    Each is the first div or span marked with that word: as a class, or
+    anywhere in the text of its other attributes.
+    """
+    pair: dict[str, H.Element] = {}
+    for el in row.descendants():
+        if el.tag in ("div", "span"):
+            other = "\n".join(text for key, text in el.attrs.items() if key != "class")
+            for mark in {"name", "value"} - pair.keys():
+                if mark in el.classes() or mark in other:
+                    pair[mark] = el
+        if len(pair) == 2:
+            break
+    return pair
+
+
 def read_detail_page(text: str) -> tuple[bool, bool, bool, list[dict]]:
     """(has ais-data, has master-data, has report time, raw attribute rows) of one page."""
     root = H.parse_html(text)
@@ -214,9 +232,9 @@ def read_detail_page(text: str) -> tuple[bool, bool, bool, list[dict]]:
             attrs.append({"section": "ais", "pos": pos, "label": name.text(), "value": value.text(),
                           "style": style})
     for pos, row in enumerate(_param_rows(master), start=1):
-        name, value = row.find(H.div_or_span_mentioning("name")), row.find(H.div_or_span_mentioning("value"))
-        if name is not None and value is not None:
-            attrs.append({"section": "master", "pos": pos, "label": name.text(), "value": value.text(),
+        pair = _master_pair(row)
+        if len(pair) == 2:
+            attrs.append({"section": "master", "pos": pos, "label": pair["name"].text(), "value": pair["value"].text(),
                           "style": "master"})
     if time_tag is not None and time_tag.children:
         first = time_tag.children[0]

@@ -104,10 +104,8 @@ def merge_detail_batch(spark: SparkSession, root: str, cutoff: int | None = None
     if cutoff is None:
         cutoff = rows.agg(F.percentile_approx("seq", 0.5)).first()[0]
     table = table or run_dir(spark, "latest_details")
-    upsert_keyed(detail_state(rows.filter(F.col("seq") < cutoff)), table, STATE_SCHEMA,
-                 merge_states, batch_id=0)
-    upsert_keyed(detail_state(rows.filter(F.col("seq") >= cutoff)), table, STATE_SCHEMA,
-                 merge_states, batch_id=1)
+    upsert_keyed(detail_state(rows.filter(F.col("seq") < cutoff)), table, STATE_SCHEMA, merge_states)
+    upsert_keyed(detail_state(rows.filter(F.col("seq") >= cutoff)), table, STATE_SCHEMA, merge_states)
     return state_view(read_keyed(spark, table, STATE_SCHEMA))
 
 
@@ -201,7 +199,7 @@ def fleet_age_profile(spark: SparkSession, root: str) -> DataFrame:
     cleaned = cleaned_details(_rows(spark, root), work=run_dir(spark, "fleet_age_profile"))
     segments = F.when(F.size(oil_lng_segments()) > 0, oil_lng_segments()).otherwise(F.array(F.lit("other")))
     built = F.col("built")
-    decade = F.when(built.rlike(r"^[0-9]{4}$"), (F.floor(built.cast("int") / 10) * 10).cast("bigint"))
+    decade = F.when(built.rlike(r"^[0-9]{4}\z"), (F.floor(built.cast("int") / 10) * 10).cast("bigint"))
     return (cleaned.join(types, "imo", "left")
             .select("imo", "gross_tonnage", "deadweight", decade.alias("decade"), F.explode(segments).alias("segment"))
             .groupBy("segment", "decade")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seaboard.functions.text import strip_text, to_number
 from seaboard.operators.extract import listing_rows_of
+from seaboard.operators.selection import type_registry
 from seaboard.plans.detail_pages import enrich, extracted_detail_pages, records_of
 from seaboard.plans.details import cleaned_details
 from seaboard.plans.listings import cut_series, extracted_listing_pages
@@ -70,7 +71,7 @@ def full_registry_refresh(spark: SparkSession, root: str, out: str | None = None
                .withColumns({c: F.col(c).cast("double") for c in
                              ["gross_tons", "deadweight_tons", "length_m", "width_m"]}))
     candidates = select_candidates(read_table(spark, root, "registry_rows"))
-    registry = (candidates.withColumn("imo", strip_text("imo")).groupBy("imo")
+    registry = (type_registry(read_table(spark, root, "registry_rows")).withColumn("imo", strip_text("imo")).filter(F.col("imo") != "").groupBy("imo")
                 .agg(F.max_by(F.struct("name", "ship_type", "flag", "built", "gt", "length", "width"),
                               F.col("seq")).alias("r"))
                 .select("imo", "r.*")
@@ -87,6 +88,10 @@ def full_registry_refresh(spark: SparkSession, root: str, out: str | None = None
     cleaned = cleaned_details(read_table(spark, root, "detail_rows"), work=os.path.join(out, "details")).select(
         "imo", "flag", "built", "gross_tonnage", "deadweight", "net_tonnage", "length", "width", "draught",
         "current_draught", "last_report_ts")
+    # Ids that differ by white space only are one vessel; the record under the clean id counts.
+    cleaned = (cleaned.withColumn("key", strip_text("imo")).filter(F.col("key") != "").groupBy("key")
+               .agg(F.max_by(F.struct(*cleaned.columns[1:]), F.struct(F.col("imo") == F.col("key"), "imo")).alias("c"))
+               .select(F.col("key").alias("imo"), "c.*"))
     table = refresh_table(_prefixed(listing, "l_"), _prefixed(registry, "r_"), _prefixed(enriched, "e_"),
                           _prefixed(cleaned, "c_"))
     return write_snapshot(table.orderBy("imo"), os.path.join(out, "vessels"))

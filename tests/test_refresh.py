@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from seaboard.plans import details, refresh, registry
+from seaboard.plans import details, refresh
 
 
 def test_refresh_is_one_row_per_imo_and_flags_its_sources(spark, sf, tmp_path):
@@ -17,7 +17,6 @@ def test_refresh_is_one_row_per_imo_and_flags_its_sources(spark, sf, tmp_path):
     for imo, c in cleaned.items():
         assert rows[imo].deadweight_tons == c.deadweight or c.deadweight is None
         assert rows[imo].flag == c.flag
-    candidates = {r.imo.strip() for r in registry.select_candidates(
-        spark.read.parquet(f"{sf}/registry_rows.parquet")).collect()}
-    assert {i for i, r in rows.items() if r.in_registry} == candidates
+    vessels = {r.imo.strip() for r in spark.read.parquet(f"{sf}/registry_rows.parquet").collect()} - {""}
+    assert {i for i, r in rows.items() if r.in_registry} == vessels and "" not in rows
     assert out.filter(~(F.col("in_listing") | F.col("in_registry") | F.col("enriched") | F.col("cleaned"))).count() == 0
