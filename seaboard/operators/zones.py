@@ -18,10 +18,10 @@ KNOWN_ZONES = [
     ("Test", (-94.0, 18.0), (-89.0, 23.0)),
 ]
 
-# Zone tables up to this many rows are broadcast to every task.
-MAX_BROADCAST_ZONES = 20000
-# Grid cell size (degrees) of the equi-join used for larger zone tables.
+# Zones are cut into grid cells of this size (degrees); positions are matched by cell.
 GRID_CELL_DEG = 0.5
+# Up to this many cells (some 20 MB) are broadcast to every task.
+MAX_BROADCAST_CELLS = 200_000
 
 BOX_COLUMNS = ["zone_id", "zone", "min_lon", "min_lat", "max_lon", "max_lat"]
 
@@ -57,23 +57,23 @@ def _cell(c, size: float):
     return F.floor(c / F.lit(size)).cast("bigint")
 
 
-def positions_in_zones(positions: DataFrame, boxes: DataFrame, max_broadcast: int = MAX_BROADCAST_ZONES,
+def positions_in_zones(positions: DataFrame, boxes: DataFrame, max_broadcast: int = MAX_BROADCAST_CELLS,
                        cell: float = GRID_CELL_DEG) -> DataFrame:
     """Every (position, zone) pair with the position inside the box, edges inclusive.
 
-    A zone table of checked size is broadcast and matched with a nested-loop
-    range join, so the positions are never shuffled.  A larger zone table is
-    cut into grid cells and equi-joined on the cell of each position, which
-    spreads both sides over the cluster.
+    Each position looks up its own grid cell, so it is compared with the
+    zones near it only.  While the cells are few enough, they are broadcast
+    and the positions are never shuffled; adaptive execution splits busy
+    cells otherwise.
     """
     boxes = boxes.select(*BOX_COLUMNS)
-    if boxes.count() <= max_broadcast:
-        return positions.join(F.broadcast(boxes), _inside(), "inner")
-    cells = (boxes
-             .withColumn("_cx", F.explode(F.sequence(_cell(F.col("min_lon"), cell), _cell(F.col("max_lon"), cell))))
-             .withColumn("_cy", F.explode(F.sequence(_cell(F.col("min_lat"), cell), _cell(F.col("max_lat"), cell)))))
+    columns = F.sequence(_cell(F.col("min_lon"), cell), _cell(F.col("max_lon"), cell))
+    rows = F.sequence(_cell(F.col("min_lat"), cell), _cell(F.col("max_lat"), cell))
+    size = boxes.agg(F.sum(F.size(columns).cast("bigint") * F.size(rows))).first()[0] or 0
+    cells = boxes.withColumn("_cx", F.explode(columns)).withColumn("_cy", F.explode(rows))
     keyed = positions.withColumns({"_cx": _cell(F.col("lon"), cell), "_cy": _cell(F.col("lat"), cell)})
-    return keyed.join(cells, ["_cx", "_cy"], "inner").filter(_inside()).drop("_cx", "_cy")
+    return (keyed.join(F.broadcast(cells) if size <= max_broadcast else cells, ["_cx", "_cy"])
+            .filter(_inside()).drop("_cx", "_cy"))
 
 
 def zone_map_urls(boxes: DataFrame, base: str = "https://map.example", zoom: int = 9) -> DataFrame:

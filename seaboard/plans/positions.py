@@ -30,10 +30,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return reject_position_columns(lines, ["line_id", "received_at"])
 
 
+def matched_positions(positions: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Decoded positions with each zone they lie in (copies not yet removed)."""
+    return positions_in_zones(positions.filter(~is_missing_position(F.col("lat"), F.col("lon"))), boxes)
+
+
 def match_zones(positions: DataFrame, boxes: DataFrame) -> DataFrame:
     """Zone snapshot rows of decoded positions: one per (line_id, zone_id)."""
-    present = positions.filter(~is_missing_position(F.col("lat"), F.col("lon")))
-    return positions_in_zones(present, boxes).select(*SNAPSHOT_COLUMNS).dropDuplicates(["line_id", "zone_id"])
+    return matched_positions(positions, boxes).select(*SNAPSHOT_COLUMNS).dropDuplicates(["line_id", "zone_id"])
 
 
 def position_lines_table(spark: SparkSession, root: str) -> DataFrame:

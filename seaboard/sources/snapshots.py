@@ -5,6 +5,9 @@ version is visible once Spark has written its ``_SUCCESS`` marker.  An
 upsert reads the newest version, combines it with a batch and writes the
 next version, so a failed write never damages the visible table, and a
 replayed stream batch (same batch id) is recognised and skipped.
+
+A stream's accepted rows are appended to partitioned tables, each row once;
+tables derived from them are replaced partition by partition.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 _VERSION = re.compile(r"^v(\d{10})-b(-?\d+)$")
 
@@ -76,9 +80,13 @@ def commit_keyed(df: DataFrame, path: str, batch_id: int = -1) -> DataFrame:
     return spark.read.schema(df.schema).parquet(target)
 
 
-def upsert_keyed(batch: DataFrame, path: str, schema: StructType, combine, batch_id: int = -1) -> DataFrame:
+def upsert_keyed(batch: DataFrame, path: str, schema: StructType, combine, batch_id: int = -1,
+                 made: list[str] | None = None) -> DataFrame:
     """Combine the newest version with ``batch`` and commit the result.
 
+    ``made`` collects the versions that one run of a stream writes; all but
+    its newest two, which readers may still use, are removed again.
+
     ``combine(current, batch)`` returns the new table; it must be idempotent
     for replays.  A batch id not above the newest committed one is a replay
     and leaves the table unchanged.
@@ -88,7 +96,13 @@ def upsert_keyed(batch: DataFrame, path: str, schema: StructType, combine, batch
     current = read_keyed(spark, path, schema)
     if batch_id >= 0 and done is not None and batch_id <= done:
         return current
-    return commit_keyed(combine(current, batch), path, batch_id)
+    saved = commit_keyed(combine(current, batch), path, batch_id)
+    if made is not None:
+        made.append(latest_version_path(spark, path))
+        while len(made) > 2:
+            fs, old, _ = _fs(spark, made.pop(0))
+            fs.delete(old, True)
+    return saved
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -96,38 +110,74 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The live rows of a partitioned keyed table (empty if none yet)."""
-    live = f"{path.rstrip('/')}/live"
-    if not _exists(spark, live):
+def _part_folder(base: str, part_col: str, value) -> str:
+    return f"{base.rstrip('/')}/{part_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, part_col: str | None = None,
+                    values: list | None = None) -> DataFrame:
+    """Rows of a partitioned table, or of the given partitions only; empty where nothing is saved yet.
+
+    With ``values`` only those folders are listed, so the cost does not grow
+    with the age of the table.
+    """
+    folders = [path] if values is None else [_part_folder(path, part_col, v) for v in values]
+    folders = [f for f in folders if _exists(spark, f)]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(live).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
 
+def _overwrite_partitions(df: DataFrame, path: str, *part_cols: str) -> None:
+    # The rebalance hint merges small partitions' rows into few files and gives a busy partition several writers.
+    (df.hint("rebalance", *part_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*part_cols).parquet(path))
 
-def upsert_partitions(batch: DataFrame, path: str, schema: StructType, combine, part_col: str,
-                      batch_id: int) -> DataFrame:
-    """Rewrite only the partitions a micro-batch touches.
 
-    ``combine(current, batch)`` gets the live rows of the touched partitions
-    and returns their new rows.  The result is first staged under the batch
-    id, then swapped in with Spark's dynamic partition overwrite, then the
-    batch is marked done.  A replay of a marked batch changes nothing; a
-    replay after a failed swap repeats the swap from the staged rows, so the
-    batch is never applied twice.
+def append_batch(rows: DataFrame, path: str, part_col: str, batch_id: int, touched: list | None = None) -> DataFrame:
+    """Append the rows of a stream's micro-batch and return them as saved.
+
+    Each batch writes folders of its own, so a replayed batch replaces just
+    what it wrote before, with the same rows.
     """
-    spark = batch.sparkSession
-    base = path.rstrip("/")
-    live, staged, done = f"{base}/live", f"{base}/_staged/b{batch_id}", f"{base}/_done/b{batch_id}"
-    if not _exists(spark, done):
-        if not _exists(spark, f"{staged}/_SUCCESS"):
-            touched = batch.select(part_col).distinct()
-            current = read_partitioned(spark, base, schema).join(touched, part_col, "left_semi")
-            # One writer per touched partition keeps each partition to one file per batch.
-            (combine(current, batch).select(*schema.names).repartition(part_col)
-             .write.mode("overwrite").partitionBy(part_col).parquet(staged))
-        (spark.read.schema(schema).parquet(staged).select(*schema.names)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col).parquet(live))
-        fs, p, _ = _fs(spark, done)
-        fs.mkdirs(p)
-    return read_partitioned(spark, base, schema)
+    numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    _overwrite_partitions(numbered, path, part_col, "batch_id")
+    return (read_partitions(rows.sparkSession, path, numbered.schema, part_col, touched)
+            .where(F.col("batch_id") == batch_id))
+
+
+def append_new(batch: DataFrame, path: str, keys: list[str], part_col: str, batch_id: int) -> DataFrame:
+    """Append those rows of a micro-batch whose keys are not saved yet, and return them.
+
+    Copies of a row must agree in ``part_col``: only the partitions that the
+    batch touches are searched for earlier copies, however long ago those
+    came.
+    """
+    batch = batch.dropDuplicates(keys).persist()
+    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
+    schema = StructType([*batch.schema, StructField("batch_id", LongType())])
+    earlier = (read_partitions(batch.sparkSession, path, schema, part_col, touched)
+               .where(F.col("batch_id") < batch_id).select(*keys))
+    saved = append_batch(batch.join(earlier, keys, "left_anti"), path, part_col, batch_id, touched)
+    batch.unpersist()
+    return saved
+
+
+def replace_partitions(rows: DataFrame, path: str, part_col: str, touched: list) -> None:
+    """Replace the ``touched`` partitions of a derived table by ``rows``; those without rows become empty.
+
+    The rows must follow from other saved tables alone, so that repeating
+    the call after a failure mends the table.
+    """
+    part = rows.schema[part_col]
+    # A partition is only replaced if something is written to it: each gets one marker row.
+    markers = (rows.sparkSession.createDataFrame([(v,) for v in touched], StructType([part]))
+               .withColumn("_marker", F.lit(True)))
+    _overwrite_partitions(rows.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True),
+                          path, part_col)
+
+
+def read_replaced(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a table kept by ``replace_partitions``."""
+    marked = StructType([*(StructField(f.name, f.dataType) for f in schema), StructField("_marker", BooleanType())])
+    return read_partitions(spark, path, marked).where(~F.col("_marker")).drop("_marker")

@@ -10,52 +10,62 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from seaboard.operators.details_state import STATE_SCHEMA, detail_state, merge_states, state_view
 from seaboard.operators.extract import extract_listing_pages
-from seaboard.plans.listings import LISTING_COLUMNS, refetch_queue, registry_rows_of
-from seaboard.plans.positions import DECODED_POSITIONS_CTE, SNAPSHOT_COLUMNS, decode_positions, match_zones
-from seaboard.plans.vessel_info import VESSEL_INFO_COLUMNS, decode_messages, rejected_messages
+from seaboard.plans.listings import LISTING_COLUMNS, PAGES_PER_BATCH, refetch_queue, registry_rows_of
+from seaboard.plans.positions import (
+    DECODED_POSITIONS_CTE, SNAPSHOT_COLUMNS, decode_positions, match_zones, matched_positions,
+)
+from seaboard.plans.vessel_info import decode_messages, rejected_messages
+from seaboard.schemas import table_schema
 from seaboard.operators.zones import zone_boxes
 from seaboard.session import arrow_batch_rows, run_dir
 from seaboard.functions.geo import utc_day
-from seaboard.sources.snapshots import read_keyed, read_partitioned, upsert_keyed, upsert_partitions
+from seaboard.sources.snapshots import (
+    append_batch, append_new, read_keyed, read_partitions, read_replaced, replace_partitions, upsert_keyed,
+)
 from seaboard.sources.tables import read_table
 from seaboard.streaming.sources import run_to_end, table_stream
 
-# Copies of a line or message are identical rows, so they share received_at; a
-# short watermark delay on it is enough to drop every repeat while keeping
-# the deduplication state bounded.
-DEDUP_DELAY = "1 hour"
+SNAPSHOT_KEYS = ["line_id", "zone_id"]
 
 
-def _batch_path(base: str, batch_id: int) -> str:
-    return os.path.join(base, f"batch_id={batch_id}")
+def _by_day(df: DataFrame) -> DataFrame:
+    """Copies of a line or message share received_at, so its UTC day tells where to look for earlier ones."""
+    return df.withColumn("received_day", utc_day(F.col("received_at")))
 
 
-def _write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the batch overwrites its own folder only."""
-    df.write.mode("overwrite").parquet(_batch_path(base, batch_id))
+def _saved(spark: SparkSession, path: str, example: DataFrame) -> DataFrame:
+    return read_partitions(spark, path, example.schema)
 
 
-def _read_batches(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(base).select(*columns)
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], table_schema(table))
 
 
 # --- positions -----------------------------------------------------------------------------
 
-def deduplicated_lines(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+def _new_matches(lines: DataFrame, boxes: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Save the zone matches of lines that were not delivered before, and return them."""
+    found = _by_day(matched_positions(decode_positions(lines), boxes)).select(*SNAPSHOT_COLUMNS, "received_day")
+    return append_new(found, path, SNAPSHOT_KEYS, "received_day", batch_id)
 
 
 def zone_snapshot_stream(spark: SparkSession, root: str, out: str | None = None,
                          source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Positions matched to zones as lines arrive; the sink equals the batch snapshot."""
+    """Positions matched to zones as lines arrive; the saved table equals the batch snapshot.
+
+    No line is dropped for lateness: repeats are found by looking up the
+    saved matches of the days a micro-batch touches.
+    """
     out = out or run_dir(spark, "zone_snapshot_stream")
     boxes = zone_boxes(read_table(spark, root, "port_zones"))
-    lines = table_stream(spark, source or root, "position_lines", files_per_trigger)
-    matches = match_zones(decode_positions(deduplicated_lines(lines)), boxes).select(*SNAPSHOT_COLUMNS)
     sink = os.path.join(out, "snapshot")
-    run_to_end(matches.writeStream.format("parquet").option("path", sink).outputMode("append"),
-               os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(sink).select(*SNAPSHOT_COLUMNS)
+    lines = table_stream(spark, source or root, "position_lines", files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _new_matches(batch, boxes, sink, batch_id)
+
+    run_to_end(lines.writeStream.foreachBatch(write), os.path.join(out, "_checkpoint"))
+    return _saved(spark, sink, match_zones(decode_positions(_no_rows(spark, "position_lines")), boxes))
 
 
 ARRIVAL_SCHEMA = StructType([StructField("zone_id", LongType()), StructField("zone", StringType()),
@@ -79,89 +89,71 @@ def zone_first_arrivals_stream(spark: SparkSession, root: str, out: str | None =
     """
     out = out or run_dir(spark, "zone_first_arrivals")
     boxes = zone_boxes(read_table(spark, root, "port_zones"))
-    table = os.path.join(out, "arrivals")
+    table, made = os.path.join(out, "arrivals"), []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        found = (match_zones(decode_positions(batch), boxes)
+        found = (matched_positions(decode_positions(batch), boxes)
                  .select("zone_id", "zone", "mmsi", F.col("reported_at").alias("first_reported_at"),
                          F.col("line_id").alias("first_line_id")))
         upsert_keyed(_earliest(found), table, ARRIVAL_SCHEMA,
-                     lambda cur, new: _earliest(cur.unionByName(new)), batch_id)
-        batch.unpersist()
+                     lambda cur, new: _earliest(cur.unionByName(new)), batch_id, made)
 
     lines = table_stream(spark, source or root, "position_lines", files_per_trigger)
     run_to_end(lines.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
     return read_keyed(spark, table, ARRIVAL_SCHEMA)
 
 
-HOURLY_SCHEMA = StructType([StructField("zone_id", LongType()), StructField("zone", StringType()),
-                            StructField("window_start", TimestampType()), StructField("mmsi", LongType()),
-                            StructField("reports", LongType()), StructField("month", DateType())])
 COUNTS_SCHEMA = StructType([StructField("zone_id", LongType()), StructField("zone", StringType()),
                             StructField("window_start", TimestampType()), StructField("reports", LongType()),
-                            StructField("vessels", LongType()), StructField("month", DateType())])
-
-
-def _hourly_counts(per_vessel: DataFrame) -> DataFrame:
-    return (per_vessel.groupBy("zone_id", "zone", "window_start", "month")
-            .agg(F.sum("reports").cast("bigint").alias("reports"), F.count(F.lit(1)).alias("vessels")))
+                            StructField("vessels", LongType()), StructField("day", DateType())])
 
 
 def zone_hourly_counts_stream(spark: SparkSession, root: str, out: str | None = None,
                               source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Per-zone counts of reports and distinct vessels per UTC hour of report time.
 
-    Each micro-batch adds its per (zone, hour, vessel) report counts to a
-    table partitioned by UTC month, then recomputes the result rows of only
-    the windows it touched; both tables rewrite just the months the batch
-    touches (usually the current one, plus any that late rows reach).
-    No row is dropped for lateness.
+    Each micro-batch saves its new matches and, per (zone, hour, vessel),
+    their number.  The results of the UTC days it touches are then counted
+    afresh from those numbers.  No row is dropped for lateness.
     """
     out = out or run_dir(spark, "zone_hourly_counts")
     boxes = zone_boxes(read_table(spark, root, "port_zones"))
-    per_vessel_table, counts_table = os.path.join(out, "per_vessel"), os.path.join(out, "counts")
-    keys = ["zone_id", "zone", "window_start", "mmsi", "month"]
-
-    def add(cur: DataFrame, new: DataFrame) -> DataFrame:
-        return cur.unionByName(new).groupBy(*keys).agg(F.sum("reports").cast("bigint").alias("reports"))
+    matches, per_vessel, counts = (os.path.join(out, name) for name in ("matches", "per_vessel", "counts"))
+    keys = ["zone_id", "zone", "window_start", "mmsi", "day"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        hourly = (match_zones(decode_positions(batch), boxes)
+        hourly = (_new_matches(batch, boxes, matches, batch_id)
                   .withColumn("window_start", F.window("reported_at", "1 hour").start)
-                  .withColumn("month", F.trunc(utc_day(F.col("window_start")), "month"))
-                  .groupBy(*keys).agg(F.count(F.lit(1)).alias("reports"))).persist()
-        touched = hourly.select("zone_id", "window_start", "month").distinct()
-        per_vessel = upsert_partitions(hourly, per_vessel_table, HOURLY_SCHEMA, add, "month", batch_id)
-        fresh = _hourly_counts(per_vessel.join(touched, ["zone_id", "window_start", "month"], "left_semi"))
-        upsert_partitions(fresh, counts_table, COUNTS_SCHEMA,
-                          lambda cur, new: cur.join(touched, ["zone_id", "window_start", "month"], "left_anti")
-                          .unionByName(new), "month", batch_id)
-        hourly.unpersist()
-
-    lines = deduplicated_lines(table_stream(spark, source or root, "position_lines", files_per_trigger))
+                  .withColumn("day", utc_day(F.col("window_start")))
+                  .groupBy(*keys).agg(F.count(F.lit(1)).alias("reports")))
+        added = append_batch(hourly, per_vessel, "day", batch_id)
+        touched = [r[0] for r in added.select("day").distinct().collect()]
+        vessels = (read_partitions(batch.sparkSession, per_vessel, added.schema, "day", touched)
+                   .groupBy(*keys).agg(F.sum("reports").alias("reports")))
+        fresh = (vessels.groupBy("zone_id", "zone", "window_start", "day")
+                 .agg(F.sum("reports").alias("reports"), F.count(F.lit(1)).alias("vessels")))
+        replace_partitions(fresh.select(*COUNTS_SCHEMA.names), counts, "day", touched)
+
+    lines = table_stream(spark, source or root, "position_lines", files_per_trigger)
     run_to_end(lines.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
-    return read_partitioned(spark, counts_table, COUNTS_SCHEMA).drop("month")
+    return read_replaced(spark, counts, COUNTS_SCHEMA).drop("day")
 
 
 # --- vessel info ---------------------------------------------------------------------------
 
 def vessel_info_stream(spark: SparkSession, root: str, out: str | None = None,
                        source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Typed vessel-info rows as messages arrive; unparsable payloads go to a quarantine table."""
+    """Typed vessel-info rows as messages arrive, each once; unparsable payloads go to a quarantine table."""
     out = out or run_dir(spark, "vessel_info_stream")
     parsed, rejects = os.path.join(out, "parsed"), os.path.join(out, "rejects")
-    messages = (table_stream(spark, source or root, "vessel_info", files_per_trigger)
-                .withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["msg_id"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(decode_messages(batch), parsed, batch_id)
-        _write_batch(rejected_messages(batch), rejects, batch_id)
-        batch.unpersist()
+        append_new(_by_day(decode_messages(batch)), parsed, ["msg_id"], "received_day", batch_id)
+        append_new(_by_day(rejected_messages(batch)), rejects, ["msg_id"], "received_day", batch_id)
 
+    messages = table_stream(spark, source or root, "vessel_info", files_per_trigger)
     run_to_end(messages.writeStream.foreachBatch(write), os.path.join(out, "_checkpoint"))
-    return _read_batches(spark, parsed, VESSEL_INFO_COLUMNS)
+    return _saved(spark, parsed, decode_messages(_no_rows(spark, "vessel_info")))
 
 
 # --- detail rows ---------------------------------------------------------------------------
@@ -170,11 +162,10 @@ def latest_details_stream(spark: SparkSession, root: str, out: str | None = None
                           source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The per-IMO latest-value table, upserted with every micro-batch of detail rows."""
     out = out or run_dir(spark, "latest_details_stream")
-    table = os.path.join(out, "latest")
+    table, made = os.path.join(out, "latest"), []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(detail_state(batch), table, STATE_SCHEMA, merge_states, batch_id)
-
+        upsert_keyed(detail_state(batch), table, STATE_SCHEMA, merge_states, batch_id, made)
 
     rows = table_stream(spark, source or root, "detail_rows", files_per_trigger)
     run_to_end(rows.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
@@ -187,36 +178,31 @@ def listing_pages_stream(spark: SparkSession, root: str, out: str | None = None,
                          source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The listing registry, rebuilt incrementally as listing-page fetches arrive.
 
-    Each micro-batch extracts its pages and adds them to the saved table of
-    extracted fetches; it then recomputes the registry rows of just the
-    series it touched and swaps them in.  Both tables are partitioned by
-    crawl, so a batch rewrites only the crawls it touches.  Unusable fetches
-    of the batch go to the refetch table.
+    Each micro-batch extracts its pages and saves those not seen before; the
+    registry rows and the refetch queue of the crawls it touches then follow
+    from all saved fetches of those crawls.
     """
     out = out or run_dir(spark, "listing_pages_stream")
-    fetches_table, registry_table = os.path.join(out, "fetches"), os.path.join(out, "registry")
-    refetch = os.path.join(out, "refetch")
-    empty = extract_listing_pages(read_table(spark, root, "listing_pages").limit(0))
-    fetch_schema, rows_schema = empty.schema, registry_rows_of(empty).schema
-    series = ["crawl_id", "type_code"]
+    fetches, registry, refetch = (os.path.join(out, name) for name in ("fetches", "registry", "refetch"))
+    rows_schema = registry_rows_of(extract_listing_pages(_no_rows(spark, "listing_pages"))).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with arrow_batch_rows(spark, 256):
-            extracted = extract_listing_pages(batch).dropDuplicates(["page_id"]).persist()
-            fetches = upsert_partitions(extracted, fetches_table, fetch_schema,
-                                        lambda cur, new: cur.unionByName(new).dropDuplicates(["page_id"]),
-                                        "crawl_id", batch_id)
-        touched = extracted.select(*series).distinct()
-        rows = registry_rows_of(fetches.join(touched, series, "left_semi"))
-        upsert_partitions(rows, registry_table, rows_schema,
-                          lambda cur, new: cur.join(touched, series, "left_anti").unionByName(new),
-                          "crawl_id", batch_id)
-        _write_batch(refetch_queue(extracted), refetch, batch_id)
-        extracted.unpersist()
+        with arrow_batch_rows(batch.sparkSession, PAGES_PER_BATCH):
+            added = append_new(extract_listing_pages(batch), fetches, ["page_id"], "crawl_id", batch_id)
+        touched = [r[0] for r in added.select("crawl_id").distinct().collect()]
+        known = read_partitions(batch.sparkSession, fetches, added.schema, "crawl_id", touched)
+        replace_partitions(registry_rows_of(known), registry, "crawl_id", touched)
+        replace_partitions(refetch_queue(known), refetch, "crawl_id", touched)
 
     pages = table_stream(spark, source or root, "listing_pages", files_per_trigger)
     run_to_end(pages.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
-    return read_partitioned(spark, registry_table, rows_schema).select(*LISTING_COLUMNS)
+    return read_replaced(spark, registry, rows_schema).select(*LISTING_COLUMNS)
+
+
+def refetch_queue_of(spark: SparkSession, out: str) -> DataFrame:
+    """Listing pages without a usable fetch so far, as ``listing_pages_stream`` keeps them in ``out``."""
+    schema = refetch_queue(extract_listing_pages(_no_rows(spark, "listing_pages"))).schema
+    return read_replaced(spark, os.path.join(out, "refetch"), schema)
 
 
 # Reference SQL (DuckDB) for the final state of the position streams.

@@ -22,7 +22,7 @@ def test_no_python_outside_page_extraction(spark, sf):
 
 def test_zone_join_is_broadcast(spark, sf):
     text = plan(positions.zone_snapshot(spark, sf))
-    assert "BroadcastNestedLoopJoin" in text or "BroadcastHashJoin" in text
+    assert "BroadcastHashJoin" in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_grid_join_matches_broadcast_join(spark, sf):

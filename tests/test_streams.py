@@ -109,21 +109,81 @@ def test_listing_pages_stream_in_reverse_arrival_order(spark, sf, tmp_path):
     assert rows(got, None) == rows(listings.build_registry(spark, sf, out=str(tmp_path / "batch")), None)
 
 
-def test_partition_upsert_rewrites_touched_partitions_once(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from seaboard.sources.snapshots import read_partitioned, upsert_partitions
-
-    schema = "k bigint, n bigint, day int"
-    table = str(tmp_path / "parts")
-
-    def add(cur, new):
-        return cur.unionByName(new).groupBy("k", "day").agg(F.sum("n").alias("n"))
-
-    first = spark.createDataFrame([(1, 1, 1), (2, 5, 2)], schema)
-    upsert_partitions(first, table, first.schema, add, "day", 0)
-    second = spark.createDataFrame([(1, 1, 1)], schema)
-    upsert_partitions(second, table, first.schema, add, "day", 1)
-    upsert_partitions(second, table, first.schema, add, "day", 1)  # a replay of batch 1
-    got = sorted(tuple(r) for r in read_partitioned(spark, table, first.schema).collect())
-    assert got == [(1, 2, 1), (2, 5, 2)]
+def late_file(sf, name, folder, parts=15):
+    """The table in its stored order, in ``parts`` files, with the second of them still to come."""
+    table = pq.read_table(os.path.join(sf, f"{name}.parquet"))
+    step = -(-table.num_rows // parts)
+    os.makedirs(folder)
+    pieces = [table.slice(i * step, step) for i in range(parts)]
+    for i, piece in enumerate(pieces):
+        if i != 1:
+            pq.write_table(piece, os.path.join(folder, f"{name}-{i:02d}.parquet"))
+    return lambda: pq.write_table(pieces[1], os.path.join(folder, f"{name}-99.parquet"))
+
+
+def test_deliveries_after_an_outage_are_kept(spark, sf, tmp_path):
+    hourly = (positions.zone_snapshot(spark, sf).groupBy("zone_id", "zone", F.window("reported_at", "1 hour").start)
+              .agg(F.count(F.lit(1)), F.count_distinct("mmsi")))
+    for name, job, expected in [
+        ("position_lines", jobs.zone_snapshot_stream, positions.zone_snapshot(spark, sf)),
+        ("position_lines", jobs.zone_hourly_counts_stream, hourly),
+        ("vessel_info", jobs.vessel_info_stream, vessel_info.parse_vessel_info(spark, sf)),
+    ]:
+        folder = str(tmp_path / job.__name__)
+        land = late_file(sf, name, folder + "/landing")
+        job(spark, sf, out=folder + "/out", source=folder + "/landing", files_per_trigger=5)
+        land()
+        got = job(spark, sf, out=folder + "/out", source=folder + "/landing", files_per_trigger=5)
+        assert rows(got, None) == rows(expected, None), job.__name__
+
+
+def test_streams_over_an_empty_folder(spark, sf, tmp_path):
+    os.makedirs(tmp_path / "landing")
+    for job in (jobs.zone_snapshot_stream, jobs.zone_hourly_counts_stream, jobs.vessel_info_stream, jobs.listing_pages_stream):
+        assert job(spark, sf, out=str(tmp_path / job.__name__), source=str(tmp_path / "landing")).count() == 0
+
+
+def test_appended_and_replaced_partitions(spark, tmp_path):
+    from seaboard.sources.snapshots import append_new, read_partitions, read_replaced, replace_partitions
+
+    def frame(*values):
+        return spark.createDataFrame(list(values), "k bigint, day int")
+
+    path = str(tmp_path / "appended")
+    append_new(frame((1, 1), (2, 2), (2, 2)), path, ["k"], "day", 0)
+    for _ in range(2):  # the second time is a replay
+        new = append_new(frame((1, 1), (3, 1), (4, None)), path, ["k"], "day", 1)
+        assert sorted(r.k for r in new.collect()) == [3, 4]
+    assert sorted(r.k for r in read_partitions(spark, path, frame().schema).collect()) == [1, 2, 3, 4]
+
+    path = str(tmp_path / "replaced")
+    replace_partitions(frame((1, 1), (2, 2)), path, "day", [1, 2])
+    replace_partitions(frame((5, 3)), path, "day", [1, 3])
+    assert sorted(tuple(r) for r in read_replaced(spark, path, frame().schema).collect()) == [(2, 2), (5, 3)]
+
+
+def test_refetched_listing_page_replaces_rows_and_leaves_the_queue(spark, sf, tmp_path):
+    table = pq.read_table(os.path.join(sf, "listing_pages.parquet"))
+    ok = {r.page_id for r in listings.listing_rows(spark, sf).select("page_id").distinct().collect()}
+    full = next(r for r in table.to_pylist() if r["page_id"] in ok)
+    later = full["fetched_at"].replace(year=full["fetched_at"].year + 1)
+    head, _, rest = full["html"].partition("<tbody>")
+    bare = head + "<tbody></tbody>" + rest.partition("</tbody>")[2]  # made up: the same page without results
+    failed = full | {"page_id": -2, "url": full["url"] + "0", "html": "<html></html>"}
+    repaired = failed | {"page_id": -3, "html": full["html"], "fetched_at": later}
+    out, landing = str(tmp_path / "out"), tmp_path / "landing"
+    landing.mkdir()
+
+    def arrive(number, *fetches):
+        pq.write_table(pa.Table.from_pylist(list(fetches), schema=table.schema), landing / f"listing_pages-{number}.parquet")
+        return jobs.listing_pages_stream(spark, sf, out=out, source=str(landing)), jobs.refetch_queue_of(spark, out)
+
+    got, queue = arrive(1, full, failed)
+    assert got.count() > 0 and [r.url for r in queue.collect()] == [failed["url"]]
+    got, queue = arrive(2, full | {"page_id": -1, "html": bare, "fetched_at": later}, repaired)
+    assert full["url"] not in {r.url for r in queue.collect()} and failed["url"] not in {r.url for r in queue.collect()}
+    batch = tmp_path / "batch"
+    batch.mkdir()
+    pq.write_table(pa.concat_tables([pq.read_table(landing / f"listing_pages-{i}.parquet") for i in (1, 2)]),
+                   batch / "listing_pages.parquet")
+    assert rows(got, None) == rows(listings.build_registry(spark, str(batch), out=str(tmp_path / "rows")), None)
