@@ -45,6 +45,14 @@ def _position_stages(lines, keep: list[str]):
     return typed, F.coalesce(ok, F.lit(False))
 
 
+def position_quality_columns(lines, keep: list[str]):
+    """The ``keep`` columns with ``decodes`` and, for lines that do, ``no_position``: coordinates beyond the globe."""
+    typed, ok = _position_stages(lines, keep)
+    lat, lon = F.col("_i1") / F.lit(600000.0), F.col("_i2") / F.lit(600000.0)
+    return typed.select(*keep, ok.alias("decodes"),
+                        F.coalesce(ok & ~(lat.between(-90, 90) & lon.between(-180, 180)), F.lit(False)).alias("no_position"))
+
+
 def decode_position_columns(lines, keep: list[str]):
     """Decoded positions of the lines that parse, with the ``keep`` columns.
 

@@ -32,13 +32,14 @@ def flag_matches_owner(df: DataFrame) -> DataFrame:
     return df.filter(F.col("ship_country_owner").eqNullSafe(F.col("flag")))
 
 
-def type_registry(df: DataFrame) -> DataFrame:
+def type_registry(df: DataFrame, skip_empty_imo: bool = True) -> DataFrame:
     """Registry rows with ``gt``, ``length`` and ``width`` parsed to numbers.
 
-    Rows without an IMO are dropped; other text columns keep their raw values.
+    Rows without an IMO are dropped unless ``skip_empty_imo`` is off; other
+    text columns keep their raw values.
     """
     length, width = parse_size("size")
-    return (require_imo(df)
+    return (require_imo(df, enabled=skip_empty_imo)
             .select("seq", "imo", "name", "ship_type", "flag", "built",
                     parse_gt("gt").alias("gt"), length.alias("length"), width.alias("width"),
                     "ship_details_url_path"))

@@ -26,10 +26,16 @@ ENRICHED_COLUMNS = ["seq", "imo", "name", "ship_type", "flag", "built", "gt", "l
                     "attrs"]
 
 
-def extracted_detail_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Extraction of every stored detail fetch, one row per distinct page_id, saved and read back."""
+def extracted_detail_pages(spark: SparkSession, root: str, out: str | None = None,
+                           needed: DataFrame | None = None) -> DataFrame:
+    """Extraction of the stored detail fetches, one row per distinct page_id, saved and read back.
+
+    With ``needed``, a table with a ``url`` column, only those pages are parsed.
+    """
     out = out or run_dir(spark, "detail_extract")
     pages = read_table(spark, root, "detail_pages")
+    if needed is not None:
+        pages = pages.join(needed.select("url"), "url", "left_semi").select(*pages.columns)
     with arrow_batch_rows(spark, PAGES_PER_BATCH):
         return materialize(extract_detail_pages(pages).dropDuplicates(["page_id"]), out)
 
@@ -78,15 +84,18 @@ def latest_record_per_url(records: DataFrame) -> DataFrame:
             .select("url", "r.attrs", "r.last_report_ts"))
 
 
+def with_page_url(vessels: DataFrame, site: str = SITE) -> DataFrame:
+    """Vessels with the address of their detail page, null where they have none."""
+    return vessels.withColumn("url", F.when(has_detail_page(), F.concat(F.lit(site), F.col("ship_details_url_path"))))
+
+
 def enrich(vessels: DataFrame, records: DataFrame, site: str = SITE) -> DataFrame:
     """Left join of vessels to the latest record of their detail page, one row per vessel.
 
     The page side is reduced to one row per URL before the join, so the join
     cannot multiply vessel rows.
     """
-    url = F.when(has_detail_page(), F.concat(F.lit(site), F.col("ship_details_url_path")))
-    page = latest_record_per_url(records)
-    joined = vessels.withColumn("url", url).join(page, "url", "left")
+    joined = with_page_url(vessels, site).join(latest_record_per_url(records), "url", "left")
     attrs = F.coalesce(F.col("attrs"), F.create_map().cast("map<string,string>"))
 
     def label(name: str):
@@ -115,7 +124,7 @@ def enrich_registry(spark: SparkSession, root: str, head: int | None = None, out
                                   os.path.join(out, "candidates"))
     if head is not None:
         oil = oil.orderBy("seq").limit(head)
-    records = records_of(extracted_detail_pages(spark, root, os.path.join(out, "extracted")))
+    records = records_of(extracted_detail_pages(spark, root, os.path.join(out, "extracted"), with_page_url(oil, site)))
     enriched = materialize(enrich(oil, records, site), os.path.join(out, "enriched"))
     write_details(enriched, os.path.join(out, "csv"))
     return enriched
@@ -124,6 +133,6 @@ def enrich_registry(spark: SparkSession, root: str, head: int | None = None, out
 def resume_detail_crawl(spark: SparkSession, root: str, site: str = SITE) -> DataFrame:
     """Detail URLs that selected vessels need but that have no usable stored fetch."""
     needed = _detail_urls(oil_candidates(spark, root), site).select("seq", "url")
-    covered = extracted_detail_pages(spark, root).filter(F.col("status") == "ok").select("url").distinct()
+    covered = extracted_detail_pages(spark, root, needed=needed).filter(F.col("status") == "ok").select("url").distinct()
     return (needed.join(covered, "url", "left_anti").groupBy("url")
             .agg(F.min("seq").alias("first_seq"), F.count_distinct("seq").alias("vessels")))

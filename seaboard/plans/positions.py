@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seaboard.functions.geo import utc_day
 from seaboard.functions.payloads import decode_position_columns, is_missing_position, reject_position_columns
+from seaboard.functions.text import strip_text
 from seaboard.operators.visits import zone_visits
 from seaboard.operators.zones import positions_in_zones, zone_boxes, zone_map_urls as _map_urls
 from seaboard.session import run_dir
@@ -74,9 +75,12 @@ def zone_map_urls(spark: SparkSession, root: str, zoom: int = 9) -> DataFrame:
     return _map_urls(tracking_boxes(spark, root), zoom=zoom)
 
 
-def zone_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Every decoded position matched to the zones whose box contains it."""
-    return match_zones(decode_positions(position_lines_table(spark, root)), tracking_boxes(spark, root))
+def zone_snapshot(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Every decoded position matched to the zones (all, or those of the given names) whose box contains it."""
+    boxes = tracking_boxes(spark, root)
+    if names is not None:
+        boxes = boxes.filter(strip_text("zone").isin(*names))
+    return match_zones(decode_positions(position_lines_table(spark, root)), boxes)
 
 
 def _per_zone_vessel(snapshot: DataFrame, *keys: str) -> DataFrame:

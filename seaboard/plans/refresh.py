@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seaboard.functions.text import strip_text, to_number
 from seaboard.operators.extract import listing_rows_of
 from seaboard.operators.selection import type_registry
-from seaboard.plans.detail_pages import enrich, extracted_detail_pages, records_of
+from seaboard.plans.detail_pages import enrich, extracted_detail_pages, records_of, with_page_url
 from seaboard.plans.details import cleaned_details
 from seaboard.plans.listings import cut_series, extracted_listing_pages
 from seaboard.plans.registry import select_candidates
@@ -76,8 +76,9 @@ def full_registry_refresh(spark: SparkSession, root: str, out: str | None = None
                               F.col("seq")).alias("r"))
                 .select("imo", "r.*")
                 .withColumns({c: F.col(c).cast("double") for c in ["gt", "length", "width"]}))
-    records = records_of(extracted_detail_pages(spark, root, os.path.join(out, "detail_extract")))
-    enriched = (enrich(candidates.filter(F.col("segment") == "oil"), records)
+    oil = candidates.filter(F.col("segment") == "oil")
+    records = records_of(extracted_detail_pages(spark, root, os.path.join(out, "detail_extract"), with_page_url(oil)))
+    enriched = (enrich(oil, records)
                 .withColumn("imo", strip_text("imo")).groupBy("imo")
                 .agg(F.max_by(F.struct("nt", "dw", "draught_m", "current_draught_m", "last_report_ts"),
                               F.col("seq")).alias("e"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaboard.functions.text import is_digits, strip_text
 from seaboard.operators.aggregates import describe_column, describe_segments, gt_class, tonnage_share
 from seaboard.operators.selection import (
     enrichment_candidates, large_vessels, segment_oil_lng, split_lng, type_registry,
@@ -22,6 +23,18 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
     return type_registry(read_table(spark, root, "registry_rows"))
 
 
+def registry_imo_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Every registry row typed, its IMO taken from the detail link where the export has none."""
+    given = strip_text("imo")
+    link = strip_text(F.substring_index("ship_details_url_path", "/", -1))
+    source = F.when(given != "", "given").when(is_digits(link), "link").otherwise("none")
+    return (type_registry(read_table(spark, root, "registry_rows"), skip_empty_imo=False)
+            .withColumn("imo_source", source)
+            .withColumn("imo", F.when(F.col("imo_source") == "given", given).when(F.col("imo_source") == "link", link))
+            .select("seq", "imo", "imo_source", "name", "ship_type", "flag", "built", "gt", "length", "width",
+                    "ship_details_url_path"))
+
+
 def registry_typed(spark: SparkSession, root: str) -> DataFrame:
     """Registry rows with an IMO, gross tonnage and size parsed to numbers."""
     return _typed(spark, root)
@@ -35,8 +48,12 @@ def large_tanker_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_profile(spark: SparkSession, root: str, approx: bool = False) -> DataFrame:
     """Profile of gt, length and width of large carriers per segment (six rows)."""
-    rows = segment_oil_lng(large_vessels(_typed(spark, root)))
-    return describe_segments(rows, PROFILE_MEASURES, PROFILE_SEGMENTS, approx=approx)
+    return profile_of(_typed(spark, root), approx)
+
+
+def profile_of(typed: DataFrame, approx: bool = False) -> DataFrame:
+    """The fleet profile of typed registry rows."""
+    return describe_segments(segment_oil_lng(large_vessels(typed)), PROFILE_MEASURES, PROFILE_SEGMENTS, approx=approx)
 
 
 def approx_fleet_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +129,22 @@ typed AS (
     ship_details_url_path
   FROM parsed)"""
 
+REGISTRY_IMO_RECOVERY_SQL = rf"""
+WITH texts AS (
+  SELECT *, coalesce(regexp_replace(imo, '^{WS}+|{WS}+$', '', 'g'), '') AS given,
+    regexp_replace(regexp_extract(ship_details_url_path, '[^/]*$'), '^{WS}+|{WS}+$', '', 'g') AS link,
+    regexp_replace(gt, '^{WS}+|{WS}+$', '', 'g') AS s_gt, regexp_replace(size, '^{WS}+|{WS}+$', '', 'g') AS s_size
+  FROM registry_rows),
+numbers AS (
+  SELECT *, regexp_extract(s_size, '^([0-9]+){WS}x{WS}([0-9]+)', ['l', 'w']) AS lw FROM texts)
+SELECT seq,
+  CASE WHEN given <> '' THEN given WHEN regexp_full_match(link, '[0-9]+') THEN link END AS imo,
+  CASE WHEN given <> '' THEN 'given' WHEN regexp_full_match(link, '[0-9]+') THEN 'link' ELSE 'none' END AS imo_source,
+  name, ship_type, flag, built,
+  CASE WHEN regexp_full_match(s_gt, '[0-9]+ t') THEN TRY_CAST(left(s_gt, -2) AS BIGINT) END AS gt,
+  TRY_CAST(lw.l AS BIGINT) AS length, TRY_CAST(lw.w AS BIGINT) AS width, ship_details_url_path
+FROM numbers"""
+
 REGISTRY_TYPED_SQL = f"WITH {TYPED_REGISTRY_CTE} SELECT * FROM typed"
 
 LARGE_TANKER_SEGMENTS_SQL = f"""WITH {TYPED_REGISTRY_CTE},
