@@ -95,14 +95,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Scorer | None:
     """
     labels = labels.where("quality is not null").select("doc_id", "quality")
     prior = labels.agg(F.avg("quality")).first()[0]
-    texts = docs.select("doc_id", "text")
+    texts, ids = docs.select("doc_id", "text"), docs.select("doc_id")
 
-    def read(df: DataFrame) -> np.ndarray:
-        rows = sorted(sample(df, TRAINING_ROWS).mapInArrow(_features, "doc_id long, x binary").collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.x))
+    def read(chosen: DataFrame) -> np.ndarray:
+        rows = sorted(sample(texts, TRAINING_ROWS, among=chosen).mapInArrow(_features, "doc_id long, x binary").collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.x))
         return np.array([np.frombuffer(r.x, np.float32) for r in rows])
 
-    good = read(texts.join(labels.where("quality = 1"), "doc_id", "left_semi"))
-    unlabelled = read(texts.join(labels, "doc_id", "left_anti"))
+    good = read(ids.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+    unlabelled = read(ids.join(labels, "doc_id", "left_anti"))
     if not len(good) or not len(unlabelled):
         return None
     return Scorer(good.shape[1]).fit(good, unlabelled, prior)

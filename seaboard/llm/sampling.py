@@ -11,13 +11,14 @@ def fold(key: str, n: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % n
 
 
-def sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
+def sample(df: DataFrame, rows: int, key: str = "doc_id", among: DataFrame | None = None) -> DataFrame:
     """``rows`` rows of ``df``, or all if it has fewer, chosen by a hash of ``key``.
 
+    With ``among``, a table of keys, only rows with these keys are chosen.
     Only keys are ordered; the texts of the chosen rows are read afterwards.
     The broadcast side has ``rows`` rows at most.
     """
-    chosen = df.select(key).orderBy(F.xxhash64(key), key).limit(rows)
+    chosen = (df if among is None else among).select(key).orderBy(F.xxhash64(key), key).limit(rows)
     return df.join(F.broadcast(chosen), key, "left_semi")
 
 
