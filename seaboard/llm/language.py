@@ -4,7 +4,8 @@ Texts are cut into windows of 256 bytes.  Filters that span 2, 3 and 4 bytes
 run over a window in steps of two bytes, each keeps its largest response, and a softmax layer
 turns them into language probabilities.  A document's language is that of
 all its windows together, each weighted by its length.  The network is
-trained in numpy on the driver, on a bounded sample of labelled texts.
+trained in numpy on the driver, on a bounded sample of labelled texts of each
+language, so that rare languages are learnt as well.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from seaboard.llm.sampling import Adam, sample
+from seaboard.llm.sampling import Adam, sample_each
 from seaboard.llm.words import buffers, slices
 
 WINDOW = 256
@@ -28,8 +29,8 @@ DEPTH = 8
 """Numbers that stand for a byte."""
 
 UNKNOWN = "und"
-TRAINING_ROWS = 3000
-"""Most labelled texts that the network is trained on."""
+TRAINING_ROWS = 1000
+"""Labelled texts of each language that the network is trained on, about; all if there are fewer."""
 
 BATCH = 32
 
@@ -103,10 +104,11 @@ class ByteNet:
 
 
 def train(labelled: DataFrame) -> ByteNet:
-    """Fit the network to ``text`` and ``lang`` of at most ``TRAINING_ROWS`` rows with both."""
-    rows = sample(labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang"), TRAINING_ROWS)
+    """Fit the network to ``text`` and ``lang`` of about ``TRAINING_ROWS`` rows of each language, or all that it has."""
+    both = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    rows = sample_each(both, "lang", TRAINING_ROWS, "doc_id", "text")
     windows, labels, rng = [], [], np.random.default_rng(6)
-    cut = rows.selectExpr("doc_id", "lang", f"substring(text, 1 + pmod(xxhash64(doc_id), greatest(1, length(text) - {4 * WINDOW})), {4 * WINDOW}) as text")
+    cut = rows.selectExpr("doc_id", "lang", f"substring(text, 1 + pmod(xxhash64(doc_id), greatest(1, length(text) - {4 * WINDOW})), {4 * WINDOW}) as text").distinct()
     rows = sorted(cut.collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.text))
     languages = sorted({r.lang for r in rows})
     for r in rows:

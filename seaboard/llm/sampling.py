@@ -22,6 +22,17 @@ def sample(df: DataFrame, rows: int, key: str = "doc_id", among: DataFrame | Non
     return df.join(F.broadcast(chosen), key, "left_semi")
 
 
+def sample_each(df: DataFrame, group: str, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows for each value of ``group``, or all if it has fewer, chosen by a hash of ``keys``.
+
+    Every value but null keeps a row at least.  The broadcast side has one row for each value.
+    """
+    dealt = df.withColumn("_turn", F.pmod(F.xxhash64(*keys), F.lit(1 << 40)))
+    sizes = dealt.groupBy(group).agg(F.count("*").alias("_size"), F.min("_turn").alias("_first"))
+    return (dealt.join(F.broadcast(sizes), group).where(F.col("_turn") <= F.greatest("_first", F.lit(rows * float(1 << 40)) / F.col("_size")))
+            .select(*df.columns))
+
+
 class Adam:
     """Adam steps on a dictionary of numpy arrays."""
 

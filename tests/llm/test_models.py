@@ -23,6 +23,13 @@ def test_language_of_held_out_texts(spark):
     assert language.identify(frame(spark, ["a"]), language.train(spark.createDataFrame([], SCHEMA))).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learnt(spark):
+    rare = ["da", "fi", "is", "mt", "sq", "sw"]
+    texts = [prose(i, 3) for i in range(9000)] + [prose(i, 30, "de") for i in range(len(rare))]
+    langs = dict(enumerate(["en"] * 9000 + rare))
+    assert language.train(frame(spark, texts, lang=langs)).languages == sorted(["en", *rare])
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [prose(i, 60) if i % 3 else prose(i, 60).upper().replace(" ", "!! ") for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 300)], "doc_id long, quality int")
