@@ -1,16 +1,18 @@
-"""Licence notices in texts, found by conditional compression.
+"""Licence notices in texts, found by word comparison and conditional compression.
 
-A stretch of text that speaks of licences is compressed by itself and with
-each known notice as a raw dictionary.  The notices that save most are then
-compared with the text word by word; one is reported if few words differ.
+If a passage differs from a notice in few words,
+some run of the notice's words stands in it unchanged, so such runs tell which
+notices are compared with which places; none is left out for another.  The
+words of a passage are then compressed by themselves and with the notice as a
+raw dictionary, and the notice has to save part of them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
-from functools import cache
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cache, lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,76 +40,206 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
-CUE = r"licen[cs]e|permission is|redistribution"
-"""Every notice holds one of these, in any case; other stretches are not compared."""
+CUE = r"licen[cs]e|permission|redistribut|public domain|waived|creative commons|gpl|eupl|cc0|cc.by|\bmpl"
+"""A text with a notice holds one of these, in any case; others are not compared."""
 
-REACH = 160
-"""Characters on either side of a cue that are compared."""
-
-TRIED = 4
-"""Notices with the largest savings that are compared word by word."""
+BLOCK = 60
+"""Most words in a block of a full text."""
 
 DIFFERENT = 0.15
-"""Most words that differ, as a share of the notice's."""
+"""Most words that differ, as a share of the notice's; in notices of four words and more, one may always differ."""
+
+SAVED = 0.2
+"""Least share of a passage's compressed size that its notice saves."""
 
 _WORD = re.compile(r"[\w.-]*\w")
 _CUE = re.compile(CUE, re.IGNORECASE)
+_SPDX = re.compile(r"SPDX-License-Identifier:")
+_TERM = re.compile(r"[ \t]*([()]|[A-Za-z0-9][\w.+-]*)")
+_NAMING = frozenset("""0bsd affero agpl apache artistic attribution boost bsd cc cc0 commons creative documentation eclipse epl eupl expat font gfdl gnu gpl isc lesser
+    lgpl library mit modified mozilla mpl new simplified sil unlicense zero zlib by nc nd sa""".split())
+
+
+def _plain(word: str) -> str:
+    """A word in lower case; a version without ``v`` before and ``.0`` after it."""
+    word = word.lower()
+    return re.sub(r"(\.0)+$", "", word.lstrip("v")) if re.fullmatch(r"v?\.?\d+(\.\d+)*", word) else word
+
+
+def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    found = [(_plain(m[0]), m.span()) for m in _WORD.finditer(text)]
+    found = [x for x in found if x[0] not in ("version", "v")]
+    return [w for w, _ in found], [at for _, at in found]
+
+
+def _spelled(word: str) -> str:
+    return word.replace("licence", "license")
+
+
+class _Notice:
+    """Words of a notice, those that name the licence and its version, and the licences that have it."""
+
+    def __init__(self, words: list[str], block: bool):
+        self.words, self.block, self.licences = words, block, []
+        self.allowed = max(int(DIFFERENT * len(words)), len(words) > 3)
+        self.short = not block and self.allowed < 2
+        self.names = {_spelled(w) for w in words if self.naming(w)}
+
+    def naming(self, word: str) -> bool:
+        if self.block:
+            return word in _NAMING
+        return any(c.isdigit() for c in word) or not _NAMING.isdisjoint(word.split("-")) or word.startswith(("attribution", "gpl", "lgpl", "agpl")) or (self.short and _spelled(word) == "license")
+
+    def place(self, words: list[str], at: int) -> tuple[int, int, int] | None:
+        """Fewest words that differ from ``words`` around ``at``, and where the passage starts and ends."""
+        mine, n, most = self.words, len(self.words), self.allowed
+        if at >= 0 and words[at : at + n] == mine:
+            return 0, at, at + n
+        low = max(0, at - most)
+        there = words[low : at + n + most]
+        if not most or not self.names <= set(map(_spelled, there)):
+            return None
+        never = most + 1
+        fixed = [never if self.naming(w) else 1 for w in there]
+        row = [(0, -j) for j in range(len(there) + 1)]  # words that differ, and minus the start
+        for word in mine:
+            gone = never if self.naming(word) else 1
+            new = [(row[0][0] + gone, row[0][1])]
+            for j, other in enumerate(there):
+                cost = 0 if word == other else 1 if _spelled(word) == _spelled(other) else max(gone, fixed[j])
+                swap, drop, more = row[j], row[j + 1], new[j]
+                best = (swap[0] + cost, swap[1])
+                if drop[0] + gone < best[0]:
+                    best = (drop[0] + gone, drop[1])
+                if more[0] + fixed[j] < best[0]:
+                    best = (more[0] + fixed[j], more[1])
+                new.append(best)
+            row = new
+            if min(row)[0] > most:
+                return None
+        different, end = min((x[0], -j) for j, x in enumerate(row))
+        return (different, low - row[-end][1], low - end) if -end > -row[-end][1] else None
+
+
+class Known:
+    """Notices and full texts to look for, each with its licence's identifier."""
+
+    def __init__(self, notices: Iterable[tuple[str, str]], texts: Iterable[tuple[str, str]] = ()):
+        found: dict[tuple, _Notice] = {}
+        texts = list(texts)
+        self.sizes = {licence: len(text) for licence, text in texts}
+        parts = [(licence, _words(text)[0], False) for licence, text in notices]
+        for licence, text in texts:
+            for paragraph in re.split(r"\n\s*\n|\n(?=\s*(?:\d+\.|\*|\([a-z]\))\s)", text):
+                words = _words(paragraph)[0]
+                if len(words) >= 8 and (words[0] != "copyright" or "permitted" in words):  # others are headings and names of holders
+                    n = -(-len(words) // BLOCK)
+                    parts += [(licence, words[len(words) * i // n : len(words) * (i + 1) // n], True) for i in range(n)]
+        for licence, words, block in parts:
+            notice = found.setdefault(tuple(words), _Notice(words, block))
+            if licence not in notice.licences:
+                notice.licences.append(licence)
+        self.notices = list(found.values())
+        self.runs: dict[int, dict[tuple, list[tuple[int, int]]]] = defaultdict(dict)
+        for k, notice in enumerate(self.notices):
+            n, pieces = len(notice.words), notice.allowed + 1
+            for i in range(pieces):
+                a, b = n * i // pieces, n * (i + 1) // pieces
+                self.runs[b - a].setdefault(tuple(notice.words[a:b]), []).append((k, a))
 
 
 @cache
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
-    known = [zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, text in NOTICES]
-    return zstandard.ZstdCompressor(level=3), [zstandard.ZstdCompressor(level=3, dict_data=d) for d in known]
+def usual() -> Known:
+    """The notices above."""
+    return Known(NOTICES)
 
 
-@cache
-def _notice_words(k: int) -> list[str]:
-    return [w.lower() for w in _WORD.findall(NOTICES[k][1])]
+@lru_cache(maxsize=64)
+def _compressor(known: str) -> zstandard.ZstdCompressor:
+    if not known:
+        return zstandard.ZstdCompressor(level=3)
+    return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+
+def _saved(passage: str, notice: str) -> float:
+    size = len(_compressor("").compress(passage.encode()))
+    return (size - len(_compressor(notice).compress(passage.encode()))) / size
 
 
-def notices(text: str) -> list[dict]:
+def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
+    """Licences of SPDX lines; "only" and "or later" are left out of their names."""
+    for line in _SPDX.finditer(text):
+        start, at, before = line.start(), line.end(), "OR"
+        while m := _TERM.match(text, at):
+            at = m.end()
+            if m[1] in "()":
+                continue
+            if before not in ("AND", "OR", "WITH") and m[1] not in ("AND", "OR", "WITH"):
+                break
+            if before in ("AND", "OR"):
+                name = m[1].rstrip(".")
+                yield re.sub(r"(-only|-or-later|\+)$", "", name), m.start(1) if start is None else start, m.start(1) + len(name)
+                start = None
+            before = m[1]
+
+
+def notices(text: str, known: Known | None = None) -> list[dict]:
     """Notices in ``text``: licence, start and end in code points, words that differ, and share of bytes saved.
 
     Where several fit one place, that with the fewest different words stays,
-    the longer one if equal.
+    the longer one if equal.  Neighbouring blocks of a full text are one notice.
+    """
+    if not _CUE.search(text):
+        return []
+    known = known or usual()
+    words, places = _words(text)
+    tried, found = set(), set()
+    for size, runs in known.runs.items():
+        for j, run in enumerate(zip(*(words[i:] for i in range(size)), strict=False)):
+            for k, a in runs.get(run, ()):
+                if (k, j - a) not in tried:
+                    tried.add((k, j - a))
+                    if place := known.notices[k].place(words, j - a):
+                        found.add((place[0] / len(known.notices[k].words), -len(known.notices[k].words), k, *place))
+    out = [{"licences": [name], "start": a, "end": b, "different": 0, "saved": _saved(text[a:b], f"SPDX-License-Identifier: {name}"), "block": False} for name, a, b in _identifiers(text)]
+    taken = bytearray(len(text))
+    for x in out:
+        taken[x["start"] : x["end"]] = b"\1" * (x["end"] - x["start"])
+    for _, _, k, different, first, last in sorted(found):
+        start, end, notice = places[first][0], places[last - 1][1], known.notices[k]
+        if not any(taken[start:end]) and (saved := _saved(" ".join(words[first:last]), " ".join(notice.words))) >= SAVED:
+            taken[start:end] = b"\1" * (end - start)
+            out.append({"licences": notice.licences, "start": start, "end": end, "different": different, "saved": saved, "block": notice.block})
+    joined: list[dict] = []
+    for x in sorted(out, key=lambda x: x["start"]):
+        # Related licences share passages, so a small part of another text between two of the same belongs to it.
+        for back in (1, 2):
+            last = joined[-back] if len(joined) >= back else None
+            both = [name for name in last["licences"] if name in x["licences"]] if last and (last["block"] or x["block"]) else []
+            part = back == 1 or both and 2 * (joined[-1]["end"] - joined[-1]["start"]) < known.sizes.get(joined[-1]["licences"][0], 0)
+            if both and part and len(_WORD.findall(text, last["end"], x["start"])) <= (BLOCK if back == 1 else 4 * BLOCK):
+                parts = [*joined[-back:], x]
+                sizes = [y["end"] - y["start"] for y in parts]
+                joined[-back:] = [{"licences": sorted(both, key=lambda name: known.sizes.get(name, 0)), "start": last["start"], "end": x["end"], "block": True,
+                                   "different": sum(y["different"] for y in parts), "saved": sum(y["saved"] * n for y, n in zip(parts, sizes, strict=True)) / sum(sizes)}]
+                break
+        else:
+            joined.append(x)
+    return [{"license": x["licences"][0], **{k: x[k] for k in ("start", "end", "different", "saved")}} for x in joined]
+
+
+def scan(docs: DataFrame, known: Known | None = None) -> DataFrame:
+    """``doc_id`` and ``notices`` of every row of ``docs``; a null or empty text has none.
+
+    ``known`` holds the notices to look for, the usual ones if it is not given.
     """
-    plain, with_notice = _compressors()
-    found = []
-    for cue in _CUE.finditer(text):
-        at = max(0, cue.start() - REACH)
-        block = text[at : cue.end() + REACH]
-        data = block.encode()
-        size = len(plain.compress(data))
-        saved = [size - len(c.compress(data)) for c in with_notice]
-        places = list(_WORD.finditer(block))
-        words = [m[0].lower() for m in places]
-        for k in sorted(range(len(NOTICES)), key=lambda k: (-saved[k], k))[:TRIED]:
-            notice = _notice_words(k)
-            same = [m for m in SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if m.size]
-            if not same:
-                continue
-            longest = max(same, key=lambda m: m.size)
-            start, end = max(0, longest.b - longest.a), min(len(words), longest.b - longest.a + len(notice))
-            kept = sum(m.size for m in SequenceMatcher(None, notice, words[start:end], autojunk=False).get_matching_blocks())
-            different = len(notice) - kept
-            if different <= DIFFERENT * len(notice) and places[start].start() < cue.end() - at and places[end - 1].end() > cue.start() - at:
-                found.append((different / len(notice), -len(notice), k, at + places[start].start(), at + places[end - 1].end(), different, saved[k] / size))
-    out: list[dict] = []
-    for _, _, k, start, end, different, share in sorted(set(found)):
-        if all(end <= x["start"] or x["end"] <= start for x in out):
-            out.append({"license": NOTICES[k][0], "start": start, "end": end, "different": different, "saved": share})
-    return sorted(out, key=lambda x: x["start"])
-
-
-def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``notices`` of every row of ``docs``; a null or empty text has none."""
     kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("different", pa.int64()), ("saved", pa.float64())]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column("text")
             some = pc.fill_null(pc.match_substring_regex(texts, CUE, ignore_case=True), False).to_pylist()
-            found = [notices(texts[i].as_py()) if x else [] for i, x in enumerate(some)]
+            found = [notices(texts[i].as_py(), known) if x else [] for i, x in enumerate(some)]
             yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(found, kind)], ["doc_id", "notices"])
 
     return docs.select("doc_id", "text").mapInArrow(

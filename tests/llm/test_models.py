@@ -87,3 +87,8 @@ def test_licence_notices():
     assert licences.notices("My fishing license has expired.") == [] == licences.notices("")
     for name, notice in licences.NOTICES:
         assert [x["license"] for x in licences.notices(f"before {notice} after")] == [name]
+
+
+def test_notices_in_a_row_are_all_found():
+    text = "This work is licensed under the GNU General Public License, version 3. Licensed under the Apache License, Version 2.0. Released under the MIT License."
+    assert [x["license"] for x in licences.notices(text)] == ["GPL-3.0", "Apache-2.0", "MIT"]
