@@ -1,6 +1,7 @@
 """Licence notices in texts, found by word comparison and conditional compression.
 
-If a passage differs from a notice in few words,
+Known notices are the usual headers and short forms of each licence, and the
+blocks of its full text.  If a passage differs from a notice in few words,
 some run of the notice's words stands in it unchanged, so such runs tell which
 notices are compared with which places; none is left out for another.  The
 words of a passage are then compressed by themselves and with the notice as a
@@ -13,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
+from importlib.resources import files
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,24 +23,58 @@ from pyspark.sql import DataFrame
 
 from seaboard.llm.words import slices
 
-# Short notices as they stand in works, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+# Headers as they stand in works, by SPDX identifier.
+_HEADERS = [
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+_GNU = "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}Public License as published by the Free Software Foundation, {}version {} of the License"
+_HEADERS += [(f"{name}-{version}", _GNU.format(work, sign, kind, either, version))
+             for name, kind, versions in (("GPL", "General ", ("2.0", "3.0")), ("LGPL", "Lesser General ", ("2.1", "3.0")), ("LGPL", "Library General ", ("2.0",)), ("AGPL", "Affero General ", ("3.0",)))
+             for version in versions for work, sign in (("This program", ":"), ("This library", ";")) for either in ("either ", "")]
+
+# Names that short forms give to each licence; "version" and "v" before a number are not needed.
+_NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License", "Apache Software License 2.0"],
+    "MIT": ["MIT License", "Expat License"],
+    "ISC": ["ISC License"],
+    "0BSD": ["0BSD License", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause License"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "Zlib": ["zlib License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "EUPL-1.2": ["European Union Public Licence 1.2", "EUPL 1.2"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
+    "OFL-1.1": ["SIL Open Font License 1.1"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero 1.0", "Creative Commons CC0 1.0 Universal License"],
+    "GFDL-1.2": ["GNU Free Documentation License 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License 1.3"],
+}
+for _name, _long, _versions in (("GPL", "General Public License", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.0", "2.1", "3.0")), ("AGPL", "Affero General Public License", ("3.0",))):
+    for _v in _versions:
+        _s = _v.removesuffix(".0")
+        _NAMES[f"{_name}-{_v}"] = [f"GNU {_long} {_v}", f"{_long} {_v}", f"GNU {_name} {_v}", f"{_name} {_v}", f"{_name}v{_s}", f"GNU {_name}v{_s}", f"{_name}-{_v}"]
+for _terms, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _port = "International" if _v == "4.0" else "Unported"
+        _NAMES[f"CC-{_terms}-{_v}"] = [f"CC {_terms} {_v}", f"CC-{_terms} {_v}", f"CC-{_terms}-{_v}", f"Creative Commons {_long} {_v} {_port} License", f"Creative Commons {_long} {_v} License", f"Creative Commons {_long} {_v}"]
+
+NOTICES = _HEADERS + [(licence, form.format(name)) for licence, names in _NAMES.items() for name in names for form in (
+    "Licensed under {}.", "This work is licensed under {}.", "Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.", "This work is licensed under a {}.",
+    "Licensed under the terms of the {}.")]
+"""Headers and short forms by SPDX identifier."""
 
 CUE = r"licen[cs]e|permission|redistribut|public domain|waived|creative commons|gpl|eupl|cc0|cc.by|\bmpl"
 """A text with a notice holds one of these, in any case; others are not compared."""
@@ -121,6 +157,12 @@ class _Notice:
         return (different, low - row[-end][1], low - end) if -end > -row[-end][1] else None
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Full texts that come with the package, by SPDX identifier."""
+    found = sorted((f for f in files("seaboard.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in found]
+
+
 class Known:
     """Notices and full texts to look for, each with its licence's identifier."""
 
@@ -150,8 +192,8 @@ class Known:
 
 @cache
 def usual() -> Known:
-    """The notices above."""
-    return Known(NOTICES)
+    """Headers, short forms and full texts that come with the package."""
+    return Known(NOTICES, full_texts())
 
 
 @lru_cache(maxsize=64)

@@ -6,6 +6,7 @@ import hashlib
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from seaboard.llm import fingerprints, hidden_markov, language, licences, quality
@@ -92,3 +93,31 @@ def test_licence_notices():
 def test_notices_in_a_row_are_all_found():
     text = "This work is licensed under the GNU General Public License, version 3. Licensed under the Apache License, Version 2.0. Released under the MIT License."
     assert [x["license"] for x in licences.notices(text)] == ["GPL-3.0", "Apache-2.0", "MIT"]
+
+
+@pytest.mark.parametrize(("text", "expected"), [
+    ("Licensed under the MIT License.", ["MIT"]),
+    ("Available under the BSD 3-Clause License", ["BSD-3-Clause"]),
+    ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+     "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.", ["GPL-3.0"]),
+    ("This work is licensed under CC BY-ND 4.0.", ["CC-BY-ND-4.0"]),
+    ("Released under CC0 1.0.", ["CC0-1.0"]),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted", ["ISC"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT)\nint x;", ["GPL-2.0", "MIT"]),
+    ("Licensed under the Apache License, Version 1.7.", []),
+    ("He got his driver license under the new law.", []),
+])
+def test_usual_forms_of_licences(text, expected):
+    assert [x["license"] for x in licences.notices(text)] == expected
+
+
+def test_full_texts_are_one_notice_each():
+    for name, text in licences.full_texts():
+        found = licences.notices(f"before\n\n{text}\n\nafter")
+        assert [x["license"] for x in found] == [name] and found[0]["end"] - found[0]["start"] > 0.85 * len(text)
+
+
+def test_notices_can_be_given(spark):
+    known = licences.Known([("House-1.0", "Only for use within the house, by permission.")])
+    docs = frame(spark, ["Only for use within this house, by permission.", "Released under the MIT License.", None])
+    assert [[x.license for x in r.notices] for r in licences.scan(docs, known).orderBy("doc_id").collect()] == [["House-1.0"], [], []]
