@@ -18,6 +18,9 @@ from seaboard.session import materialize, run_dir
 LEAST_LANGUAGE_SCORE = 0.5
 """A document stays if its language is at least this probable."""
 
+LEAST_SIMILARITY = 80
+"""Documents that are alike to this many percent are near-duplicates; lightly edited reposts often are no closer."""
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters whose language is told apart."""
@@ -27,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, LEAST_SIMILARITY)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

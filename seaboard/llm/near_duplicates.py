@@ -2,11 +2,12 @@
 
 A document is its set of distinct five-word shingles.  Under each random
 permutation of the shingle hashes both the smallest and the largest value
-are kept, so 128 permutations give 256 signature values.  Six values form a
-band; documents that agree in a band are candidates.  Two documents at the
-similarity bound miss each other in all 32 bands with a probability below
-one in a million.  One bit of every value makes a sketch that rules out most
-candidates below the bound; the others are confirmed on their full sets.
+are kept, so 128 permutations give 256 signature values.  Several values form
+a band, as many as the similarity bound allows; documents that agree in a
+band are candidates.  Two documents at the bound miss each other in all bands
+with a probability below one in a million.  One bit of every value makes a
+sketch that rules out most candidates below the bound; the others are
+confirmed on their full sets.
 
 Documents with equal sets are collapsed first.  Within a bucket, each member
 is compared with the bucket's first member only; members that are still in
@@ -17,7 +18,8 @@ between different components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +33,16 @@ from seaboard.session import materialize, run_dir
 
 SHINGLE = 5
 PERMUTATIONS = 128
-BANDS, IN_BAND = 32, 6
+BANDED = 192
+"""Signature values that are dealt to bands."""
+
 SIMILARITY = 85
-"""Least similarity of linked documents, in percent."""
+"""Least similarity of linked documents, in percent, unless another is given."""
 
-SKETCH = 2 * PERMUTATIONS // 64
-APART = 42
-"""Most sketch bits in which linked documents differ.
+MISSED = 1e-6
+"""Bound on the share of pairs at the least similarity that the bands miss, and that the sketches rule out."""
 
-At the least similarity 19 of the 256 bits differ on average; more than 42 do
-in less than one pair in a million.
-"""
+SKETCH = 2 * PERMUTATIONS // 64
 
 _U = np.uint64
 _rng = np.random.default_rng(2)
@@ -53,6 +54,23 @@ _SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("s
 _SETS = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
 
 
+def _bands(similarity: int) -> tuple[int, int]:
+    """Number of bands and of values in each, as many values as find all but ``MISSED`` of the pairs at the bound."""
+    for size in range(BANDED, 0, -1):
+        if (1 - (similarity / 100) ** size) ** (BANDED // size) < MISSED:
+            return BANDED // size, size
+    raise ValueError(f"documents that are {similarity}% alike can't be found by {BANDED} values")
+
+
+def _apart(similarity: int) -> int:
+    """Most sketch bits in which linked documents differ, but for ``MISSED`` of the pairs at the bound."""
+    bits, differs = 2 * PERMUTATIONS, (1 - similarity / 100) / 2
+    beyond, most = 0.0, bits
+    while most and (beyond := beyond + comb(bits, most) * differs**most * (1 - differs) ** (bits - most)) < MISSED:
+        most -= 1
+    return most
+
+
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of all texts, and where each text's begin; a short text is one shingle."""
     words = Words(*buffers(texts))
@@ -82,32 +100,37 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(rows.view(np.int64).ravel()))
 
 
-def _alike(x: str, y: str) -> str:
+def _alike(x: str, y: str, similarity: int) -> str:
     """SQL condition that two sketches can belong to linked documents."""
-    return " + ".join(f"bit_count({x}[{k}] ^ {y}[{k}])" for k in range(SKETCH)) + f" <= {APART}"
-
-
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sets = _sets(batch.column("text"))
-        n = np.array([len(s) for s in sets], np.int64)
-        some = n > 0
-        bands, sketch = np.zeros((len(sets), BANDS), np.uint64), np.zeros((len(sets), SKETCH), np.uint64)
-        sums = np.zeros((2, len(sets)), np.uint64)
-        if some.any():
-            values = np.concatenate(sets)
-            first = (np.cumsum(n) - n)[some]
-            sums[0, some] = np.add.reduceat(values, first)
-            sums[1, some] = np.add.reduceat(mix(values), first)
-            for k in range(2 * PERMUTATIONS):
-                if k % 2 == 0:
-                    dealt = (values ^ _FLIP[k // 2]) * _SPREAD[k // 2]
-                value = (np.maximum if k % 2 else np.minimum).reduceat(dealt, first)
-                sketch[some, k // 64] |= (value >> _U(20) & _U(1)) << _U(k % 64)
-                if k < BANDS * IN_BAND:
-                    bands[some, k // IN_BAND] = mix(bands[some, k // IN_BAND] + value + _U(k))
-        yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(sums[0].view(np.int64)),
-                               pa.array(sums[1].view(np.int64)), _lists(bands), _lists(sketch)], schema=_SIGNATURES)
+    return " + ".join(f"bit_count({x}[{k}] ^ {y}[{k}])" for k in range(SKETCH)) + f" <= {_apart(similarity)}"
+
+
+def _signatures(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    n_bands, in_band = _bands(similarity)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = _sets(batch.column("text"))
+            n = np.array([len(s) for s in sets], np.int64)
+            some = n > 0
+            bands, sketch = np.zeros((len(sets), n_bands), np.uint64), np.zeros((len(sets), SKETCH), np.uint64)
+            sums = np.zeros((2, len(sets)), np.uint64)
+            if some.any():
+                values = np.concatenate(sets)
+                first = (np.cumsum(n) - n)[some]
+                sums[0, some] = np.add.reduceat(values, first)
+                sums[1, some] = np.add.reduceat(mix(values), first)
+                for k in range(2 * PERMUTATIONS):
+                    if k % 2 == 0:
+                        dealt = (values ^ _FLIP[k // 2]) * _SPREAD[k // 2]
+                    value = (np.maximum if k % 2 else np.minimum).reduceat(dealt, first)
+                    sketch[some, k // 64] |= (value >> _U(20) & _U(1)) << _U(k % 64)
+                    if k < n_bands * in_band:
+                        bands[some, k // in_band] = mix(bands[some, k // in_band] + value + _U(k))
+            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(sums[0].view(np.int64)),
+                                   pa.array(sums[1].view(np.int64)), _lists(bands), _lists(sketch)], schema=_SIGNATURES)
+
+    return rows
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,26 +139,30 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               schema=_SETS)
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs whose full sets are similar enough; equal neighbours in ``b`` are decoded once."""
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-            p, q = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.sort(np.concatenate([p, q]), kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * common >= SIMILARITY * (len(both) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+                p, q = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                both = np.sort(np.concatenate([p, q]), kind="stable")
+                common = int((both[1:] == both[:-1]).sum())
+                keep.append(100 * common >= similarity * (len(both) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return rows
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long"))
+            .select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(similarity), "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Component of near-duplicates for each row of ``docs``.
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Component of near-duplicates for each row of ``docs``; ``similarity`` percent link two documents.
 
     Uses the columns ``doc_id`` and ``text`` and ignores others.  Returns
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id``
@@ -151,7 +178,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return materialize(df, run_dir(spark, "near-duplicates"))
 
     texts = docs.select("doc_id", "text")
-    signed = save(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"))
+    signed = save(texts.mapInArrow(_signatures(similarity), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"))
     same = ["n_shingles", "set_a", "set_b"]
     unique = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
               .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")))
@@ -163,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = member.select(F.col("id").alias("doc_id")).distinct()
     sets = save(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_set_rows, "doc_id long, shingles binary")
                 .dropDuplicates(["doc_id"]))
-    near = save(_links(member.where("id <> center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct(), sets))
+    near = save(_links(member.where("id <> center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct(), sets, similarity))
 
     roots = components(near)
     labelled = member.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -173,10 +200,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = save(labelled.join(mixed, "bucket").join(sketches, "id").select("bucket", "id", "n_shingles", "root", "main", "center", "sketch"))
     x, y = rest.where("root <> main").alias("x"), rest.where("id <> center").alias("y")
     pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
-                    & (100 * F.col("x.n_shingles") >= SIMILARITY * F.col("y.n_shingles"))
-                    & (100 * F.col("y.n_shingles") >= SIMILARITY * F.col("x.n_shingles")) & F.expr(_alike("x.sketch", "y.sketch")))
+                    & (100 * F.col("x.n_shingles") >= similarity * F.col("y.n_shingles"))
+                    & (100 * F.col("y.n_shingles") >= similarity * F.col("x.n_shingles")) & F.expr(_alike("x.sketch", "y.sketch", similarity)))
              .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
-    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_links(pairs, sets)))
+    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_links(pairs, sets, similarity)))
 
     classes = unique.select(*same, "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
     return (signed.drop("bands", "sketch").join(classes, same, "left")
@@ -184,12 +211,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that with the smallest ``doc_id``.
 
     Of rows that share a ``doc_id``, one stays; rows without one all stay.
     """
-    found = near_duplicates(docs)
+    found = near_duplicates(docs, similarity)
     out = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
     if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return out

@@ -27,7 +27,7 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Component of near-duplicates of each document."""
-    return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), similarity=85)
 
 
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,10 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seaboard.llm import contamination, mixture, near_duplicates, personal_data, repeated_passages
 from seaboard.llm.components import components
 from seaboard.llm.tagger import Tagger
@@ -32,7 +34,8 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 100 for i in range(101, 141)} | {i: 7 for i in range(8, 60)} | {60: 2}
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("similarity", [80, 85])
+def test_near_duplicates_match_all_pairs(spark, similarity):
     texts = _varied(1)
     sets = []
     for t in texts:
@@ -41,13 +44,21 @@ def test_near_duplicates_match_all_pairs(spark):
     root = list(range(len(texts)))
     for i, x in enumerate(sets):
         for j, y in enumerate(sets[:i]):
-            if x and 100 * len(x & y) >= 85 * len(x | y):
+            if x and 100 * len(x & y) >= similarity * len(x | y):
                 a, b = sorted((root[i], root[j]))
                 root = [a if r == b else r for r in root]
-    got = near_duplicates.near_duplicates(frame(spark, texts)).orderBy("doc_id").collect()
+    got = near_duplicates.near_duplicates(frame(spark, texts), similarity).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id, r.kept) for r in got] == [(len(s), r, r == i) for i, (s, r) in enumerate(zip(sets, root, strict=True))]
 
 
+def test_corpus_keeps_one_of_lightly_edited_copies(spark):
+    words = prose(7, 104).split()
+    edited = [*words[:50], "edited", *words[51:80], "twice", *words[81:]]  # 90 of 110 shingles are common: 82%
+    docs = frame(spark, [" ".join(words), " ".join(edited), prose(8, 104)])
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()) == [0, 2]
+    assert near_duplicates.drop_near_duplicates(docs, 85).count() == 3
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = [(1, prose(5, 40), None, None, 1, "a"), (1, prose(5, 40), None, None, 1, "a"), (None, prose(5, 40), None, None, 1, "b"), (2, None, None, None, 0, "c")]
     got = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
