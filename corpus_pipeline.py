@@ -23,8 +23,11 @@ LEAST_SIMILARITY = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters whose language is told apart."""
-    found = language.identify(docs, language.train(docs))
+    """Documents with letters whose language is told apart; all with letters if no language is labelled."""
+    net = language.train(docs)
+    if not net.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, net)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 

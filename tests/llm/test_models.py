@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seaboard.llm import fingerprints, hidden_markov, language, licences, quality
 from tests.llm.rows import SCHEMA, frame, odd_texts, prose
 
@@ -31,6 +32,11 @@ def test_rare_languages_are_learnt(spark):
     assert language.train(frame(spark, texts, lang=langs)).languages == sorted(["en", *rare])
 
 
+def test_corpus_without_labelled_languages_keeps_texts_with_letters(spark):
+    texts = [prose(1, 20), None, "", "12 + 3", "é", "日本"]
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, frame(spark, texts), "").collect()) == [0, 4, 5]
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [prose(i, 60) if i % 3 else prose(i, 60).upper().replace(" ", "!! ") for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 300)], "doc_id long, quality int")
