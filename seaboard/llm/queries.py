@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaboard.llm import contamination, fingerprints, hidden_markov, language, licences, mixture, near_duplicates, personal_data, quality, repeated_passages
+from seaboard.llm import contamination, fingerprints, hidden_markov, infilling, language, licences, manifest, mixture, near_duplicates, near_vectors, personal_data, quality, repeated_passages
 from seaboard.llm.sampling import fold
 from seaboard.session import materialize, run_dir
 
@@ -80,3 +80,26 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in each document."""
     found = licences.scan(_table(spark, root, "documents"))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_distinct("notices.license").alias("licenses"), "notices")
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of each embedding."""
+    return near_vectors.near_vectors(_table(spark, root, "embeddings"))
+
+
+def infilling_forms(spark: SparkSession, root: str) -> DataFrame:
+    """Each document rearranged for filling in the middle: its form, and digests of the output and of the restored text."""
+    return infilling.fill_in_middle(_table(spark, root, "documents"), texts=False)
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digests that prove each document's place in the dataset, and whether a copy that may have lost its line breaks still passes."""
+    docs = _table(spark, root, "documents")
+    head = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(damaged, manifest.digest(*head, F.replace("text", F.lit("\n"), F.lit(""))))
+    leaves = materialize(docs.select("doc_id", "source", manifest.digest(*head, F.col("text")).alias("leaf"), received.alias("received")), run_dir(spark, "manifest"))
+    return (manifest.prove(leaves)
+            .select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"),
+                    manifest.folded(F.coalesce("received", "leaf")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
