@@ -88,54 +88,64 @@ VESSEL_INFO_TYPED_KEYS = {
     "vo": ("bigint", "vo"),
 }
 _NUMBER = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+_WHOLE = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))"
+_KINDS = {"double": _NUMBER, "bigint": _WHOLE, "boolean": "^BOOLEAN"}
 LAST_SECOND = 253402300799
 """The end of the year 9999, beyond which a time is taken as damaged."""
 # Report-time text layout, e.g. 'Sep 10, 2016 08:31 UTC'.
 REPORT_TIME_FORMAT = "MMM d, yyyy HH:mm z"
 
 
-def _json_schema() -> str:
-    fields = [f"`{k}` string" for k in VESSEL_INFO_TEXT_KEYS]
-    fields += [f"`{k}` {t}" for k, (t, _) in VESSEL_INFO_TYPED_KEYS.items()]
-    return ", ".join(fields)
-
-
 def _is_object(v: Column, payload: Column) -> Column:
     """True when the payload is one JSON object with nothing after it.
 
     Parsers stop behind the first value, so the payload is also read as the
     first of two array elements: anything after it breaks or lengthens the array.
+    An object that repeats a key is still one, though it has no variant.
     """
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
-    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & alone, F.lit(False))
+    keys = F.json_object_keys(payload)
+    is_object = F.when(v.isNotNull(), F.schema_of_variant(v).startswith("OBJECT")).otherwise(F.size(keys) > F.size(F.array_distinct(keys)))
+    return F.coalesce(is_object & alone, F.lit(False))
 
 
 def _message_stages(messages, keep: list[str]):
     parsed = messages.select(*keep, "payload", F.try_parse_json("payload").alias("_v"))
-    checked = parsed.select(*keep, "payload", "_v", _is_object(F.col("_v"), F.col("payload")).alias("_ok"))
-    return checked
+    return parsed.select(*keep, "payload", _is_object(F.col("_v"), F.col("payload")).alias("_ok"))
+
+
+def _number_text(payload: Column, key: str, value: Column) -> Column:
+    """A number under ``key`` as the payload spells it; parsers drop trailing zeros and exponents.
+
+    The quotes of a key are never escaped, so the pattern finds keys only; of
+    several, as in nested objects, the one with the parsed value counts.
+    """
+    spelled = F.regexp_extract_all(payload, F.lit(f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda text: text.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
 
 
 def decode_vessel_info_columns(messages, keep: list[str]):
     """Typed fields of the messages whose payload is one JSON object, with the ``keep`` columns.
 
-    Each payload is parsed once into a variant (validity and JSON types) and
-    once into a typed struct; every field is read from those.  Text keys keep
-    a JSON number's literal text; a JSON null, a missing key or a value of
-    another JSON type gives null.
+    Every key is read with its JSON type.  Text keys keep a JSON number's
+    literal text; a JSON null, a missing key or a value of another JSON type
+    gives null, as does a number too large for its column.  The last of
+    repeated keys counts.
     """
     checked = _message_stages(messages, keep)
-    kinds = _gate(checked, keep, F.col("_ok"), [
-        F.from_json("payload", _json_schema()).alias("_j"),
-        *[F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$['{k}']", "variant")).alias(f"_t{i}")
-          for i, k in enumerate([*VESSEL_INFO_TEXT_KEYS, *VESSEL_INFO_TYPED_KEYS])]])
+    keys = [*VESSEL_INFO_TEXT_KEYS, *VESSEL_INFO_TYPED_KEYS]
+    read = _gate(checked, keep, F.col("_ok"), [F.col("payload"), F.from_json("payload", ", ".join(f"`{k}` variant" for k in keys)).alias("_j")])
+    kinds = read.select(*keep, "payload", *[F.col("_j")[k].alias(f"_v{i}") for i, k in enumerate(keys)],
+                        *[F.schema_of_variant(F.col("_j")[k]).alias(f"_t{i}") for i, k in enumerate(keys)])
     cols = []
     for i, (key, out) in enumerate(VESSEL_INFO_TEXT_KEYS.items()):
-        textual = F.col(f"_t{i}").rlike(f"^STRING|{_NUMBER}")
-        cols.append(F.when(textual, F.col("_j")[key]).alias(out))
-    for i, (key, (kind, out)) in enumerate(VESSEL_INFO_TYPED_KEYS.items(), start=len(VESSEL_INFO_TEXT_KEYS)):
-        fits = F.col(f"_t{i}").rlike("^BOOLEAN" if kind == "boolean" else _NUMBER)
-        cols.append(F.when(fits, F.col("_j")[key]).alias(out))
+        text = F.try_variant_get(f"_v{i}", "$", "string")
+        cols.append(F.when(F.col(f"_t{i}") == "STRING", text)
+                    .when(F.col(f"_t{i}").rlike(_NUMBER), _number_text(F.col("payload"), key, text)).alias(out))
+    for i, (kind, out) in enumerate(VESSEL_INFO_TYPED_KEYS.values(), start=len(VESSEL_INFO_TEXT_KEYS)):
+        value = F.when(F.col(f"_t{i}").rlike(_KINDS[kind]), F.try_variant_get(f"_v{i}", "$", kind))
+        cols.append((F.when(F.abs(value) < float("inf"), value) if kind == "double" else value).alias(out))
     return kinds.select(*keep, *cols)
 
 

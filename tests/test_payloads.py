@@ -38,12 +38,25 @@ def test_vessel_info_message(spark):
     assert tuple(link) == ("9000017", 244000001)
 
 
-@pytest.mark.parametrize("payload", ['{"imo":"1"} {"imo":"2"}', '{"imo":"1"} x}', '{"imo":"1"},{"imo":"2"}', '{"imo":'])
+@pytest.mark.parametrize("payload", ["{'imo':'1'}", '{"imo":"1"} {"imo":"2"}', '{"imo":"1"} x}', '{"imo":"1"},{"imo":"2"}', '{"imo":'])
 def test_more_or_less_than_one_object_is_rejected(spark, payload):
     df = spark.createDataFrame([(1, datetime(2023, 1, 1), payload)], "msg_id bigint, received_at timestamp, payload string")
     assert decode_messages(df).count() == 0 and rejected_messages(df).count() == 1
 
 
+@pytest.mark.parametrize("payload,gt,imo,speed", [
+    ('{"gt":34830.50,"imo":1e3,"ship_speed":1e400}', "34830.50", "1e3", None),
+    ('{"old":{"gt":7.0},"gt": 12345678901234567890123,"imo":-0.0,"ship_speed":12}', "12345678901234567890123", "-0.0", 12.0),
+    ('{"gt":"1","gt":"2","imo":"\\"gt\\":5","ship_speed":1.5}', "2", '"gt":5', 1.5),
+    ('{"gt":1,"gt":2.50}', "2.50", None, None),
+])
+def test_numbers_keep_their_text_and_keys_may_repeat(spark, payload, gt, imo, speed):
+    df = spark.createDataFrame([(1, datetime(2023, 1, 1), payload)], "msg_id bigint, received_at timestamp, payload string")
+    (m,) = decode_messages(df).collect()
+    assert (m.gt, m.imo, m.speed_kn) == (gt, imo, speed)
+    assert rejected_messages(df).count() == 0
+
+
 def test_odd_values_give_null(spark):
     payload = '{"t":"1473496265000000","gt":"34830\\n","ship_speed":"NaN","draught":"Infinity"}'
     df = spark.createDataFrame([(1, datetime(2023, 1, 1), payload)], "msg_id bigint, received_at timestamp, payload string")
