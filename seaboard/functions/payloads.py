@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seaboard.functions.geo import utc_day
+
 # Scale factors of the position-line layout: degrees x 600000, course and speed x 10.
 COORD_SCALE = 600000.0
 MOTION_SCALE = 10.0
@@ -163,3 +165,16 @@ def epoch_text_to_timestamp(t: Column) -> Column:
 def report_time(text: Column) -> Column:
     """'MMM d, yyyy HH:mm UTC' in English as an instant; else null."""
     return F.when(text.endswith(" UTC"), F.try_to_timestamp(text, F.lit(REPORT_TIME_FORMAT)))
+
+
+def eta_near(text: Column, reported_at: Column) -> Column:
+    """A year-less English 'MMM d, HH:mm' (UTC) in the year that puts it nearest to ``reported_at``.
+
+    That year and its two neighbours are tried; of two equally near times the
+    earlier counts.  Null for other text, and for 29 February only years that
+    have it are tried.
+    """
+    year = F.year(utc_day(reported_at))
+    tries = [F.try_to_timestamp(F.concat(text, F.lit(" "), (year + step).cast("string"), F.lit(" UTC")), F.lit("MMM d, HH:mm yyyy z")) for step in (-1, 0, 1)]
+    near = [F.when(t.isNotNull(), F.struct(F.abs(F.unix_micros(t) - F.unix_micros(reported_at)).alias("off"), t.alias("eta"))) for t in tries]
+    return F.array_min(F.array_compact(F.array(*near)))["eta"]

@@ -95,7 +95,8 @@ def _listing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(out, schema=_LISTING_SCHEMA)
 
 
-def _query_number(url, key: str):
+def url_number(url: Column, key: str) -> Column:
+    """The whole number that a URL gives for a query key, or null."""
     v = F.regexp_extract(url, rf"[?&]{key}=([^&#]*)", 1)
     return F.when(v.rlike(r"^[0-9]+\z"), v.try_cast("bigint"))
 
@@ -103,8 +104,8 @@ def _query_number(url, key: str):
 def extract_listing_pages(pages: DataFrame) -> DataFrame:
     """One row per stored listing fetch: ids, type_code, page, status, pagination and raw rows."""
     raw = _restore(_prepare(pages, ("crawl_id",)).mapInArrow(_listing_batches, LISTING_DDL))
-    return raw.withColumns({"type_code": _query_number(F.col("url"), "type"),
-                            "page": _query_number(F.col("url"), "page")})
+    return raw.withColumns({"type_code": url_number(F.col("url"), "type"),
+                            "page": url_number(F.col("url"), "page")})
 
 
 def listing_rows_of(extracted: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def listing_rows_of(extracted: DataFrame) -> DataFrame:
     return (extracted.filter(F.col("status") == "ok")
             .select("page_id", "crawl_id", "type_code", "page", "fetched_at", F.explode("rows").alias("r"))
             .select("page_id", "crawl_id", "type_code", "page", "fetched_at",
-                    F.col("r.row_pos").alias("row_pos"),
+                    F.col("r.row_pos").alias("row_pos"), F.col("r.href").alias("href"),
                     imo_from_href(F.col("r.href")).alias("imo"),
                     strip_text(F.col("r.name")).alias("name"),
                     strip_text(F.col("r.ship_type")).alias("ship_type"),

@@ -4,20 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seaboard.functions.geo import coord_text, normalize_bbox
 
-# The monitored port areas, as two opposite corners (lon, lat) in the order first published.
-KNOWN_ZONES = [
-    ("Houston", (-95.45, 29.83), (-93.60, 28.70)),
-    ("Corpus Christi", (-96.20, 26.90), (-97.60, 28.30)),
-    ("New Orleans", (-91.00, 30.50), (-88.30, 28.85)),
-    ("Los Angeles", (-117.80, 33.46), (-118.60, 34.00)),
-    ("Test", (-94.0, 18.0), (-89.0, 23.0)),
-]
-
 # Zones are cut into grid cells of this size (degrees); positions are matched by cell.
 GRID_CELL_DEG = 0.5
 # Up to this many cells (some 20 MB) are broadcast to every task.
@@ -26,19 +17,15 @@ MAX_BROADCAST_CELLS = 200_000
 BOX_COLUMNS = ["zone_id", "zone", "min_lon", "min_lat", "max_lon", "max_lat"]
 
 
-def tracking_zones(spark: SparkSession, names: Sequence[str] | None = None) -> DataFrame:
-    """The known port zones as a corner table ``(zone_id, zone, x1, y1, x2, y2)``.
-
-    An unknown name is an error.
-    """
-    known = {z[0]: z for z in KNOWN_ZONES}
-    chosen = list(known) if names is None else list(names)
-    unknown = [n for n in chosen if n not in known]
+def zones_named(zones: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """The zones of the given names, matched exactly, or all for None; a name that no zone has is an error."""
+    if names is None:
+        return zones
+    chosen = zones.where(F.col("zone").isin(*names))
+    unknown = sorted(set(names) - {r.zone for r in chosen.select("zone").distinct().collect()})
     if unknown:
         raise KeyError(f"unknown tracking zone(s): {unknown}")
-    rows = [(i + 1, n, float(known[n][1][0]), float(known[n][1][1]),
-             float(known[n][2][0]), float(known[n][2][1])) for i, n in enumerate(chosen)]
-    return spark.createDataFrame(rows, "zone_id bigint, zone string, x1 double, y1 double, x2 double, y2 double")
+    return chosen
 
 
 def zone_boxes(zones: DataFrame) -> DataFrame:
@@ -48,7 +35,8 @@ def zone_boxes(zones: DataFrame) -> DataFrame:
                         max_lon.alias("max_lon"), max_lat.alias("max_lat"))
 
 
-def _inside(lon: str = "lon", lat: str = "lat"):
+def in_box(lon: str = "lon", lat: str = "lat") -> Column:
+    """Whether a place lies in the row's box, edges inclusive."""
     return (F.col(lon).between(F.col("min_lon"), F.col("max_lon"))
             & F.col(lat).between(F.col("min_lat"), F.col("max_lat")))
 
@@ -73,7 +61,7 @@ def positions_in_zones(positions: DataFrame, boxes: DataFrame, max_broadcast: in
     cells = boxes.withColumn("_cx", F.explode(columns)).withColumn("_cy", F.explode(rows))
     keyed = positions.withColumns({"_cx": _cell(F.col("lon"), cell), "_cy": _cell(F.col("lat"), cell)})
     return (keyed.join(F.broadcast(cells) if size <= max_broadcast else cells, ["_cx", "_cy"])
-            .filter(_inside()).drop("_cx", "_cy"))
+            .filter(in_box()).drop("_cx", "_cy"))
 
 
 def zone_map_urls(boxes: DataFrame, base: str = "https://map.example", zoom: int = 9) -> DataFrame:

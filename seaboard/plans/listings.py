@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from seaboard.functions.text import strip_text
 from seaboard.operators.crawl import listing_url, listing_urls as plan_listing_urls
 from seaboard.operators.extract import (
-    extract_index_pages, extract_listing_pages, listing_rows_of, pagination_of, vessel_types_of,
+    extract_index_pages, extract_listing_pages, listing_rows_of, pagination_of, url_number, vessel_types_of,
 )
 from seaboard.operators.selection import type_registry
 from seaboard.session import arrow_batch_rows, materialize, run_dir
-from seaboard.sources.csv_io import write_listings
+from seaboard.sources.csv_io import write_details, write_listings
 from seaboard.sources.tables import read_table
 
 # Pages per Arrow batch during extraction (pages can carry large inline scripts).
@@ -25,10 +26,16 @@ LISTING_COLUMNS = ["crawl_id", "type_code", "page", "row_pos", "imo", "name", "s
                    "year_built", "gross_tons", "deadweight_tons", "length_m", "width_m"]
 
 
-def extracted_listing_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Extraction of every stored listing fetch, one row per distinct page_id, saved and read back."""
+def extracted_listing_pages(spark: SparkSession, root: str, out: str | None = None,
+                            type_codes: Iterable[int] | None = None) -> DataFrame:
+    """Extraction of every stored listing fetch, or of those of the given type codes, saved and read back.
+
+    One row per distinct page_id.
+    """
     out = out or run_dir(spark, "listing_extract")
     pages = read_table(spark, root, "listing_pages")
+    if type_codes is not None:
+        pages = pages.where(url_number(F.col("url"), "type").isin(*set(type_codes)))
     with arrow_batch_rows(spark, PAGES_PER_BATCH):
         return materialize(extract_listing_pages(pages).dropDuplicates(["page_id"]), out)
 
@@ -41,7 +48,7 @@ def listing_page_status(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed fields of every result row of every usable listing page."""
-    return listing_rows_of(extracted_listing_pages(spark, root)).drop("fetched_at")
+    return listing_rows_of(extracted_listing_pages(spark, root)).drop("fetched_at", "href")
 
 
 def listing_pagination(spark: SparkSession, root: str, page_max: int | None = None) -> DataFrame:
@@ -100,6 +107,30 @@ def build_registry(spark: SparkSession, root: str, page_start: int = 1, page_max
     return rows
 
 
+def registry_from_listings(spark: SparkSession, root: str, type_codes: Iterable[int] | None = None,
+                           out: str | None = None) -> DataFrame:
+    """The crawls of the given vessel-type codes (default all) as one registry with a row per vessel.
+
+    A code counts once however often it is given.  Each vessel has the values
+    of its latest listing, in the form of a registry export, and the codes it
+    is listed under.  The registry is also saved as CSV with header, below
+    ``out``, so that the jobs on registry exports can read it.
+    """
+    out = out or run_dir(spark, "registry_from_listings")
+    rows = listing_rows_of(cut_series(extracted_listing_pages(spark, root, os.path.join(out, "extracted"), type_codes)))
+    size = F.concat(F.col("length_m").cast("string"), F.lit(" x "), F.col("width_m").cast("string"), F.lit(" m"))
+    vessel = F.struct("name", "ship_type", F.col("country").alias("flag"), F.col("year_built").cast("string").alias("built"),
+                      F.concat(F.col("gross_tons").cast("string"), F.lit(" t")).alias("gt"), size.alias("size"),
+                      F.col("href").alias("ship_details_url_path"))
+    merged = (rows.where(strip_text("imo") != "").groupBy("imo")
+              .agg(F.max_by(vessel, F.struct("fetched_at", "page_id", "row_pos")).alias("v"),
+                   F.sort_array(F.collect_set("type_code")).alias("type_codes"))
+              .select("imo", "v.*", "type_codes"))
+    saved = materialize(merged, os.path.join(out, "rows"))
+    write_details(saved, os.path.join(out, "csv"))
+    return saved
+
+
 def listing_duplicate_imos(spark: SparkSession, root: str) -> DataFrame:
     """IMO numbers listed more than once within one crawl."""
     rows = registry_rows_of(extracted_listing_pages(spark, root))

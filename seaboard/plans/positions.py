@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from seaboard.functions.geo import utc_day
 from seaboard.functions.payloads import decode_position_columns, is_missing_position, reject_position_columns
-from seaboard.functions.text import strip_text
 from seaboard.operators.visits import zone_visits
-from seaboard.operators.zones import positions_in_zones, zone_boxes, zone_map_urls as _map_urls
+from seaboard.operators.zones import positions_in_zones, zone_boxes, zone_map_urls as _map_urls, zones_named
 from seaboard.session import run_dir
 from seaboard.sources.tables import read_table
 
@@ -77,9 +76,7 @@ def zone_map_urls(spark: SparkSession, root: str, zoom: int = 9) -> DataFrame:
 
 def zone_snapshot(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """Every decoded position matched to the zones (all, or those of the given names) whose box contains it."""
-    boxes = tracking_boxes(spark, root)
-    if names is not None:
-        boxes = boxes.filter(strip_text("zone").isin(*names))
+    boxes = zones_named(tracking_boxes(spark, root), names)
     return match_zones(decode_positions(position_lines_table(spark, root)), boxes)
 
 
@@ -134,10 +131,14 @@ def latest_positions(spark: SparkSession, root: str) -> DataFrame:
     return latest_valid_positions(decode_positions(position_lines_table(spark, root)))
 
 
+def latest_in_zones(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Latest positions with each zone (of all, or of the given names) that they lie in."""
+    return positions_in_zones(latest_positions(spark, root), zones_named(tracking_boxes(spark, root), names))
+
+
 def latest_zone_presence(spark: SparkSession, root: str) -> DataFrame:
     """Vessels whose latest known position lies inside each zone."""
-    latest = latest_positions(spark, root)
-    return (positions_in_zones(latest, tracking_boxes(spark, root))
+    return (latest_in_zones(spark, root)
             .select("zone_id", "zone", "mmsi", "reported_at", "lat", "lon", "name"))
 
 

@@ -11,7 +11,7 @@ from seaboard.functions.payloads import (
 from seaboard.functions.text import PLACEHOLDERS, is_digits, strip_text
 from seaboard.operators.selection import oil_lng_segments
 from seaboard.plans.positions import (
-    DECODED_POSITIONS_CTE, decode_positions, match_zones, port_calls, position_lines_table, tracking_boxes,
+    DECODED_POSITIONS_CTE, decode_positions, latest_in_zones, match_zones, port_calls, position_lines_table, tracking_boxes,
 )
 from seaboard.plans.registry import WS
 from seaboard.session import run_dir
@@ -123,6 +123,19 @@ def tankers_in_zones(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("vessels"), F.sum("_n").cast("bigint").alias("reports")))
 
 
+def zone_ship_map(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """The ships now in the tracking zones (all, or those of the given names), each with what its latest message says.
+
+    A name that no zone has is an error.
+    """
+    told = F.struct(F.col("link_imo").alias("imo"), "ship_type", "destination", "eta_text", "draught_m", F.col("reported_at").alias("message_at"))
+    messages = (with_identity(parsed_messages(spark, root)).groupBy(F.col("link_mmsi").alias("mmsi"))
+                .agg(F.max_by(told, recency()).alias("told")).select("mmsi", "told.*"))
+    ships = latest_in_zones(spark, root, names).select("zone_id", "mmsi", "zone", F.col("reported_at").alias("position_at"),
+                                                       "lat", "lon", "course", "speed", "name")
+    return ships.join(messages, "mmsi", "left").select("zone_id", *[c for c in ships.columns if c != "zone_id"], *messages.columns[1:])
+
+
 def destinations_by_port(spark: SparkSession, root: str) -> DataFrame:
     """Vessels and tankers by latest reported destination."""
     latest = latest_vessel_info(spark, root).withColumn("destination", strip_text("destination"))
@@ -210,6 +223,21 @@ SELECT s.zone_id, s.zone, g.segment, CAST(count(DISTINCT s.mmsi) AS BIGINT) AS v
 FROM snapshot s JOIN seg g ON g.mmsi = s.mmsi GROUP BY ALL"""
 
 
+ZONE_SHIP_MAP_SQL = f"""WITH {PARSED_VESSEL_INFO_CTE}, {DECODED_POSITIONS_CTE},
+told AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY link_mmsi ORDER BY reported_at DESC NULLS LAST, msg_id DESC) AS rn FROM linked)
+  WHERE rn = 1),
+latest_positions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY reported_at DESC, line_id DESC) AS rn
+    FROM positions WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) WHERE rn = 1)
+SELECT b.zone_id, p.mmsi, b.zone, p.reported_at AS position_at, p.lat, p.lon, p.course, p.speed, p.name,
+       t.link_imo AS imo, t.ship_type, t.destination, t.eta_text, t.draught_m, t.reported_at AS message_at
+FROM latest_positions p JOIN boxes b ON p.lon BETWEEN b.min_lon AND b.max_lon AND p.lat BETWEEN b.min_lat AND b.max_lat
+LEFT JOIN told t ON t.link_mmsi = p.mmsi"""
+
+
 def zone_dwell_by_segment(spark: SparkSession, root: str, gap_hours: float = 6.0) -> DataFrame:
     """Dwell time of oil and LNG carriers' port calls per tracking zone and segment.
 

@@ -27,6 +27,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     ),
     "vessel_info": "msg_id BIGINT, received_at TIMESTAMP, payload STRING",
     "port_zones": "zone_id BIGINT, zone STRING, x1 DOUBLE, y1 DOUBLE, x2 DOUBLE, y2 DOUBLE",
+    "zone_details": "zone_id BIGINT, kind STRING, destinations ARRAY<STRING>",
 }
 
 # Text columns of a detail snapshot row, in table order (everything but seq and imo).

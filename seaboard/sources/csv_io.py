@@ -108,7 +108,7 @@ def write_listings(df: DataFrame, path: str, by: str = "type_code") -> None:
 
 
 def write_details(df: DataFrame, path: str) -> None:
-    """The enriched registry as CSV; map columns are written as JSON text."""
-    cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "map" else F.col(f.name)
+    """A registry with nested columns as CSV; maps and arrays are written as JSON text."""
+    cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("map", "array") else F.col(f.name)
             for f in df.schema.fields]
     write_csv(df.select(*cols), path)

@@ -10,7 +10,7 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = ["registry_rows", "detail_rows", "listing_pages", "index_pages", "detail_pages",
-          "position_lines", "vessel_info", "port_zones"]
+          "position_lines", "vessel_info", "port_zones", "zone_details"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

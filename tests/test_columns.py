@@ -139,12 +139,14 @@ def test_decimal_course_option_reaches_the_job(spark, sf):
             assert default[seq].course == r.course.split(".")[0]
 
 
-def test_known_zones_and_map_urls(spark):
-    from seaboard.operators.zones import tracking_zones, zone_boxes, zone_map_urls
-
-    with pytest.raises(KeyError):
-        tracking_zones(spark, ["Atlantis"])
-    (row,) = zone_map_urls(zone_boxes(tracking_zones(spark, ["Test"]))).collect()
+def test_chosen_zones_and_map_urls(spark):
+    from seaboard.operators.zones import zone_boxes, zone_map_urls, zones_named
+
+    zones = spark.createDataFrame([(1, "Gulf", -94.0, 18.0, -89.0, 23.0), (2, " Gulf", -94.0, 18.0, -89.0, 23.0), (3, "Bay", -95.45, 29.83, -93.6, 28.7)],
+                                  "zone_id long, zone string, x1 double, y1 double, x2 double, y2 double")
+    with pytest.raises(KeyError, match="Atlantis"):
+        zones_named(zones, ["Gulf", "Atlantis"])
+    (row,) = zone_map_urls(zone_boxes(zones_named(zones, ["Gulf", "Gulf"]))).collect()
     assert row.url == "https://map.example/map/get_data_json/sw_x:-94/sw_y:18/ne_x:-89/ne_y:23/zoom:9/station:0"
-    houston = zone_boxes(tracking_zones(spark, ["Houston"])).first()
-    assert (houston.min_lon, houston.min_lat, houston.max_lon, houston.max_lat) == (-95.45, 28.70, -93.60, 29.83)
+    bay = zone_boxes(zones_named(zones, ["Bay"])).first()
+    assert (bay.min_lon, bay.min_lat, bay.max_lon, bay.max_lat) == (-95.45, 28.70, -93.60, 29.83)
