@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,35 @@ def test_near_duplicates_match_all_pairs(spark, similarity):
     assert [(r.n_shingles, r.component_id, r.kept) for r in got] == [(len(s), r, r == i) for i, (s, r) in enumerate(zip(sets, root, strict=True))]
 
 
+def test_large_group_of_unlike_copies(spark, monkeypatch):
+    """Copies of one text with edits of their own: most pairs are a little less alike than the bound, and only some are linked."""
+    rng, words, texts = random.Random(9), prose(9, 120).split(), []
+    for _ in range(150):
+        copy = list(words)
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 3, 4, 4])):
+            copy[at] = f"edit{rng.randrange(60)}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 100 * len(x & y) >= 80 * len(x | y):
+                a, b = sorted((root[i], root[j]))
+                root = [a if r == b else r for r in root]
+    assert 10 < len(set(root)) < 140
+    got = near_duplicates.near_duplicates(frame(spark, texts), 80).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == root
+
+
+def test_common_shingles_are_those_of_the_sets():
+    rng = random.Random(10)
+    sets = [sorted(rng.sample(range(900), rng.randint(1, 700))) for _ in range(25)] + [[5000], [0]]
+    arrays = [np.array(s, np.uint64) for s in sets]
+    got = near_duplicates.common_shingles(arrays[:9], arrays[4:])
+    assert got.tolist() == [[len(set(x) & set(y)) for y in sets[4:]] for x in sets[:9]]
+
+
 def test_corpus_keeps_one_of_lightly_edited_copies(spark):
     words = prose(7, 104).split()
     edited = [*words[:50], "edited", *words[51:80], "twice", *words[81:]]  # 90 of 110 shingles are common: 82%
@@ -65,6 +95,13 @@ def test_one_of_repeated_rows_stays(spark):
     assert sorted(r.extra for r in got.collect()) == ["a", "b", "c"]
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, prose(5, 40), 8), (1, prose(6, 40), 9), (2, prose(6, 40), 8), (2, prose(5, 40), 9), (3, prose(7, 40), 8)]
+    got = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _turn int"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == sorted((r[0], r[1]) for r in (rows[0], rows[1], rows[4]))
+    assert got.columns == ["doc_id", "text", "_turn"]
+
+
 def test_repeated_passages_match_a_plain_pass(spark):
     texts, seen, expected = _varied(2), set(), []
     for t in texts:
