@@ -37,10 +37,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than one word in twenty stands in a benchmark passage."""
+    """Documents of which less than one word in twenty stands in a benchmark passage.
+
+    Rows are told apart by their place in the saved table, so that rows
+    without ``doc_id``, or with the same one, are judged each by itself.
+    """
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    found = contamination.contaminated(contamination.contamination(docs, benchmark))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    found = contamination.contaminated(contamination.contamination(placed.select(F.col("row").alias("doc_id"), "doc.text"), benchmark))
+    return placed.join(found.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +55,13 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, numbered in ``copy``."""
+    """Each document as often as the mix of sources takes it, numbered in ``copy``, which replaces a column of that name."""
     sizes = materialize(docs.select("doc_id", "source", mixture.word_count().alias("size")), run_dir(spark, "mixture"))
     taken = (mixture.copies(sizes, mixture.source_targets(sizes)).where("copies > 0")
-             .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
+             .groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")))
+    rows = docs.select("doc_id", F.struct(*[c for c in docs.columns if c.lower() != "copy"]).alias("doc")).alias("d")
+    return (rows.join(taken.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
+            .select("doc.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")))
 
 
 STAGES = [
