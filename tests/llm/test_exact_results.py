@@ -184,3 +184,17 @@ def test_empty_tables(spark):
     assert personal_data.find(none, personal_data.train(none)).count() == 0
     sizes = none.select("doc_id", "source", mixture.word_count().alias("size"))
     assert mixture.copies(sizes, mixture.source_targets(sizes)).count() == 0
+
+
+def test_stages_bear_clashing_columns_and_missing_ids(spark, tmp_path):
+    passage = prose(50, 30)
+    texts = [passage, prose(1, 400), f"{passage} {prose(2, 20)}", prose(3, 50)]
+    rows = [(None, texts[0], "a", 7, 8), (5, texts[1], "a", 7, 8), (5, texts[2], None, 7, 8), (None, texts[3], "b", 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, copy int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    stored = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    clean = corpus_pipeline.without_benchmarks(spark, stored, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted([texts[1], texts[3]]) and clean.columns == docs.columns
+    mixed = corpus_pipeline.mixed(spark, stored.where("text is not null"), str(tmp_path)).collect()
+    assert {r.copies for r in mixed} == {7} and {r.copy for r in mixed} <= {1, 2, 3}
