@@ -3,8 +3,7 @@
 A keyed table is a folder of complete versions ``v<version>-b<batch>``; a
 version is visible once Spark has written its ``_SUCCESS`` marker.  An
 upsert reads the newest version, combines it with a batch and writes the
-next version, so a failed write never damages the visible table, and a
-replayed stream batch (same batch id) is recognised and skipped.
+next version, so a failed write never damages the visible table.
 
 A stream's accepted rows are appended to partitioned tables, each row once;
 tables derived from them are replaced partition by partition.
@@ -30,14 +29,15 @@ def write_snapshot(df: DataFrame, path: str, by: str | None = None) -> DataFrame
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The path's file system, the path for it, and the virtual machine that holds both."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
 def _versions(spark: SparkSession, path: str, complete_only: bool = True) -> list[tuple[int, int, str]]:
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     found = []
@@ -49,18 +49,6 @@ def _versions(spark: SparkSession, path: str, complete_only: bool = True) -> lis
     return sorted(found)
 
 
-def last_batch(spark: SparkSession, path: str) -> int | None:
-    """Batch id of the newest visible version, or None for an empty table."""
-    v = _versions(spark, path)
-    return v[-1][1] if v else None
-
-
-def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest visible version, or None for an empty table."""
-    v = _versions(spark, path)
-    return v[-1][2] if v else None
-
-
 def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest visible version of a keyed table (empty if none yet)."""
     v = _versions(spark, path)
@@ -80,33 +68,17 @@ def commit_keyed(df: DataFrame, path: str, batch_id: int = -1) -> DataFrame:
     return spark.read.schema(df.schema).parquet(target)
 
 
-def upsert_keyed(batch: DataFrame, path: str, schema: StructType, combine, batch_id: int = -1,
-                 made: list[str] | None = None) -> DataFrame:
+def upsert_keyed(batch: DataFrame, path: str, schema: StructType, combine) -> DataFrame:
     """Combine the newest version with ``batch`` and commit the result.
 
-    ``made`` collects the versions that one run of a stream writes; all but
-    its newest two, which readers may still use, are removed again.
-
     ``combine(current, batch)`` returns the new table; it must be idempotent
-    for replays.  A batch id not above the newest committed one is a replay
-    and leaves the table unchanged.
+    for replays.
     """
-    spark = batch.sparkSession
-    done = last_batch(spark, path)
-    current = read_keyed(spark, path, schema)
-    if batch_id >= 0 and done is not None and batch_id <= done:
-        return current
-    saved = commit_keyed(combine(current, batch), path, batch_id)
-    if made is not None:
-        made.append(latest_version_path(spark, path))
-        while len(made) > 2:
-            fs, old, _ = _fs(spark, made.pop(0))
-            fs.delete(old, True)
-    return saved
+    return commit_keyed(combine(read_keyed(batch.sparkSession, path, schema), batch), path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = hadoop_path(spark, path)
     return fs.exists(p)
 
 
@@ -146,18 +118,22 @@ def append_batch(rows: DataFrame, path: str, part_col: str, batch_id: int, touch
             .where(F.col("batch_id") == batch_id))
 
 
-def append_new(batch: DataFrame, path: str, keys: list[str], part_col: str, batch_id: int) -> DataFrame:
+def append_new(batch: DataFrame, path: str, keys: list[str], part_col: str, batch_id: int, at: str) -> DataFrame:
     """Append those rows of a micro-batch whose keys are not saved yet, and return them.
 
-    Copies of a row must agree in ``part_col``: only the partitions that the
-    batch touches are searched for earlier copies, however long ago those
-    came.
+    Copies of a row must agree in ``part_col`` and in the time ``at``: only
+    the partitions and the span of time that the batch touches are searched
+    for earlier copies, however long ago those came.  Rows arrive about in
+    order of that time, so Parquet's statistics rule out most earlier files.
     """
     batch = batch.dropDuplicates(keys).persist()
-    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
+    spans = batch.groupBy(part_col).agg(F.min(at).alias("low"), F.max(at).alias("high")).persist()
+    touched = [r[0] for r in spans.select(part_col).collect()]
+    low, high = spans.agg(F.min("low"), F.max("high")).first()
+    spans.unpersist()
     schema = StructType([*batch.schema, StructField("batch_id", LongType())])
     earlier = (read_partitions(batch.sparkSession, path, schema, part_col, touched)
-               .where(F.col("batch_id") < batch_id).select(*keys))
+               .where((F.col("batch_id") < batch_id) & F.col(at).between(F.lit(low), F.lit(high))).select(*keys))
     saved = append_batch(batch.join(earlier, keys, "left_anti"), path, part_col, batch_id, touched)
     batch.unpersist()
     return saved

@@ -19,8 +19,9 @@ from seaboard.schemas import table_schema
 from seaboard.operators.zones import zone_boxes
 from seaboard.session import arrow_batch_rows, run_dir
 from seaboard.functions.geo import utc_day
+from seaboard.sources.runs import RunWriter, read_runs
 from seaboard.sources.snapshots import (
-    append_batch, append_new, read_keyed, read_partitions, read_replaced, replace_partitions, upsert_keyed,
+    append_batch, append_new, read_partitions, read_replaced, replace_partitions,
 )
 from seaboard.sources.tables import read_table
 from seaboard.streaming.sources import run_to_end, table_stream
@@ -45,8 +46,8 @@ def _no_rows(spark: SparkSession, table: str) -> DataFrame:
 
 def _new_matches(lines: DataFrame, boxes: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Save the zone matches of lines that were not delivered before, and return them."""
-    found = _by_day(matched_positions(decode_positions(lines), boxes)).select(*SNAPSHOT_COLUMNS, "received_day")
-    return append_new(found, path, SNAPSHOT_KEYS, "received_day", batch_id)
+    found = _by_day(matched_positions(decode_positions(lines), boxes)).select(*SNAPSHOT_COLUMNS, "received_at", "received_day")
+    return append_new(found, path, SNAPSHOT_KEYS, "received_day", batch_id, "received_at")
 
 
 def zone_snapshot_stream(spark: SparkSession, root: str, out: str | None = None,
@@ -79,6 +80,10 @@ def _earliest(df: DataFrame) -> DataFrame:
             .select("zone_id", "zone", "mmsi", "_f.first_reported_at", "_f.first_line_id"))
 
 
+def _earlier(a: DataFrame, b: DataFrame) -> DataFrame:
+    return _earliest(a.unionByName(b))
+
+
 def zone_first_arrivals_stream(spark: SparkSession, root: str, out: str | None = None,
                                source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """First report of each vessel inside each zone, kept up to date as lines arrive.
@@ -89,18 +94,18 @@ def zone_first_arrivals_stream(spark: SparkSession, root: str, out: str | None =
     """
     out = out or run_dir(spark, "zone_first_arrivals")
     boxes = zone_boxes(read_table(spark, root, "port_zones"))
-    table, made = os.path.join(out, "arrivals"), []
+    table = os.path.join(out, "arrivals")
+    arrivals = RunWriter(table, _earlier)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         found = (matched_positions(decode_positions(batch), boxes)
                  .select("zone_id", "zone", "mmsi", F.col("reported_at").alias("first_reported_at"),
                          F.col("line_id").alias("first_line_id")))
-        upsert_keyed(_earliest(found), table, ARRIVAL_SCHEMA,
-                     lambda cur, new: _earliest(cur.unionByName(new)), batch_id, made)
+        arrivals.add(_earliest(found), batch_id)
 
     lines = table_stream(spark, source or root, "position_lines", files_per_trigger)
     run_to_end(lines.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
-    return read_keyed(spark, table, ARRIVAL_SCHEMA)
+    return read_runs(spark, table, ARRIVAL_SCHEMA, _earlier)
 
 
 COUNTS_SCHEMA = StructType([StructField("zone_id", LongType()), StructField("zone", StringType()),
@@ -126,8 +131,10 @@ def zone_hourly_counts_stream(spark: SparkSession, root: str, out: str | None =
                   .withColumn("window_start", F.window("reported_at", "1 hour").start)
                   .withColumn("day", utc_day(F.col("window_start")))
                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("reports")))
-        added = append_batch(hourly, per_vessel, "day", batch_id)
-        touched = [r[0] for r in added.select("day").distinct().collect()]
+        hourly = hourly.persist()
+        touched = [r[0] for r in hourly.select("day").distinct().collect()]
+        added = append_batch(hourly, per_vessel, "day", batch_id, touched)
+        hourly.unpersist()
         vessels = (read_partitions(batch.sparkSession, per_vessel, added.schema, "day", touched)
                    .groupBy(*keys).agg(F.sum("reports").alias("reports")))
         fresh = (vessels.groupBy("zone_id", "zone", "window_start", "day")
@@ -148,8 +155,8 @@ def vessel_info_stream(spark: SparkSession, root: str, out: str | None = None,
     parsed, rejects = os.path.join(out, "parsed"), os.path.join(out, "rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new(_by_day(decode_messages(batch)), parsed, ["msg_id"], "received_day", batch_id)
-        append_new(_by_day(rejected_messages(batch)), rejects, ["msg_id"], "received_day", batch_id)
+        append_new(_by_day(decode_messages(batch)), parsed, ["msg_id"], "received_day", batch_id, "received_at")
+        append_new(_by_day(rejected_messages(batch)), rejects, ["msg_id"], "received_day", batch_id, "received_at")
 
     messages = table_stream(spark, source or root, "vessel_info", files_per_trigger)
     run_to_end(messages.writeStream.foreachBatch(write), os.path.join(out, "_checkpoint"))
@@ -162,14 +169,15 @@ def latest_details_stream(spark: SparkSession, root: str, out: str | None = None
                           source: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The per-IMO latest-value table, upserted with every micro-batch of detail rows."""
     out = out or run_dir(spark, "latest_details_stream")
-    table, made = os.path.join(out, "latest"), []
+    table = os.path.join(out, "latest")
+    latest = RunWriter(table, merge_states)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(detail_state(batch), table, STATE_SCHEMA, merge_states, batch_id, made)
+        latest.add(detail_state(batch), batch_id)
 
     rows = table_stream(spark, source or root, "detail_rows", files_per_trigger)
     run_to_end(rows.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
-    return state_view(read_keyed(spark, table, STATE_SCHEMA))
+    return state_view(read_runs(spark, table, STATE_SCHEMA, merge_states))
 
 
 # --- listing pages -------------------------------------------------------------------------
@@ -188,7 +196,7 @@ def listing_pages_stream(spark: SparkSession, root: str, out: str | None = None,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with arrow_batch_rows(batch.sparkSession, PAGES_PER_BATCH):
-            added = append_new(extract_listing_pages(batch), fetches, ["page_id"], "crawl_id", batch_id)
+            added = append_new(extract_listing_pages(batch), fetches, ["page_id"], "crawl_id", batch_id, "fetched_at")
         touched = [r[0] for r in added.select("crawl_id").distinct().collect()]
         known = read_partitions(batch.sparkSession, fetches, added.schema, "crawl_id", touched)
         replace_partitions(registry_rows_of(known), registry, "crawl_id", touched)

@@ -147,19 +147,19 @@ def test_appended_and_replaced_partitions(spark, tmp_path):
     from seaboard.sources.snapshots import append_new, read_partitions, read_replaced, replace_partitions
 
     def frame(*values):
-        return spark.createDataFrame(list(values), "k bigint, day int")
+        return spark.createDataFrame([(*v, v[0]) for v in values], "k bigint, day int, at bigint")
 
     path = str(tmp_path / "appended")
-    append_new(frame((1, 1), (2, 2), (2, 2)), path, ["k"], "day", 0)
+    append_new(frame((1, 1), (2, 2), (2, 2)), path, ["k"], "day", 0, "at")
     for _ in range(2):  # the second time is a replay
-        new = append_new(frame((1, 1), (3, 1), (4, None)), path, ["k"], "day", 1)
+        new = append_new(frame((1, 1), (3, 1), (4, None)), path, ["k"], "day", 1, "at")
         assert sorted(r.k for r in new.collect()) == [3, 4]
     assert sorted(r.k for r in read_partitions(spark, path, frame().schema).collect()) == [1, 2, 3, 4]
 
     path = str(tmp_path / "replaced")
     replace_partitions(frame((1, 1), (2, 2)), path, "day", [1, 2])
     replace_partitions(frame((5, 3)), path, "day", [1, 3])
-    assert sorted(tuple(r) for r in read_replaced(spark, path, frame().schema).collect()) == [(2, 2), (5, 3)]
+    assert sorted(tuple(r) for r in read_replaced(spark, path, frame().schema).collect()) == [(2, 2, 2), (5, 3, 5)]
 
 
 def test_refetched_listing_page_replaces_rows_and_leaves_the_queue(spark, sf, tmp_path):
@@ -187,3 +187,23 @@ def test_refetched_listing_page_replaces_rows_and_leaves_the_queue(spark, sf, tm
     pq.write_table(pa.concat_tables([pq.read_table(landing / f"listing_pages-{i}.parquet") for i in (1, 2)]),
                    batch / "listing_pages.parquet")
     assert rows(got, None) == rows(listings.build_registry(spark, str(batch), out=str(tmp_path / "rows")), None)
+
+
+def test_a_keyed_table_costs_what_its_batches_bring(spark, tmp_path):
+    from seaboard.sources.runs import RunWriter, read_runs
+
+    path, most = str(tmp_path / "table"), lambda a, b: a.union(b).groupBy("k").agg(F.max("v").alias("v"))
+    batches = [{k: (k * 7 + n) % 50 for k in ([*range(4000)] if n == 0 else range(n, n + 40))} for n in range(12)]
+    writer, expected, written = RunWriter(path, most), {}, []
+    for n, batch in enumerate(batches):
+        rows = spark.createDataFrame(list(batch.items()), "k long, v long").coalesce(1)
+        before = set(os.listdir(path)) if n else set()
+        writer.add(rows, n)
+        writer.add(rows, n)  # a replay
+        written.append(sum(f.stat().st_size for run in set(os.listdir(path)) - before for f in (tmp_path / "table" / run).iterdir()))
+        expected = {k: max(expected.get(k, 0), batch.get(k, 0)) for k in expected | batch}
+        if n == 5:
+            os.makedirs(os.path.join(path, "r0-99-ab"))  # left without _SUCCESS, as by a failed merge
+            writer = RunWriter(path, most)  # as after a restart
+    assert dict(map(tuple, read_runs(spark, path, rows.schema, most).collect())) == expected
+    assert max(written[1:]) < written[0] / 2
