@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seaboard.functions.geo import utc_day
@@ -147,6 +147,30 @@ def expected_tanker_arrivals(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("vessels"), F.sum("barrels").alias("barrels")))
 
 
+def cargo_afloat(spark: SparkSession, root: str) -> DataFrame:
+    """Barrels on board of oil and LNG carriers per day, by their draughts between the least and the greatest reported.
+
+    Every vessel counts from its first message on, with the latest value of
+    each day.  Only changes from one of its days to the next are summed, so no
+    vessel is repeated for days without a message.
+    """
+    linked = linked_messages(spark, root, "reported_at", "draught_m", "ship_type")
+    measured = linked.where("reported_at is not null and draught_m is not null").withColumn("day", utc_day(F.col("reported_at")))
+    ranges = measured.groupBy("mmsi").agg(F.min("draught_m").alias("least"), F.max("draught_m").alias("greatest")).where("least < greatest")
+    barrels = tanker_barrel_capacity(spark, root).select("imo", "barrels").where("barrels is not null")
+    carriers = tankers(linked).join(barrels, "imo").join(ranges, "mmsi")
+    daily = measured.groupBy("mmsi", "day").agg(F.max_by("draught_m", F.struct("reported_at", "msg_id")).alias("draught_m")).join(carriers, "mmsi")
+    # Fixed-point numbers, as sums of changes would gather rounding errors.
+    daily = daily.withColumn("cargo", (F.col("barrels") * (F.col("draught_m") - F.col("least")) / (F.col("greatest") - F.col("least"))).cast("decimal(28,12)"))
+    before = F.lag("cargo").over(Window.partitionBy("mmsi").orderBy("day"))
+    changes = _save(daily.select("day", "segments", before.isNull().cast("int").alias("new"), (F.col("cargo") - F.coalesce(before, F.lit(0))).alias("more")), "cargo")
+    known = changes.select("day").distinct().withColumn("segment", F.explode(F.array(F.lit("oil"), F.lit("lng"))))
+    steps = changes.withColumn("segment", F.explode("segments")).groupBy("segment", "day").agg(F.sum("new").alias("new"), F.sum("more").alias("more"))
+    so_far = Window.partitionBy("segment").orderBy("day")
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
+    return known.join(steps, ["segment", "day"], "left").select("segment", "day", total("new").cast("bigint").alias("vessels"), total("more").cast("double").alias("barrels"))
+
+
 # Reference SQL (DuckDB) for the voyage jobs.
 _TANKERS_CTE = f"""{PARSED_VESSEL_INFO_CTE}, {CLEANED_DETAILS_CTE},
 typing AS (
@@ -228,3 +252,18 @@ GROUP BY ALL"""
 EXPECTED_TANKER_ARRIVALS_SQL = f"""WITH {_TANKERS_CTE}, {_NAMED_ZONES_CTE}
 SELECT n.zone_id, CAST({_eta('t')} AS DATE) AS due_on, t.segment, n.zone, n.kind, CAST(count(*) AS BIGINT) AS vessels, sum(t.barrels) AS barrels
 FROM tankers t JOIN named_zones n ON {_names_zone('t')} GROUP BY ALL"""
+
+CARGO_AFLOAT_SQL = f"""WITH {_TANKERS_CTE},
+measured AS (
+  SELECT link_mmsi AS mmsi, msg_id, reported_at, draught_m, CAST(reported_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         min(draught_m) OVER w AS least, max(draught_m) OVER w AS greatest
+  FROM linked WHERE reported_at IS NOT NULL AND draught_m IS NOT NULL WINDOW w AS (PARTITION BY link_mmsi)),
+cargo AS (
+  SELECT m.*, t.segment, t.barrels * (draught_m - least) / (greatest - least) AS cargo
+  FROM measured m JOIN tankers t ON t.mmsi = m.mmsi WHERE least < greatest AND t.barrels IS NOT NULL),
+grid AS (SELECT segment, day FROM (SELECT DISTINCT day FROM cargo), (VALUES ('oil'), ('lng')) s(segment)),
+on_board AS (
+  SELECT g.segment, g.day, c.mmsi, arg_max(c.cargo, (c.reported_at, c.msg_id)) AS cargo
+  FROM grid g JOIN cargo c ON c.segment = g.segment AND c.day <= g.day GROUP BY ALL)
+SELECT g.segment, g.day, CAST(count(l.mmsi) AS BIGINT) AS vessels, coalesce(sum(l.cargo), 0.0::DOUBLE) AS barrels
+FROM grid g LEFT JOIN on_board l ON l.segment = g.segment AND l.day = g.day GROUP BY g.segment, g.day"""
