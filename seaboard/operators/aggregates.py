@@ -100,8 +100,3 @@ def gt_class(gt: Column, threshold: int = 120000) -> Column:
     """'below_<t>' or 'from_<t>'; null stays null."""
     return (F.when(gt < threshold, F.lit(f"below_{threshold}"))
             .when(gt >= threshold, F.lit(f"from_{threshold}")))
-
-
-def distinct_type_codes(df: DataFrame, col: str = "type_code") -> DataFrame:
-    """Each requested type code once."""
-    return df.select(col).distinct()
