@@ -11,7 +11,7 @@ from seaboard.operators.aggregates import with_stats
 from seaboard.operators.selection import oil_lng_segments
 from seaboard.plans.details import CLEANED_DETAILS_CTE, cleaned_details
 from seaboard.plans.positions import (
-    DECODED_POSITIONS_CTE, decode_positions, match_zones, position_lines_table, tracking_boxes,
+    DECODED_POSITIONS_CTE, decode_positions, matched_positions, position_lines_table, tracking_boxes,
 )
 from seaboard.plans.vessel_info import PARSED_VESSEL_INFO_CTE, parsed_messages, recency, with_identity
 from seaboard.session import run_dir
@@ -123,7 +123,7 @@ def zone_cargo_capacity(spark: SparkSession, root: str, density: float = 0.85,
                .select("mmsi", "v.imo", "v.ship_type")
                .filter(F.size(oil_lng_segments()) > 0))
     deadweight = _cleaned(spark, root).select("imo", "deadweight")
-    presence = (match_zones(decode_positions(position_lines_table(spark, root)), tracking_boxes(spark, root))
+    presence = (matched_positions(decode_positions(position_lines_table(spark, root)), tracking_boxes(spark, root))
                 .select("zone_id", "zone", "mmsi", utc_day(F.col("reported_at")).alias("day")).distinct())
     tankers = vessels.join(deadweight, "imo", "left")
     barrels = dwt_to_barrels(F.col("deadweight"), density, cargo_fraction)

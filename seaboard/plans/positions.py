@@ -9,7 +9,7 @@ from seaboard.functions.geo import utc_day
 from seaboard.functions.payloads import decode_position_columns, is_missing_position, reject_position_columns
 from seaboard.operators.visits import zone_visits
 from seaboard.operators.zones import positions_in_zones, zone_boxes, zone_map_urls as _map_urls, zones_named
-from seaboard.session import run_dir
+from seaboard.session import materialize, run_dir
 from seaboard.sources.tables import read_table
 
 POSITION_COLUMNS = ["line_id", "source", "reported_at", "received_at", "lat", "lon", "course", "speed",
@@ -213,7 +213,10 @@ FROM boxes"""
 
 def port_calls(spark: SparkSession, root: str, gap_hours: float = 6.0) -> DataFrame:
     """Visits of each vessel to each tracking zone: arrival, departure, reports and dwell hours."""
-    return zone_visits(zone_snapshot(spark, root), gap_hours)
+    # Visits are found in several passes over the reports, so the feed is decoded once and its matches are saved.
+    reports = zone_snapshot(spark, root).select("zone_id", "zone", "mmsi", "line_id", "reported_at")
+    return zone_visits(materialize(reports, run_dir(spark, "port_calls")), gap_hours)
+
 
 PORT_CALLS_SQL = f"""WITH {DECODED_POSITIONS_CTE},
 gaps AS (
