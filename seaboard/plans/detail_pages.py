@@ -6,14 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from seaboard.functions.geo import utc_day
 from seaboard.functions.text import strip_unit, unit_value
 from seaboard.operators.crawl import detail_urls as _detail_urls
 from seaboard.operators.extract import extract_detail_pages, fold_attributes, report_time_of
 from seaboard.operators.selection import has_detail_page
 from seaboard.plans.registry import save_candidate_parts, select_candidates
+from seaboard.schemas import table_schema
 from seaboard.session import arrow_batch_rows, materialize, run_dir
 from seaboard.sources.csv_io import write_details
+from seaboard.sources.snapshots import read_partitions
 from seaboard.sources.tables import read_table
 
 PAGES_PER_BATCH = 256
@@ -26,16 +30,43 @@ ENRICHED_COLUMNS = ["seq", "imo", "name", "ship_type", "flag", "built", "gt", "l
                     "attrs"]
 
 
+def extracted_once(pages: DataFrame, kept: str) -> DataFrame:
+    """Extraction of ``pages``, one row per distinct page_id, from the table that is kept in the folder ``kept``.
+
+    Only pages that the table lacks are parsed, and then added to it; copies
+    must agree in fetched_at, whose UTC day tells where to look.  Rows show up
+    in whole files, so a run that was stopped leaves the rest to the next one.
+    """
+    spark = pages.sparkSession
+    pages = pages.withColumn("fetched_day", utc_day(F.col("fetched_at")))
+    days = [r[0] for r in pages.select("fetched_day").distinct().collect()]
+    empty = extract_detail_pages(spark.createDataFrame([], table_schema("detail_pages"))).schema
+    schema = StructType([*empty, pages.schema["fetched_day"]])
+
+    def saved() -> DataFrame:
+        return read_partitions(spark, kept, schema, "fetched_day", days)
+
+    fresh = pages.join(saved().select("page_id"), "page_id", "left_anti").dropDuplicates(["page_id"])
+    with arrow_batch_rows(spark, PAGES_PER_BATCH):
+        (extract_detail_pages(fresh).withColumn("fetched_day", utc_day(F.col("fetched_at")))
+         .write.mode("append").partitionBy("fetched_day").parquet(kept))
+    return saved().join(pages.select("page_id"), "page_id", "left_semi").drop("fetched_day")
+
+
 def extracted_detail_pages(spark: SparkSession, root: str, out: str | None = None,
-                           needed: DataFrame | None = None) -> DataFrame:
+                           needed: DataFrame | None = None, kept: str | None = None) -> DataFrame:
     """Extraction of the stored detail fetches, one row per distinct page_id, saved and read back.
 
     With ``needed``, a table with a ``url`` column, only those pages are parsed.
+    ``kept`` names a folder that holds extracted pages from one run to the
+    next; then only pages that it lacks are parsed.
     """
-    out = out or run_dir(spark, "detail_extract")
     pages = read_table(spark, root, "detail_pages")
     if needed is not None:
         pages = pages.join(needed.select("url"), "url", "left_semi").select(*pages.columns)
+    if kept is not None:
+        return extracted_once(pages, kept)
+    out = out or run_dir(spark, "detail_extract")
     with arrow_batch_rows(spark, PAGES_PER_BATCH):
         return materialize(extract_detail_pages(pages).dropDuplicates(["page_id"]), out)
 
@@ -80,8 +111,8 @@ def detail_urls(spark: SparkSession, root: str, head: int | None = None, site: s
 def latest_record_per_url(records: DataFrame) -> DataFrame:
     """The latest fetch of each URL (ties: larger page_id)."""
     return (records.groupBy("url")
-            .agg(F.max_by(F.struct("attrs", "last_report_ts"), F.struct("fetched_at", "page_id")).alias("r"))
-            .select("url", "r.attrs", "r.last_report_ts"))
+            .agg(F.max_by(F.struct("attrs", "last_report_ts", "fetched_at", "page_id"), F.struct("fetched_at", "page_id")).alias("r"))
+            .select("url", "r.*"))
 
 
 def with_page_url(vessels: DataFrame, site: str = SITE) -> DataFrame:
@@ -95,7 +126,11 @@ def enrich(vessels: DataFrame, records: DataFrame, site: str = SITE) -> DataFram
     The page side is reduced to one row per URL before the join, so the join
     cannot multiply vessel rows.
     """
-    joined = with_page_url(vessels, site).join(latest_record_per_url(records), "url", "left")
+    return with_page_values(with_page_url(vessels, site).join(latest_record_per_url(records), "url", "left"))
+
+
+def with_page_values(joined: DataFrame, *more: str) -> DataFrame:
+    """The enriched columns of vessels beside the ``attrs`` and ``last_report_ts`` of their page, and the columns ``more``."""
     attrs = F.coalesce(F.col("attrs"), F.create_map().cast("map<string,string>"))
 
     def label(name: str):
@@ -108,23 +143,24 @@ def enrich(vessels: DataFrame, records: DataFrame, site: str = SITE) -> DataFram
         unit_value(label("Draught"), "m").alias("draught_m"),
         unit_value(label("Current draught"), "m").alias("current_draught_m"),
         "last_report_ts",
-        F.map_filter(attrs, lambda k, v: ~k.isin(CONSUMED_LABELS)).alias("attrs"))
+        F.map_filter(attrs, lambda k, v: ~k.isin(CONSUMED_LABELS)).alias("attrs"), *more)
 
 
 def enrich_registry(spark: SparkSession, root: str, head: int | None = None, out: str | None = None,
-                    site: str = SITE) -> DataFrame:
+                    site: str = SITE, kept: str | None = None) -> DataFrame:
     """Non-LNG enrichment candidates with their detail-page attributes.
 
     Writes, below ``out``: the oil and the lng candidates (two Parquet
     tables), the enriched table (Parquet) and its CSV export.  Returns the
-    enriched rows.
+    enriched rows.  Pages whose extraction the folder ``kept`` holds from an
+    earlier run are not parsed again.
     """
     out = out or run_dir(spark, "enrich_registry")
     oil, _ = save_candidate_parts(select_candidates(read_table(spark, root, "registry_rows")),
                                   os.path.join(out, "candidates"))
     if head is not None:
         oil = oil.orderBy("seq").limit(head)
-    records = records_of(extracted_detail_pages(spark, root, os.path.join(out, "extracted"), with_page_url(oil, site)))
+    records = records_of(extracted_detail_pages(spark, root, os.path.join(out, "extracted"), with_page_url(oil, site), kept))
     enriched = materialize(enrich(oil, records, site), os.path.join(out, "enriched"))
     write_details(enriched, os.path.join(out, "csv"))
     return enriched

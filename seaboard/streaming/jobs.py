@@ -1,4 +1,4 @@
-"""Streaming jobs over the position feed, vessel-info messages, detail rows and listing pages."""
+"""Streaming jobs over the position feed, vessel-info messages, detail rows, listing pages and detail pages."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from seaboard.operators.details_state import STATE_SCHEMA, detail_state, merge_states, state_view
 from seaboard.operators.extract import extract_listing_pages
+from seaboard.plans.detail_pages import (
+    ENRICHED_COLUMNS, SITE, extracted_once, latest_record_per_url, oil_candidates, records_of, with_page_url, with_page_values,
+)
 from seaboard.plans.listings import LISTING_COLUMNS, PAGES_PER_BATCH, refetch_queue, registry_rows_of
 from seaboard.plans.positions import (
     DECODED_POSITIONS_CTE, SNAPSHOT_COLUMNS, decode_positions, match_zones, matched_positions,
@@ -213,6 +216,41 @@ def refetch_queue_of(spark: SparkSession, out: str) -> DataFrame:
     return read_replaced(spark, os.path.join(out, "refetch"), schema)
 
 
+# --- detail pages --------------------------------------------------------------------------
+
+def _later_fetch(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Of two enriched rows of a vessel, that with the values of the later fetch; rows without a page come first."""
+    latest = F.max_by(F.struct(*a.columns), F.struct("fetched_at", "page_id")).alias("_l")
+    return a.unionByName(b).groupBy(F.col("seq").alias("_seq")).agg(latest).select("_l.*")
+
+
+def enriched_registry_stream(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
+                             files_per_trigger: int | None = None, site: str = SITE) -> DataFrame:
+    """The enriched registry, kept up to date as detail pages arrive; each stored page is parsed once.
+
+    The table starts with every chosen vessel without page values.  A
+    micro-batch adds rows for the vessels whose pages it brings, and the
+    latest fetch of each counts, in whatever order they arrive.  Extracted
+    pages stay in ``out`` for later runs.
+    """
+    out = out or run_dir(spark, "enriched_registry")
+    extracted, table = os.path.join(out, "extracted"), os.path.join(out, "enriched")
+    vessels = with_page_url(oil_candidates(spark, root), site)
+    enriched = RunWriter(table, _later_fetch)
+    no_page = {"attrs": F.lit(None).cast("map<string,string>"), "last_report_ts": F.lit(None).cast("string"),
+               "fetched_at": F.lit(None).cast("timestamp"), "page_id": F.lit(None).cast("bigint")}
+    start = with_page_values(vessels.withColumns(no_page), "fetched_at", "page_id")
+    enriched.add(start, 0)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_record_per_url(records_of(extracted_once(batch, extracted)))
+        enriched.add(with_page_values(vessels.join(latest, "url"), "fetched_at", "page_id"), batch_id + 1)
+
+    pages = table_stream(spark, source or root, "detail_pages", files_per_trigger)
+    run_to_end(pages.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
+    return read_runs(spark, table, start.schema, _later_fetch).select(*ENRICHED_COLUMNS)
+
+
 # Reference SQL (DuckDB) for the final state of the position streams.
 ZONE_FIRST_ARRIVALS_STREAM_SQL = f"""WITH {DECODED_POSITIONS_CTE},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY zone_id, mmsi ORDER BY reported_at, line_id) AS rn

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from seaboard.plans import details, listings, positions, vessel_info
+from seaboard.plans import detail_pages, details, listings, positions, vessel_info
 from seaboard.streaming import jobs
 
 
@@ -207,3 +207,34 @@ def test_a_keyed_table_costs_what_its_batches_bring(spark, tmp_path):
             writer = RunWriter(path, most)  # as after a restart
     assert dict(map(tuple, read_runs(spark, path, rows.schema, most).collect())) == expected
     assert max(written[1:]) < written[0] / 2
+
+
+def test_enriched_registry_stream_parses_each_page_once(spark, sf, tmp_path):
+    expected = rows(detail_pages.enrich_registry(spark, sf), None)
+    got = run_in_two_parts(tmp_path, sf, "detail_pages", "fetched_at",
+                           lambda **kw: jobs.enriched_registry_stream(spark, sf, **kw), repeat_first=5)
+    assert rows(got, None) == expected
+    saved = spark.read.parquet(str(tmp_path / "out" / "extracted"))
+    assert saved.count() == saved.select("page_id").distinct().count() == spark.read.parquet(f"{sf}/detail_pages.parquet").select("page_id").distinct().count()
+
+
+def test_enriched_registry_stream_keeps_the_later_fetch(spark, sf, tmp_path):
+    """Fetches arrive latest first, and repeated rows with nulls."""
+    src, odd = str(tmp_path / "landing"), os.path.join(os.path.dirname(sf), "odd")
+    table = pq.read_table(f"{odd}/detail_pages.parquet")
+    table = table.take(pc.sort_indices(table, [("fetched_at", "descending")]))
+    os.makedirs(src)
+    for i in range(2):
+        pq.write_table(table.slice(i * (table.num_rows // 2), table.num_rows), f"{src}/detail_pages-{i}.parquet")
+    got = jobs.enriched_registry_stream(spark, odd, str(tmp_path / "out"), src, files_per_trigger=1)
+    assert rows(got, None) == rows(detail_pages.enrich_registry(spark, odd), None)
+
+
+def test_kept_pages_are_not_parsed_again(spark, sf, tmp_path):
+    kept = str(tmp_path / "kept")
+    pages = spark.read.parquet(f"{sf}/detail_pages.parquet")
+    some = detail_pages.extracted_once(pages.where("page_id % 2 = 0"), kept).count()
+    found = rows(detail_pages.extracted_detail_pages(spark, sf, kept=kept), None)
+    assert some < len(found) and found == rows(detail_pages.extracted_detail_pages(spark, sf), None)
+    # Pages without their text would give no attributes if they were parsed.
+    assert rows(detail_pages.extracted_once(pages.withColumn("html", F.lit("")), kept), None) == found
