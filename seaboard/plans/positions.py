@@ -118,9 +118,19 @@ def approx_zone_vessel_counts(spark: SparkSession, root: str, rsd: float = 0.01)
                     F.coalesce("est", F.lit(0)).cast("double").alias("vessels_estimate")))
 
 
+def in_range(positions: DataFrame) -> DataFrame:
+    """Positions whose latitude and longitude exist."""
+    return positions.filter(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+
+
+def valid_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded positions at places that exist (copies kept)."""
+    return in_range(decode_positions(position_lines_table(spark, root)))
+
+
 def latest_valid_positions(positions: DataFrame) -> DataFrame:
     """Each vessel's most recent in-range position (ties: larger line_id)."""
-    valid = positions.filter(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    valid = in_range(positions)
     latest = F.max_by(F.struct("line_id", "reported_at", "lat", "lon", "course", "speed", "name"),
                       F.struct("reported_at", "line_id"))
     return valid.groupBy("mmsi").agg(latest.alias("_l")).select("mmsi", "_l.*")

@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from seaboard.plans import capacity, details, feed_health, positions, registry, vessel_info, voyages
+from seaboard.plans import capacity, details, feed_health, flag_history, positions, registry, stopping_areas, tanker_watch, vessel_info, voyages
 from seaboard.streaming import jobs
 from tests.oracle import assert_same
 
-MODULES = [registry, details, capacity, feed_health, positions, vessel_info, voyages, jobs]
+MODULES = [registry, details, capacity, feed_health, positions, vessel_info, voyages, tanker_watch, flag_history, stopping_areas, jobs]
 CASES = sorted(
     (mod.__name__.rsplit(".", 1)[-1], name[:-4].lower())
     for mod in MODULES for name in dir(mod)
@@ -31,5 +31,5 @@ def test_job_matches_reference_sql(spark, data_root, folder, module, job):
 
 
 def test_every_module_has_cases():
-    assert {m for m, _ in CASES} == {"registry", "details", "capacity", "feed_health", "positions", "vessel_info", "voyages", "jobs"}
+    assert {m for m, _ in CASES} == {"registry", "details", "capacity", "feed_health", "positions", "vessel_info", "voyages", "tanker_watch", "flag_history", "stopping_areas", "jobs"}
     assert len(CASES) >= 35
