@@ -26,8 +26,11 @@ SHINGLE = 5
 REACH = WINDOW - SHINGLE
 """Shingles kept on either side of a hit."""
 
-BITS = 1 << 22
-"""Size of the bit map of benchmark shingles that each task gets, whatever the benchmark's size."""
+BITS = 1 << 22, 1 << 29
+"""Least and greatest size of the bit map of benchmark shingles that each task gets: from 512 KB to 64 MB."""
+
+EACH = 16
+"""Bits for each distinct shingle between these sizes.  A fuller map lets more words through to the join, but loses none."""
 
 _WINDOWS = pa.schema([("item_id", pa.int64()), ("n_words", pa.int32()), ("shingles", pa.list_(pa.int64())), ("bytes", pa.binary())])
 _HITS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("pos", pa.int32()),
@@ -85,6 +88,11 @@ def _scan(bits: np.ndarray, lengths: dict[int, int]):
     return scan
 
 
+def map_size(shingles: int) -> int:
+    """Bits of the map for so many distinct shingles, a power of two."""
+    return min(max(BITS[0], 1 << (EACH * shingles).bit_length()), BITS[1])
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the benchmark items in each row of ``docs``.
 
@@ -104,12 +112,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = save(benchmark.select("item_id", "text").mapInArrow(_item_windows, "item_id long, n_words int, shingles array<long>, bytes binary")
                    .distinct())
     lengths = {r.k: r.n for r in windows.groupBy(F.least("n_words", F.lit(SHINGLE)).alias("k")).agg(F.min(F.size("shingles")).alias("n")).collect()}
-    place = F.pmod(F.shiftrightunsigned("s", 6), F.lit(BITS // 64))
-    filled = (windows.select(F.explode("shingles").alias("s")).groupBy(place.alias("at"))
-              .agg(F.bit_or(F.expr("shiftleft(1L, cast(s & 63 as int))")).alias("bits")).collect())
-    bits = np.zeros(BITS // 64, np.int64)
-    for r in filled:
-        bits[r["at"]] = r["bits"]
+    shingles = windows.select(F.explode("shingles").alias("s"))
+    size = map_size(shingles.agg(F.approx_count_distinct("s")).first()[0])
+    place = F.pmod(F.shiftrightunsigned("s", 6), F.lit(size // 64))
+    filled = shingles.groupBy(place.alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(s & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[filled["at"].to_numpy()] = filled["bits"].to_numpy()
 
     scanned = save(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
                    .mapInArrow(_scan(bits.view(np.uint64), lengths), "row long, doc_id long, n_words long, pos int, shingle long, around binary"))

@@ -91,7 +91,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Scorer | None:
     """Fit a scorer to ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``).
 
     Takes at most ``TRAINING_ROWS`` texts of quality 1 and as many without a
-    label.  None if there are no texts of either kind.
+    label.  If every text has one, labelled texts stand in as unlabelled, as
+    they hold the same share of good ones.  None if there are no good texts.
     """
     labels = labels.where("quality is not null").select("doc_id", "quality")
     prior = labels.agg(F.avg("quality")).first()[0]
@@ -102,9 +103,11 @@ def train(docs: DataFrame, labels: DataFrame) -> Scorer | None:
         return np.array([np.frombuffer(r.x, np.float32) for r in rows])
 
     good = read(ids.join(labels.where("quality = 1"), "doc_id", "left_semi"))
-    unlabelled = read(ids.join(labels, "doc_id", "left_anti"))
-    if not len(good) or not len(unlabelled):
+    if not len(good):
         return None
+    unlabelled = read(ids.join(labels, "doc_id", "left_anti"))
+    if not len(unlabelled):
+        unlabelled = read(ids.join(labels, "doc_id", "left_semi"))
     return Scorer(good.shape[1]).fit(good, unlabelled, prior)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seaboard.llm import contamination, mixture, near_duplicates, personal_data, repeated_passages
-from seaboard.llm.components import components
 from seaboard.llm.tagger import Tagger
+from seaboard.operators.components import components
 from tests.llm.rows import SCHEMA, frame, odd_texts, prose
 
 
@@ -139,6 +139,11 @@ def test_contamination_matches_a_plain_search(spark):
     assert [(r.n_words, r.n_hit, r["items"]) for r in got] == expected
 
 
+def test_bit_map_follows_the_benchmark():
+    least, greatest = contamination.BITS
+    assert [contamination.map_size(n) for n in (0, 1000, least // 16, 10**6, 10**9)] == [least, least, 2 * least, 1 << 24, greatest]
+
+
 def test_patterns_match_their_plain_forms():
     plain = [re.compile(x) for x in (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")]
     rng = random.Random(3)

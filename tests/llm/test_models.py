@@ -37,9 +37,11 @@ def test_corpus_without_labelled_languages_keeps_texts_with_letters(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, frame(spark, texts), "").collect()) == [0, 4, 5]
 
 
-def test_quality_of_held_out_texts(spark):
+@pytest.mark.parametrize("labelled", [300, 600])
+def test_quality_of_held_out_texts(spark, labelled):
+    """Half of the texts or all of them have a label."""
     texts = [prose(i, 60) if i % 3 else prose(i, 60).upper().replace(" ", "!! ") for i in range(600)]
-    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 300)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(labelled)], "doc_id long, quality int")
     scorer = quality.train(frame(spark, texts), labels)
     got = [r.score for r in quality.rate(frame(spark, texts), scorer).orderBy("doc_id").collect()][300:]
     good, bad = [s for i, s in enumerate(got) if i % 3], [s for i, s in enumerate(got) if i % 3 == 0]
