@@ -1,10 +1,10 @@
 """A manifest of a dataset: a tree of digests, and for each row the proof that it belongs to the root.
 
 Every row has a digest, its leaf.  The leaves of a group stand in order; each
-three successive nodes become the digest of their digests until one is left,
-and the groups' roots give the dataset's root in the same way.  A proof holds
-the other nodes of each run on the way up, so that a row can be checked
-against the root without reading any other.
+three successive nodes become the digest of their digests, joined as they
+are, until one is left, and the groups' roots give the dataset's root in the
+same way.  A proof holds the other nodes of each run on the way up, so that a
+row can be checked against the root without reading any other.
 
 The tree is kept as records from a digest to its children.  It is built and
 read in blocks of ``span`` successive nodes with all that stands above them up
@@ -40,7 +40,7 @@ def digest(*values: Column) -> Column:
 
 def folded(leaf: Column) -> Column:
     """Root that a leaf and the proof in the columns ``before`` and ``after`` lead to."""
-    return F.aggregate(F.arrays_zip("before", "after"), leaf, lambda node, run: F.sha2(F.concat(run["before"], F.lit("64:"), node, run["after"]), 256))
+    return F.aggregate(F.arrays_zip("before", "after"), leaf, lambda node, run: F.sha2(F.concat(run["before"], node, run["after"]), 256))
 
 
 def proof_digest() -> Column:
@@ -48,10 +48,6 @@ def proof_digest() -> Column:
     return F.sha2(F.array_join(F.transform(F.arrays_zip("before", "after"), lambda run: F.concat(run["before"], run["after"])), ""), 256)
 
 
-def _listed(nodes: list[str]) -> str:
-    return "".join(f"64:{node}" for node in nodes)
-
-
 def _levels(n: int, span: int) -> int:
     """Levels above a block's nodes, of ``n`` in their round."""
     levels, size = 0, 1
@@ -96,7 +92,7 @@ def _climb(span: int) -> Callable[[pa.Table], pa.Table]:
             level = [r[3] for r in run]
             for _ in range(_levels(n, span)):
                 runs = [level[i : i + RUN] for i in range(0, len(level), RUN)]
-                level = [sha256(_listed(r).encode()).hexdigest() for r in runs]
+                level = [sha256("".join(r).encode()).hexdigest() for r in runs]
                 out += [(key, block, n, node, children) for node, children in zip(level, runs, strict=True)]
             out.append((key, block, -(-n // span), level[0], None))
         return pa.table([pa.array(c, t.type) for c, t in zip(zip(*out, strict=True), _RECORD_TYPES, strict=True)], schema=_RECORD_TYPES)
@@ -120,8 +116,8 @@ def _descend(span: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             before, after = [], []
             for level in reversed(range(_levels(n, span))):
                 run, digit = children[node], rank // RUN**level % RUN
-                before.append(_listed(run[:digit]))
-                after.append(_listed(run[digit + 1 :]))
+                before.append("".join(run[:digit]))
+                after.append("".join(run[digit + 1 :]))
                 node = run[digit]
             if node != leaf:
                 raise ValueError(f"the records lead to {node} instead of {leaf}")
@@ -166,7 +162,7 @@ def prove(rows: DataFrame, leaf: str = "leaf", group: str = "source", order: str
     equal ones in that of their digests.  Groups stand in the order of their
     names' bytes, the null group first.  Adds ``subroot`` (of the group), ``root`` and, from the leaf
     upwards, ``before`` and ``after``: the nodes that stand on either side of
-    the way in each run, in the form in which they are digested.  Columns of
+    the way in each run, joined.  Columns of
     these names are replaced.  A table without rows has no root and gives none.
     """
     spark, no_nodes = rows.sparkSession, F.array().cast("array<string>")
