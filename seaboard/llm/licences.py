@@ -1,11 +1,12 @@
-"""Licence notices in texts, found by word comparison and conditional compression.
+"""Licence notices in texts, found by conditional compression and confirmed by their wording.
 
 Known notices are the usual headers and short forms of each licence, and the
-blocks of its full text.  If a passage differs from a notice in few words,
-some run of the notice's words stands in it unchanged, so such runs tell which
-notices are compared with which places; none is left out for another.  The
-words of a passage are then compressed by themselves and with the notice as a
-raw dictionary, and the notice has to save part of them.
+blocks of its full text.  A passage is compressed by itself and with each
+notice as a raw dictionary; the more of its bytes a notice saves, the better it
+explains the passage.  Notices are tried in this order, and the first one whose
+wording agrees is reported: few words may differ, and none that names the
+licence.  Some run of such a notice's words then stands in the text unchanged,
+so notices without one are not compressed; all others are.
 """
 
 from __future__ import annotations
@@ -76,7 +77,11 @@ NOTICES = _HEADERS + [(licence, form.format(name)) for licence, names in _NAMES.
     "Licensed under the terms of the {}.")]
 """Headers and short forms by SPDX identifier."""
 
-CUE = r"licen[cs]e|permission|redistribut|public domain|waived|creative commons|gpl|eupl|cc0|cc.by|\bmpl"
+LABELS = [(licence, form.format(name)) for licence, names in _NAMES.items() for name in dict.fromkeys(x for n in names for x in (n, n.removesuffix(" License"))) for form in (
+    "License: {}", "Licensed under {}", "Released under {}", "is {} licensed", "is {}-licensed")]
+"""Shorter forms by SPDX identifier, in which no word may differ."""
+
+CUE = r"licen[cs]e|permission|redistribut|public domain|released under|waived|creative commons|gpl|eupl|cc0|cc.by|\bmpl"
 """A text with a notice holds one of these, in any case; others are not compared."""
 
 BLOCK = 60
@@ -89,6 +94,7 @@ SAVED = 0.2
 """Least share of a passage's compressed size that its notice saves."""
 
 _WORD = re.compile(r"[\w.-]*\w")
+_BREAK = re.compile(r":|[.;!?](?=\s)")
 _CUE = re.compile(CUE, re.IGNORECASE)
 _SPDX = re.compile(r"SPDX-License-Identifier:")
 _TERM = re.compile(r"[ \t]*([()]|[A-Za-z0-9][\w.+-]*)")
@@ -115,9 +121,11 @@ def _spelled(word: str) -> str:
 class _Notice:
     """Words of a notice, those that name the licence and its version, and the licences that have it."""
 
-    def __init__(self, words: list[str], block: bool):
+    def __init__(self, words: list[str], block: bool, label: str | None = None):
         self.words, self.block, self.licences = words, block, []
-        self.allowed = max(int(DIFFERENT * len(words)), len(words) > 3)
+        self.text = " ".join(words)
+        self.breaks = None if label is None else _BREAK.findall(label)
+        self.allowed = max(int(DIFFERENT * len(words)), len(words) > 3) if label is None else 0
         self.short = not block and self.allowed < 2
         self.names = {_spelled(w) for w in words if self.naming(w)}
 
@@ -164,21 +172,25 @@ def full_texts() -> list[tuple[str, str]]:
 
 
 class Known:
-    """Notices and full texts to look for, each with its licence's identifier."""
+    """Notices, full texts and labels to look for, each with its licence's identifier.
+
+    Labels are notices in which no word may differ; sentences and colons end where theirs do.
+    """
 
-    def __init__(self, notices: Iterable[tuple[str, str]], texts: Iterable[tuple[str, str]] = ()):
+    def __init__(self, notices: Iterable[tuple[str, str]], texts: Iterable[tuple[str, str]] = (), labels: Iterable[tuple[str, str]] = ()):
         found: dict[tuple, _Notice] = {}
         texts = list(texts)
         self.sizes = {licence: len(text) for licence, text in texts}
-        parts = [(licence, _words(text)[0], False) for licence, text in notices]
+        parts = [(licence, _words(text)[0], False, None) for licence, text in notices]
         for licence, text in texts:
             for paragraph in re.split(r"\n\s*\n|\n(?=\s*(?:\d+\.|\*|\([a-z]\))\s)", text):
                 words = _words(paragraph)[0]
                 if len(words) >= 8 and (words[0] != "copyright" or "permitted" in words):  # others are headings and names of holders
                     n = -(-len(words) // BLOCK)
-                    parts += [(licence, words[len(words) * i // n : len(words) * (i + 1) // n], True) for i in range(n)]
-        for licence, words, block in parts:
-            notice = found.setdefault(tuple(words), _Notice(words, block))
+                    parts += [(licence, words[len(words) * i // n : len(words) * (i + 1) // n], True, None) for i in range(n)]
+        parts += [(licence, _words(text)[0], False, text) for licence, text in labels]
+        for licence, words, block, label in parts:
+            notice = found.setdefault(tuple(words), _Notice(words, block, label))
             if licence not in notice.licences:
                 notice.licences.append(licence)
         self.notices = list(found.values())
@@ -193,19 +205,49 @@ class Known:
 @cache
 def usual() -> Known:
     """Headers, short forms and full texts that come with the package."""
-    return Known(NOTICES, full_texts())
+    return Known(NOTICES, full_texts(), LABELS)
 
 
-@lru_cache(maxsize=64)
 def _compressor(known: str) -> zstandard.ZstdCompressor:
     if not known:
         return zstandard.ZstdCompressor(level=3)
     return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
+_kept_compressor = lru_cache(maxsize=8192)(_compressor)
+
+
+def _size(passage: str, notice: str = "") -> int:
+    """Compressed size of a passage if the notice is known."""
+    return len(_kept_compressor(notice).compress(passage.encode()))
+
+
 def _saved(passage: str, notice: str) -> float:
-    size = len(_compressor("").compress(passage.encode()))
-    return (size - len(_compressor(notice).compress(passage.encode()))) / size
+    size = _size(passage)
+    return (size - _size(passage, notice)) / size
+
+
+@lru_cache(maxsize=8192)
+def _bounds(passage: str) -> tuple[int, int]:
+    """Compressed size of a passage if nothing is known, and if the passage itself is."""
+    return _size(passage), len(_compressor(passage).compress(passage.encode()))
+
+
+def _explained(passage: str, notice: str) -> float:
+    """Bytes that the notice saves in the compressed passage, as a share of those that the passage itself would save."""
+    most, least = _bounds(passage)
+    return (most - _size(passage, notice)) / max(1, most - least)
+
+
+def _candidates(words: list[str], known: Known) -> list[tuple[float, int, int, int]]:
+    """Notices that may stand in a text, as minus the share explained, minus the length, number and place, in the order in which they are tried."""
+    found = {(k, j - a) for size, runs in known.runs.items() for j, run in enumerate(zip(*(words[i:] for i in range(size)), strict=False)) for k, a in runs.get(run, ())}
+    ranked = []
+    for k, at in found:
+        notice = known.notices[k]
+        n = len(notice.words)
+        ranked.append((-_explained(" ".join(words[max(0, at) : at + n]), notice.text), -n, k, at))
+    return sorted(ranked)
 
 
 def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
@@ -228,28 +270,27 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
 def notices(text: str, known: Known | None = None) -> list[dict]:
     """Notices in ``text``: licence, start and end in code points, words that differ, and share of bytes saved.
 
-    Where several fit one place, that with the fewest different words stays,
-    the longer one if equal.  Neighbouring blocks of a full text are one notice.
+    Where the wording of several agrees with one place, that which explains it
+    best stays, the longer one if equal.  Neighbouring blocks of a full text are
+    one notice.
     """
     if not _CUE.search(text):
         return []
     known = known or usual()
     words, places = _words(text)
-    tried, found = set(), set()
-    for size, runs in known.runs.items():
-        for j, run in enumerate(zip(*(words[i:] for i in range(size)), strict=False)):
-            for k, a in runs.get(run, ()):
-                if (k, j - a) not in tried:
-                    tried.add((k, j - a))
-                    if place := known.notices[k].place(words, j - a):
-                        found.add((place[0] / len(known.notices[k].words), -len(known.notices[k].words), k, *place))
     out = [{"licences": [name], "start": a, "end": b, "different": 0, "saved": _saved(text[a:b], f"SPDX-License-Identifier: {name}"), "block": False} for name, a, b in _identifiers(text)]
     taken = bytearray(len(text))
     for x in out:
         taken[x["start"] : x["end"]] = b"\1" * (x["end"] - x["start"])
-    for _, _, k, different, first, last in sorted(found):
-        start, end, notice = places[first][0], places[last - 1][1], known.notices[k]
-        if not any(taken[start:end]) and (saved := _saved(" ".join(words[first:last]), " ".join(notice.words))) >= SAVED:
+    for _, _, k, at in _candidates(words, known):
+        notice = known.notices[k]
+        if b"\0" not in taken[places[max(0, at)][0] : places[min(at + len(notice.words), len(words)) - 1][1]] or not (place := notice.place(words, at)):
+            continue
+        different, first, last = place
+        start, end = places[first][0], places[last - 1][1]
+        if any(taken[start:end]) or notice.breaks not in (None, _BREAK.findall(text, start, end)):
+            continue
+        if (saved := _saved(" ".join(words[first:last]), notice.text)) >= SAVED:
             taken[start:end] = b"\1" * (end - start)
             out.append({"licences": notice.licences, "start": start, "end": end, "different": different, "saved": saved, "block": notice.block})
     joined: list[dict] = []

@@ -94,7 +94,7 @@ def test_licence_notices():
     text = "Some work. Licensed under the Apache Licence, Version 2.0. More words, no license at all.\nReleased under the MIT License."
     assert [(x["license"], x["different"]) for x in licences.notices(text)] == [("Apache-2.0", 1), ("MIT", 0)]
     assert licences.notices("My fishing license has expired.") == [] == licences.notices("")
-    for name, notice in licences.NOTICES:
+    for name, notice in licences.NOTICES + licences.LABELS:
         assert [x["license"] for x in licences.notices(f"before {notice} after")] == [name]
 
 
@@ -114,6 +114,12 @@ def test_notices_in_a_row_are_all_found():
     ("// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT)\nint x;", ["GPL-2.0", "MIT"]),
     ("Licensed under the Apache License, Version 1.7.", []),
     ("He got his driver license under the new law.", []),
+    ("License: MIT", ["MIT"]),
+    ('"license": "Apache-2.0",', ["Apache-2.0"]),
+    ("This project is MIT licensed.", ["MIT"]),
+    ("The code is licensed under Apache 2.0, the texts are not.", ["Apache-2.0"]),
+    ("He lost his license. MIT students found it.", []),
+    ("The server with this license runs under Apache 2.0.", []),
 ])
 def test_usual_forms_of_licences(text, expected):
     assert [x["license"] for x in licences.notices(text)] == expected
@@ -125,6 +131,16 @@ def test_full_texts_are_one_notice_each():
         assert [x["license"] for x in found] == [name] and found[0]["end"] - found[0]["start"] > 0.85 * len(text)
 
 
+def test_compression_chooses_among_notices(monkeypatch):
+    """One word differs from either made-up notice; compression tells which is nearer, and without it nothing is found."""
+    notices = [(name, f"Permission is granted to copy this {name} for teaching and research") for name in ("photograph", "handbook")]
+    for known in (licences.Known(notices), licences.Known(notices[::-1])):
+        for word, name in (("handbooks", "handbook"), ("photographs", "photograph")):
+            assert [(x["license"], x["different"]) for x in licences.notices(notices[0][1].replace("photograph", word), known)] == [(name, 1)]
+    monkeypatch.setattr(licences, "_size", lambda passage, notice="": len(passage))
+    assert licences.notices(notices[0][1], known) == []
+
+
 def test_notices_can_be_given(spark):
     known = licences.Known([("House-1.0", "Only for use within the house, by permission.")])
     docs = frame(spark, ["Only for use within this house, by permission.", "Released under the MIT License.", None])
